@@ -321,3 +321,96 @@ __all__ = [
     "run_review_load",
     "run_version_load",
 ]
+
+
+# Reference statements in DuckDB SQL (session time zone UTC). They simulate the daily runs
+# one date at a time with recursive CTEs, independently of the closed form used above.
+_REVIEW_RUNS = """
+WITH RECURSIVE
+rev AS (SELECT id, min(cid) AS cid, min(ease) AS ease, min(ivl) AS ivl, min("lastIvl") AS last_ivl,
+               min("time") AS t, min(type) AS type, min(exported_at) AS fe,
+               CAST(min(exported_at) AS DATE) AS fday
+        FROM review_log GROUP BY id),
+days AS (SELECT day, row_number() OVER (ORDER BY day) AS k
+         FROM (SELECT DISTINCT CAST(exported_at AS DATE) AS day FROM review_log)),
+start AS (SELECT coalesce((SELECT max(last_processed) FROM load_marks WHERE table_name = 'revlog'), 0) AS m),
+runs(k, mark_before, mark_after) AS (
+  SELECT 0, NULL::BIGINT, (SELECT m FROM start)
+  UNION ALL
+  SELECT runs.k + 1, runs.mark_after,
+         greatest(runs.mark_after, coalesce((
+           SELECT max(r.id) FROM rev r JOIN days d ON d.k = runs.k + 1
+           WHERE r.fday <= d.day AND r.id > runs.mark_after), runs.mark_after))
+  FROM runs WHERE runs.k < (SELECT max(k) FROM days)
+),
+marked AS (SELECT runs.*, d.day FROM runs JOIN days d ON d.k = runs.k)"""
+
+INCREMENTAL_REVIEWS_SQL = _REVIEW_RUNS + """
+SELECT id, cid AS card_id, ease,
+       CASE WHEN ivl < 0 THEN -ivl ELSE ivl * 86400 END AS ivl,
+       CASE WHEN last_ivl < 0 THEN -last_ivl ELSE last_ivl * 86400 END AS lastivl,
+       CAST(CAST(t AS DECIMAL(19, 3)) / 1000 AS DECIMAL(19, 3)) AS "time",
+       type, make_timestamp(id * 1000) AS review_date
+FROM rev r
+WHERE EXISTS (SELECT 1 FROM marked m WHERE r.fday <= m.day AND r.id > m.mark_before)
+"""
+
+LATE_REVIEWS_SQL = _REVIEW_RUNS + """
+SELECT r.id AS review_id, r.fe AS first_exported_at, m.mark_before AS mark_at_arrival,
+       CAST(r.fday - CAST(make_timestamp(r.id * 1000) AS DATE) AS INTEGER) AS days_late
+FROM rev r JOIN marked m ON m.day = r.fday
+WHERE NOT EXISTS (SELECT 1 FROM marked x WHERE r.fday <= x.day AND r.id > x.mark_before)
+"""
+
+_CARD_RUNS = """
+WITH RECURSIVE
+cv AS (SELECT *, CAST(exported_at AS DATE) AS day FROM card_versions),
+days AS (SELECT day, row_number() OVER (ORDER BY day) AS k FROM (SELECT DISTINCT day FROM cv)),
+start AS (SELECT coalesce((SELECT max(last_processed) FROM load_marks WHERE table_name = 'cards'), 0) AS m),
+newest AS (
+  SELECT * FROM (
+    SELECT d.k, c.*, row_number() OVER (PARTITION BY d.k, c.id ORDER BY c."mod" DESC, c.exported_at DESC) AS rn
+    FROM days d JOIN cv c ON c.day <= d.day) WHERE rn = 1),
+runs(k, mark_before, mark_after) AS (
+  SELECT 0, NULL::BIGINT, (SELECT m FROM start)
+  UNION ALL
+  SELECT runs.k + 1, runs.mark_after,
+         greatest(runs.mark_after, coalesce((
+           SELECT max(n."mod") FROM newest n WHERE n.k = runs.k + 1 AND n."mod" > runs.mark_after),
+           runs.mark_after))
+  FROM runs WHERE runs.k < (SELECT max(k) FROM days)
+),
+loads AS (SELECT n.* FROM newest n JOIN runs ON runs.k = n.k WHERE n."mod" > runs.mark_before),
+final AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY k DESC) AS last FROM loads)
+          WHERE last = 1)"""
+
+_CARD_COLUMNS = """
+SELECT id, nid AS note_id, "mod" AS modif_date, type, due,
+       CASE WHEN ivl < 0 THEN -ivl ELSE ivl * 86400 END AS "interval",
+       factor, reps, lapses, (("left" % 1000) + 1000) % 1000 AS reps_left"""
+
+INCREMENTAL_CARDS_SQL = _CARD_RUNS + _CARD_COLUMNS + """
+FROM final
+"""
+
+MISSED_CARD_UPDATES_SQL = _CARD_RUNS + """,
+mods AS (SELECT DISTINCT id, "mod" FROM card_versions)
+SELECT m.id AS card_id, max(f."mod") AS loaded_mod, max(m."mod") AS newest_mod,
+       count(*) FILTER (WHERE f."mod" IS NULL OR m."mod" > f."mod") AS versions_missed
+FROM mods m LEFT JOIN final f ON f.id = m.id
+GROUP BY m.id
+HAVING max(f."mod") IS NULL OR max(m."mod") > max(f."mod")
+"""
+
+CARDS_AFTER_LOST_MARKS_SQL = _CARD_RUNS + """,
+rerun AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY "mod" DESC, exported_at DESC) AS rn2
+  FROM card_versions) WHERE rn2 = 1 AND "mod" > 0),
+merged AS (
+  SELECT id, nid, "mod", type, due, ivl, factor, reps, lapses, "left" FROM rerun
+  UNION ALL
+  SELECT id, nid, "mod", type, due, ivl, factor, reps, lapses, "left" FROM final
+  WHERE id NOT IN (SELECT id FROM rerun))
+""" + _CARD_COLUMNS + """
+FROM merged
+"""

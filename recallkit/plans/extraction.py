@@ -130,14 +130,76 @@ def validate_source_rows(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-__all__ = [
-    "MARKS",
-    "advance_marks",
-    "filter_changed_cards",
-    "filter_changed_notes",
-    "filter_new_reviews",
-    "init_warehouse",
-    "quarantine",
-    "read_marks",
-    "validate_source_rows",
-]
+
+
+# Reference statements of the results above, in DuckDB SQL over the export tables.
+NEW_REVIEWS_SQL = """
+SELECT id, cid, ease, ivl, "lastIvl", "time", type FROM review_log WHERE id > 1704067200000
+"""
+
+CHANGED_CARDS_SQL = """
+SELECT id, nid, "mod", type, due, ivl, factor, reps, lapses, "left"
+FROM card_versions WHERE "mod" > 1717200000
+"""
+
+CHANGED_NOTES_SQL = """
+SELECT id, "mod", flds FROM note_versions WHERE "mod" > 1717200000
+"""
+
+CURRENT_MARKS_SQL = """
+SELECT t.table_name, COALESCE(m.last_processed, 0) AS mark
+FROM (VALUES ('revlog'), ('cards'), ('notes')) t(table_name)
+LEFT JOIN load_marks m ON m.table_name = t.table_name
+"""
+
+SEEDED_MARKS_SQL = """
+SELECT table_name, last_processed FROM load_marks
+UNION ALL
+SELECT t.table_name, 0 FROM (VALUES ('revlog'), ('cards'), ('notes')) t(table_name)
+WHERE t.table_name NOT IN (SELECT table_name FROM load_marks)
+"""
+
+ADVANCED_MARKS_SQL = """
+WITH seeded AS (""" + SEEDED_MARKS_SQL + """),
+maxima AS (
+  SELECT 'revlog' AS table_name, (SELECT max(id) FROM review_log) AS v
+  UNION ALL SELECT 'cards', (SELECT max("mod") FROM card_versions)
+  UNION ALL SELECT 'notes', (SELECT max("mod") FROM note_versions)
+)
+SELECT s.table_name,
+       CASE WHEN s.table_name IN ('revlog', 'cards', 'notes')
+            THEN greatest(coalesce(s.last_processed, 0), coalesce(x.v, 0))
+            ELSE s.last_processed END AS last_processed
+FROM seeded s LEFT JOIN maxima x ON x.table_name = s.table_name
+"""
+
+SOURCE_ROW_VIOLATIONS_SQL = """
+WITH r AS (SELECT * FROM review_log), c AS (SELECT * FROM card_versions), n AS (SELECT * FROM note_versions),
+rc AS (SELECT id, count(DISTINCT (cid, usn, ease, ivl, "lastIvl", factor, "time", type)) AS k, count(*) AS rows
+       FROM r WHERE id IS NOT NULL GROUP BY id),
+cc AS (SELECT id, "mod", count(DISTINCT (nid, did, ord, usn, type, queue, due, ivl, factor, reps, lapses, "left")) AS k,
+              count(*) AS rows FROM c WHERE id IS NOT NULL AND "mod" IS NOT NULL GROUP BY id, "mod"),
+nc AS (SELECT id, "mod", count(DISTINCT (guid, mid, usn, tags, flds)) AS k, count(*) AS rows
+       FROM n WHERE id IS NOT NULL AND "mod" IS NOT NULL GROUP BY id, "mod"),
+re AS (SELECT count(*) - count(DISTINCT x) AS extra FROM r x),
+ce AS (SELECT count(*) - count(DISTINCT x) AS extra FROM c x),
+ne AS (SELECT count(*) - count(DISTINCT x) AS extra FROM n x)
+SELECT 'review_log' AS table_name, 'null_key' AS rule, count(*) FILTER (WHERE id IS NULL) AS bad_rows FROM r
+UNION ALL SELECT 'review_log', 'null_cursor', count(*) FILTER (WHERE id IS NULL) FROM r
+UNION ALL SELECT 'review_log', 'conflicting_copy', coalesce(sum(rows) FILTER (WHERE k > 1), 0) FROM rc
+UNION ALL SELECT 'review_log', 'exact_copy', coalesce(sum(extra), 0) FROM re
+UNION ALL SELECT 'review_log', 'late_row',
+  count(*) FILTER (WHERE epoch_us(exported_at) > id * 1000 + 172800000000) FROM r
+UNION ALL SELECT 'card_versions', 'null_key', count(*) FILTER (WHERE id IS NULL) FROM c
+UNION ALL SELECT 'card_versions', 'null_cursor', count(*) FILTER (WHERE "mod" IS NULL) FROM c
+UNION ALL SELECT 'card_versions', 'conflicting_copy', coalesce(sum(rows) FILTER (WHERE k > 1), 0) FROM cc
+UNION ALL SELECT 'card_versions', 'exact_copy', coalesce(sum(extra), 0) FROM ce
+UNION ALL SELECT 'card_versions', 'late_row',
+  count(*) FILTER (WHERE epoch_us(exported_at) > "mod" * 1000000 + 172800000000) FROM c
+UNION ALL SELECT 'note_versions', 'null_key', count(*) FILTER (WHERE id IS NULL) FROM n
+UNION ALL SELECT 'note_versions', 'null_cursor', count(*) FILTER (WHERE "mod" IS NULL) FROM n
+UNION ALL SELECT 'note_versions', 'conflicting_copy', coalesce(sum(rows) FILTER (WHERE k > 1), 0) FROM nc
+UNION ALL SELECT 'note_versions', 'exact_copy', coalesce(sum(extra), 0) FROM ne
+UNION ALL SELECT 'note_versions', 'late_row',
+  count(*) FILTER (WHERE epoch_us(exported_at) > "mod" * 1000000 + 172800000000) FROM n
+"""

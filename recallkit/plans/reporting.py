@@ -79,3 +79,59 @@ def note_progress_summary_job(spark: SparkSession, root: str,
 def approx_review_percentile_job(spark: SparkSession, root: str, hot_threshold: int = 100_000) -> DataFrame:
     staging = _staged_ids_table(spark, root, "staging-ids")
     return rep.approx_review_percentile(staging, hot_threshold)
+
+
+# Reference statements in DuckDB SQL over the export tables. Staging needs no language
+# for these: the note of each review is resolved through the newest card and note rows.
+_STAGED_NOTE_IDS = """
+WITH reviews AS (SELECT DISTINCT id, cid FROM review_log),
+cards AS (SELECT id, nid FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY "mod" DESC, exported_at DESC) AS rn
+  FROM card_versions) WHERE rn = 1),
+notes AS (SELECT DISTINCT id FROM note_versions),
+staged AS (
+  SELECT r.id AS review_id, r.cid AS card_id, c.id AS card_pk, c.nid, n.id AS note_id
+  FROM reviews r LEFT JOIN cards c ON c.id = r.cid LEFT JOIN notes n ON n.id = c.nid)"""
+
+NOTE_REVIEW_COUNTS_SQL = _STAGED_NOTE_IDS + """
+SELECT note_id, count(*) AS total_reviews FROM staged GROUP BY note_id
+"""
+
+ORPHAN_REVIEWS_SQL = _STAGED_NOTE_IDS + """
+SELECT review_id, card_id, CASE WHEN card_pk IS NULL THEN NULL ELSE nid END AS note_id,
+       CASE WHEN card_pk IS NULL THEN 'no_card' ELSE 'no_note' END AS reason
+FROM staged WHERE note_id IS NULL
+"""
+
+# The report's sequence columns (everything but word and language).
+REPORT_SEQUENCE_SQL = """
+WITH reviews AS (
+  SELECT id, min(cid) AS cid, min(ease) AS ease FROM review_log GROUP BY id),
+cards AS (SELECT id, nid FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY "mod" DESC, exported_at DESC) AS rn
+  FROM card_versions) WHERE rn = 1),
+notes AS (SELECT DISTINCT id FROM note_versions),
+staged AS (SELECT r.id AS review_id, r.ease, n.id AS note_id
+  FROM reviews r JOIN cards c ON c.id = r.cid JOIN notes n ON n.id = c.nid)
+SELECT review_id, note_id, ease,
+  count(*) OVER (PARTITION BY note_id) AS total_note_reviews,
+  rank() OVER w AS review_rank_for_note,
+  percent_rank() OVER w AS review_rank_for_note_percentile,
+  CAST((review_id - lag(review_id, 1, review_id) OVER w) // 60000 + 1 AS INTEGER) AS minutes_since_last_review,
+  CAST(ease - lag(ease, 1, 10) OVER w AS INTEGER) AS ease_difference_from_last,
+  CAST(ease - first_value(ease) OVER w AS SMALLINT) AS ease_difference_from_first,
+  first_value(ease) OVER w AS first_ease
+FROM staged
+WINDOW w AS (PARTITION BY note_id ORDER BY review_id)
+"""
+
+NOTE_PROGRESS_SQL = "WITH rep AS (" + REPORT_SEQUENCE_SQL + """)
+SELECT note_id, count(*) AS total_reviews,
+  make_timestamp(min(review_id) * 1000) AS first_review_date,
+  make_timestamp(max(review_id) * 1000) AS last_review_date,
+  arg_min_null(ease, review_id) AS first_ease,
+  arg_max_null(ease, review_id) AS last_ease,
+  max(minutes_since_last_review) AS max_minutes_between,
+  count(*) FILTER (WHERE ease = 1) AS again_presses
+FROM rep GROUP BY note_id
+"""

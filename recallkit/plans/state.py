@@ -32,3 +32,47 @@ def transform_reviews_job(spark: SparkSession, root: str) -> DataFrame:
 def transform_cards_job(spark: SparkSession, root: str) -> DataFrame:
     """Every delivered card row in warehouse units and names (copies stay)."""
     return transform_cards(inputs.card_versions(spark, root))
+
+
+# Reference statements of the results above, in DuckDB SQL over the export tables.
+DISTINCT_REVIEWS_SQL = """
+SELECT id, min(cid) AS cid, min(usn) AS usn, min(ease) AS ease, min(ivl) AS ivl,
+       min("lastIvl") AS "lastIvl", min(factor) AS factor, min("time") AS "time", min(type) AS type,
+       min(exported_at) AS first_exported_at, max(exported_at) AS last_exported_at, count(*) AS copies
+FROM review_log GROUP BY id
+"""
+
+NEWEST_CARDS_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY "mod" DESC, exported_at DESC) AS rn
+  FROM card_versions
+), versions AS (SELECT id, count(DISTINCT "mod") AS versions FROM card_versions GROUP BY id)
+SELECT r.id, nid, did, ord, "mod", usn, type, queue, due, ivl, factor, reps, lapses, "left",
+       exported_at, v.versions
+FROM ranked r JOIN versions v ON v.id = r.id WHERE rn = 1
+"""
+
+NEWEST_NOTES_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY "mod" DESC, exported_at DESC) AS rn
+  FROM note_versions
+), versions AS (SELECT id, count(DISTINCT "mod") AS versions FROM note_versions GROUP BY id)
+SELECT r.id, guid, mid, "mod", usn, tags, flds, exported_at, v.versions
+FROM ranked r JOIN versions v ON v.id = r.id WHERE rn = 1
+"""
+
+REVIEWS_IN_SECONDS_SQL = """
+SELECT id, cid AS card_id, ease,
+       CASE WHEN ivl < 0 THEN -ivl ELSE ivl * 86400 END AS ivl,
+       CASE WHEN "lastIvl" < 0 THEN -"lastIvl" ELSE "lastIvl" * 86400 END AS lastivl,
+       CAST(CAST("time" AS DECIMAL(19, 3)) / 1000 AS DECIMAL(19, 3)) AS "time",
+       type, make_timestamp(id * 1000) AS review_date
+FROM review_log
+"""
+
+CARDS_IN_SECONDS_SQL = """
+SELECT id, nid AS note_id, "mod" AS modif_date, type, due,
+       CASE WHEN ivl < 0 THEN -ivl ELSE ivl * 86400 END AS "interval",
+       factor, reps, lapses, (("left" % 1000) + 1000) % 1000 AS reps_left
+FROM card_versions
+"""
