@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from recallkit.functions.units import answer_seconds, interval_seconds, reps_left, review_timestamp
 
 
-def transform_reviews(revlog: DataFrame) -> DataFrame:
-    """Reviews in warehouse form: intervals and answer time in seconds, id as a timestamp."""
+def transform_reviews(revlog: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Reviews in warehouse form: intervals and answer time in seconds, id as a timestamp.
+
+    Columns named in ``keep`` are carried along unchanged after the warehouse columns.
+    """
     return revlog.select(
         F.col("id").cast("long").alias("id"),
         F.col("cid").cast("long").alias("card_id"),
@@ -19,11 +22,15 @@ def transform_reviews(revlog: DataFrame) -> DataFrame:
         answer_seconds("time").alias("time"),
         F.col("type").cast("short").alias("type"),
         review_timestamp("id").alias("review_date"),
+        *keep,
     )
 
 
-def transform_cards(cards: DataFrame) -> DataFrame:
-    """Cards in warehouse form: interval in seconds, steps left modulo 1000."""
+def transform_cards(cards: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cards in warehouse form: interval in seconds, steps left modulo 1000.
+
+    Columns named in ``keep`` are carried along unchanged after the warehouse columns.
+    """
     return cards.select(
         F.col("id").cast("long").alias("id"),
         F.col("nid").cast("long").alias("note_id"),
@@ -35,4 +42,5 @@ def transform_cards(cards: DataFrame) -> DataFrame:
         F.col("reps").cast("int").alias("reps"),
         F.col("lapses").cast("int").alias("lapses"),
         reps_left("left").alias("reps_left"),
+        *keep,
     )
