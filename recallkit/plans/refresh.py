@@ -152,3 +152,20 @@ __all__ = [
     "upsert_notes_job",
     "upsert_reviews_job",
 ]
+
+
+# Reference statement of the card upsert in DuckDB SQL (session time zone UTC).
+CARD_UPSERT_SQL = """
+WITH ranked AS (
+  SELECT *, exported_at < TIMESTAMPTZ '2024-07-01 00:00:00+00' AS before_cut,
+         row_number() OVER (PARTITION BY id, exported_at < TIMESTAMPTZ '2024-07-01 00:00:00+00'
+                            ORDER BY "mod" DESC, exported_at DESC) AS rn
+  FROM card_versions),
+batch AS (SELECT * FROM ranked WHERE rn = 1 AND NOT before_cut),
+target AS (SELECT * FROM ranked WHERE rn = 1 AND before_cut AND id NOT IN (SELECT id FROM batch)),
+merged AS (SELECT * FROM batch UNION ALL SELECT * FROM target)
+SELECT id, nid AS note_id, "mod" AS modif_date, type, due,
+       CASE WHEN ivl < 0 THEN -ivl ELSE ivl * 86400 END AS "interval",
+       factor, reps, lapses, (("left" % 1000) + 1000) % 1000 AS reps_left
+FROM merged
+"""

@@ -76,3 +76,20 @@ SELECT id, nid AS note_id, "mod" AS modif_date, type, due,
        factor, reps, lapses, (("left" % 1000) + 1000) % 1000 AS reps_left
 FROM card_versions
 """
+
+DISTINCT_REVIEWS_IN_SECONDS_SQL = """
+SELECT id, min(cid) AS card_id, min(ease) AS ease,
+       min(CASE WHEN ivl < 0 THEN -ivl ELSE ivl * 86400 END) AS ivl,
+       min(CASE WHEN "lastIvl" < 0 THEN -"lastIvl" ELSE "lastIvl" * 86400 END) AS lastivl,
+       min(CAST(CAST("time" AS DECIMAL(19, 3)) / 1000 AS DECIMAL(19, 3))) AS "time",
+       min(type) AS type, make_timestamp(id * 1000) AS review_date
+FROM review_log GROUP BY id
+"""
+
+NEWEST_CARDS_IN_SECONDS_SQL = """
+SELECT id, nid AS note_id, "mod" AS modif_date, type, due,
+       CASE WHEN ivl < 0 THEN -ivl ELSE ivl * 86400 END AS "interval",
+       factor, reps, lapses, (("left" % 1000) + 1000) % 1000 AS reps_left
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY "mod" DESC, exported_at DESC) AS rn
+      FROM card_versions) WHERE rn = 1
+"""

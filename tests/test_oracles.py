@@ -52,3 +52,15 @@ def test_report_sequence_columns(spark, scale):
             "ease_difference_from_last", "ease_difference_from_first", "first_ease"]
     report = reporting.review_report_job(spark, root).select(*cols)
     assert_same_rows(report.collect(), duckdb_rows(root, reporting.REPORT_SEQUENCE_SQL), scale)
+
+
+
+@pytest.mark.parametrize("scale", ["sf0.01"])
+def test_upserts_match_sql(spark, scale):
+    from recallkit.plans import refresh
+
+    root = collection(scale)
+    assert_same_rows(refresh.upsert_reviews_job(spark, root).collect(),
+                     duckdb_rows(root, state.DISTINCT_REVIEWS_IN_SECONDS_SQL), "upsert_reviews")
+    assert_same_rows(refresh.upsert_cards_job(spark, root).collect(),
+                     duckdb_rows(root, refresh.CARD_UPSERT_SQL), "upsert_cards")
