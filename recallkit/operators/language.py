@@ -41,7 +41,7 @@ UNKNOWN = "NULL"
 CANDIDATE_SPAN = 3
 
 PRIMARY_NGRAMS = (1, 2, 3, 4)
-FALLBACK_NGRAMS = (1, 2)
+FALLBACK_NGRAMS = (2, 3)
 _SCALE = 1_000_000.0
 
 
@@ -81,6 +81,10 @@ class Detectors:
     fallback_unseen: list[int]
     grams: DataFrame  # gram string, primary array<long>, fallback array<long>
 
+    def label(self, texts: DataFrame, text_col: str) -> DataFrame:
+        """Both labels for each distinct text: ``text_col``, ``primary``, ``fallback``."""
+        return score_texts(texts, self, text_col)
+
     @property
     def sizes(self) -> tuple[int, ...]:
         return tuple(sorted(set(self.primary_sizes) | set(self.fallback_sizes)))
@@ -207,9 +211,13 @@ def score_texts(texts: DataFrame, detectors: Detectors, text_col: str = "text")
     )
 
 
-def label_texts(df: DataFrame, text_col: str, detectors: Detectors) -> DataFrame:
-    """Add ``primary`` and ``fallback`` labels of ``text_col`` to every row of ``df``."""
-    return df.join(score_texts(df.select(text_col), detectors, text_col), text_col, "left")
+def label_texts(df: DataFrame, text_col: str, detectors) -> DataFrame:
+    """Add ``primary`` and ``fallback`` labels of ``text_col`` to every row of ``df``.
+
+    ``detectors`` is anything with a ``label(texts, text_col)`` method returning one row
+    per distinct text, so other detectors can replace the trained models.
+    """
+    return df.join(detectors.label(df.select(text_col), text_col), text_col, "left")
 
 
 def clean_phrases(phrases: DataFrame) -> DataFrame:
