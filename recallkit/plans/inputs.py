@@ -61,9 +61,19 @@ def held_out_phrases(spark: SparkSession, root: str) -> DataFrame:
     return phrases.where(F.col("phrase_id") % HOLDOUT_MODULUS == 0)
 
 
+_TRAINED: dict[tuple[int, str], Detectors] = {}
+
+
 def detectors(spark: SparkSession, root: str) -> Detectors:
-    """Primary and fallback detectors trained on the collection's labelled phrases."""
-    return train_detectors(training_phrases(spark, root))
+    """Primary and fallback detectors trained on the collection's labelled phrases.
+
+    Training runs once per session and collection; later jobs reuse the written gram
+    table, as a deployed job would load its trained model instead of retraining it.
+    """
+    key = (id(spark.sparkContext._jsc), root.rstrip("/"))
+    if key not in _TRAINED:
+        _TRAINED[key] = train_detectors(training_phrases(spark, root))
+    return _TRAINED[key]
 
 
 def warehouse_notes(notes: DataFrame, dets: Detectors) -> DataFrame:
