@@ -13,9 +13,14 @@ from pyspark.sql import functions as F
 
 
 def one_row_per_key(batch: DataFrame, keys: list[str], newest_by: list[str] | None = None) -> DataFrame:
-    """Reduce ``batch`` to one row per key; with ``newest_by``, the greatest such row wins."""
+    """Reduce ``batch`` to one row per key; with ``newest_by``, the greatest such row wins.
+
+    Without ``newest_by`` the rows of a key are copies, and each column takes their
+    shared value (the smallest non-NULL one).
+    """
     if not newest_by:
-        return batch.dropDuplicates(keys)
+        values = [c for c in batch.columns if c not in keys]
+        return batch.groupBy(*keys).agg(*[F.min(c).alias(c) for c in values]).select(*batch.columns)
     others = [c for c in batch.columns if c not in keys and c not in newest_by]
     best = batch.groupBy(*keys).agg(F.max(F.struct(*newest_by, *others)).alias("_b"))
     return best.select(*keys, *[F.col("_b")[c].alias(c) for c in newest_by + others]).select(

@@ -15,18 +15,17 @@ from pyspark.sql import functions as F
 def distinct_reviews(review_log: DataFrame) -> DataFrame:
     """One row per review id with its first and last arrival and its number of copies.
 
-    Copies agree on every column except ``exported_at``; the minimum struct picks the
-    common values (NULLs kept) and stays deterministic even if a copy disagrees.
+    Copies agree on every column except ``exported_at``, but a delivery can lack a value
+    another copy has; each column takes the value its copies share (the smallest non-NULL
+    one, NULL only when every copy lacks it).
     """
     values = [c for c in review_log.columns if c not in ("id", "exported_at")]
-    agg = review_log.groupBy("id").agg(
-        F.min(F.struct(*values)).alias("_v"),
+    return review_log.groupBy("id").agg(
+        *[F.min(c).alias(c) for c in values],
         F.min("exported_at").alias("first_exported_at"),
         F.max("exported_at").alias("last_exported_at"),
         F.count(F.lit(1)).alias("copies"),
     )
-    return agg.select("id", *[F.col("_v")[c].alias(c) for c in values],
-                      "first_exported_at", "last_exported_at", "copies")
 
 
 def newest_versions(

@@ -100,13 +100,21 @@ def review_table(spark: SparkSession, table_dir: str) -> StreamTable:
 
 def stream_load_reviews(spark: SparkSession, export_dir: str, table_dir: str, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Load review export files into the review table; each review id is stored once."""
+    """Load review export files into the review table, one row per review id on read.
+
+    A batch appends only rows that add something: new ids, or copies that carry a value
+    the stored copy lacks. Reading combines the copies of an id column by column.
+    """
     table = review_table(spark, table_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = transform_reviews(one_row_per_key(batch.drop("exported_at"), ["id"], ["cid"]))
-        stored = table.raw().select("id")
-        table.append(rows.join(stored, "id", "left_anti"), batch_id)
+        rows = transform_reviews(one_row_per_key(batch.drop("exported_at"), ["id"]))
+        stored = table.raw()
+        same = [rows[c].eqNullSafe(stored[c]) for c in rows.columns]
+        cond = same[0]
+        for c in same[1:]:
+            cond = cond & c
+        table.append(rows.join(stored, cond, "left_anti"), batch_id)
 
     _run(_export_stream(spark, export_dir, REVIEW_LOG, max_files_per_trigger), handle, checkpoint)
     return table.read()
