@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recallkit.functions.text import (
+    WHITESPACE,
     clean_text,
-    collapse_whitespace,
     is_usable,
     split_fields,
     word_count,
@@ -45,26 +45,39 @@ FALLBACK_NGRAMS = (2, 3)
 _SCALE = 1_000_000.0
 
 
-def char_ngrams(text: Column, sizes: tuple[int, ...]) -> Column:
-    """Array of the character n-grams of ``text``, each word padded with spaces.
+def word_ngrams(word: Column, sizes: tuple[int, ...]) -> Column:
+    """Character n-grams of one word padded with a space on each side.
 
-    Runs of white space become two spaces, so no n-gram joins letters of two words;
-    n-grams made only of spaces are dropped.
+    N-grams made only of spaces are dropped. Positional ``substr`` walks the UTF-8 string
+    from its start, so n-grams are always taken from single (short) words, never from a
+    whole text: the work then stays linear in the text length.
     """
-    padded = F.concat(F.lit(" "), collapse_whitespace(text, "  "), F.lit(" "))
-    length = F.length(padded)
+    padded = F.concat(F.lit(" "), word, F.lit(" "))
+    length = F.length(word) + 2
     parts = []
     for n in sizes:
         grams = F.transform(
             F.sequence(F.lit(1), F.greatest(length - n + 1, F.lit(1))),
             lambda i, n=n: F.substr(padded, i, F.lit(n)),
         )
-        grams = F.when(length >= n, grams).otherwise(F.array().cast("array<string>"))
-        parts.append(grams)
+        parts.append(F.when(length >= n, grams).otherwise(F.array().cast("array<string>")))
     every = F.concat(*parts) if len(parts) > 1 else parts[0]
     return F.filter(every, lambda g: F.trim(g) != "")
 
 
+def char_ngrams(text: Column, sizes: tuple[int, ...]) -> Column:
+    """Array of the character n-grams of every white-space separated word of ``text``."""
+    words = F.filter(F.split(text, "[" + WHITESPACE + "]+"), lambda w: F.length(w) > 0)
+    return F.flatten(F.transform(words, lambda w: word_ngrams(w, sizes)))
+
+
+def explode_ngrams(df: DataFrame, text_col: str, sizes: tuple[int, ...], keep: list[str],
+                   outer: bool = False) -> DataFrame:
+    """One row per n-gram occurrence of ``text_col``, with the ``keep`` columns."""
+    explode = F.explode_outer if outer else F.explode
+    return df.select(*keep, explode(char_ngrams(F.col(text_col), sizes)).alias("gram"))
+
+
 @dataclass
 class Detectors:
     """Primary and fallback models, trained together and stored as one n-gram table.
@@ -128,7 +141,7 @@ def train_detectors(
     docs = docs.select(F.col(text_col).alias("_t"), F.col(lang_col).alias("_l")).where(
         F.col("_t").isNotNull() & F.col("_l").isNotNull()
     )
-    grams = docs.select("_l", F.explode(char_ngrams(F.col("_t"), sizes)).alias("gram"))
+    grams = explode_ngrams(docs, "_t", sizes, ["_l"])
     counts = materialize(grams.groupBy("gram", "_l").agg(F.count(F.lit(1)).alias("_c")))
     in_p = F.length("gram").isin(list(primary_sizes))
     in_f = F.length("gram").isin(list(fallback_sizes))
@@ -178,6 +191,13 @@ def _argmax_label(languages: list[str], n: Column, unseen: list[int], sums: list
     return (F.greatest(*candidates) if len(candidates) > 1 else candidates[0])["lang"]
 
 
+_KEY = ["_k1", "_k2", "_k3"]
+
+
+def _text_key(text: Column) -> list[Column]:
+    return [F.xxhash64(text).alias("_k1"), F.hash(text).alias("_k2"), F.length(text).alias("_k3")]
+
+
 def score_texts(texts: DataFrame, detectors: Detectors, text_col: str = "text") -> DataFrame:
     """Both labels for each distinct text: ``text_col``, ``primary`` and ``fallback``.
 
@@ -186,9 +206,10 @@ def score_texts(texts: DataFrame, detectors: Detectors, text_col: str = "text")
     detector that fails on the text would.
     """
     distinct = texts.select(F.col(text_col).alias("_t")).where(F.col("_t").isNotNull()).distinct()
-    exploded = distinct.select(
-        "_t", F.explode_outer(char_ngrams(F.col("_t"), detectors.sizes)).alias("gram")
-    )
+    # N-gram rows carry a compact key instead of their (possibly very long) text: two
+    # 64/32-bit hashes and the length, a collision of all three being negligible.
+    keyed = distinct.select("_t", *_text_key(F.col("_t")))
+    exploded = explode_ngrams(keyed, "_t", detectors.sizes, _KEY, outer=True)
     joined = exploded.join(detectors.grams, "gram", "left")
     k = len(detectors.languages)
     length = F.length("gram")
@@ -199,7 +220,7 @@ def score_texts(texts: DataFrame, detectors: Detectors, text_col: str = "text")
     ]
     aggs += [F.sum(F.col("primary")[i]).alias(f"_p{i}") for i in range(k)]
     aggs += [F.sum(F.col("fallback")[i]).alias(f"_f{i}") for i in range(k)]
-    agg = joined.groupBy("_t").agg(*aggs)
+    agg = joined.groupBy(*_KEY).agg(*aggs).join(keyed, _KEY)
     primary = _argmax_label(detectors.languages, F.col("_np"), detectors.primary_unseen,
                             [F.col(f"_p{i}") for i in range(k)])
     fallback = _argmax_label(detectors.languages, F.col("_nf"), detectors.fallback_unseen,
