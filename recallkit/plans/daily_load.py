@@ -414,3 +414,11 @@ merged AS (
 """ + _CARD_COLUMNS + """
 FROM merged
 """
+
+_NOTE_RUNS = _CARD_RUNS.replace("card_versions", "note_versions").replace("'cards'", "'notes'")
+
+# Loaded notes after the daily runs: id and the cursor of the loaded version.
+INCREMENTAL_NOTE_CURSORS_SQL = _NOTE_RUNS + """
+SELECT id, "mod" AS modif_date FROM final
+"""
+
