@@ -188,9 +188,8 @@ def run_review_load(wh: Warehouse, review_log: DataFrame, run_day: dt.date,
     marks = wh.read_marks()
     mark = start_mark(marks, "revlog")
     visible = review_log.where(utc_date("exported_at") <= F.lit(run_day)).where(F.col("id") > F.lit(mark))
-    batch = transform_reviews(distinct_reviews(visible))
-    data = upsert_reviews(wh.read("raw_revlog"), batch)
-    wh.write("raw_revlog", data)
+    batch = transform_reviews(distinct_reviews(visible).drop("first_exported_at", "last_exported_at", "copies"))
+    wh.upsert("raw_revlog", batch, ["id"], upsert_reviews)
     stored = wh.read("raw_revlog")
     if store_mark:
         top = stored.agg(F.max("id").alias("m")).collect()[0]["m"]

@@ -2,20 +2,41 @@
 
 Parquet has no MERGE and a job may not overwrite the path it is reading, so every new
 state of a table is written to a fresh version folder ``<root>/<table>/v=<n>``. Spark's
-committer creates ``_SUCCESS`` only after all tasks commit; readers take the highest
-version that has it. A failed write leaves the previous state readable, and a retried
-write simply takes the next version number. One writer per table is assumed.
+committer creates ``_SUCCESS`` only after all tasks commit; readers ignore versions
+without it. A failed write leaves the previous state readable, and a retried write
+simply takes the next version number. One writer per table is assumed.
+
+The review table is partitioned by review month (reviews are keyed by their time, so a
+day's batch lands in one or two months). A keyed upsert into it writes a version that
+holds only the months the batch touches; readers take every month from the newest
+version that has it, starting from the newest full version. Other tables are small
+dimensions and are rewritten whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from recallkit.functions.units import utc_date_of_millis
 from recallkit.schemas import MARKS, WAREHOUSE_SCHEMAS
-from recallkit.session import list_children, path_exists
+from recallkit.session import list_children, path_exists, write_marker
 
 _PREFIX = "v="
+_PART = "_part"
+_FULL = "_full"
+
+
+def _review_month(df: DataFrame) -> Column:
+    day = utc_date_of_millis(df["id"])
+    return (F.year(day) * 100 + F.month(day)).cast("int")
+
+
+# Tables stored in partitions, with the expression that gives each row its partition.
+PARTITIONED: dict[str, Callable[[DataFrame], Column]] = {"raw_revlog": _review_month}
 
 
 class Warehouse:
@@ -47,8 +68,27 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return bool(self.committed_versions(name))
 
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """The latest committed state; an empty typed table when there is none yet."""
+    def _partition_paths(self, name: str, versions: list[int]) -> dict[str, str]:
+        """Latest folder of every partition, from the newest full version onwards."""
+        marked = set(list_children(self.spark, f"{self.table_dir(name)}/{_FULL}"))
+        full = [v for v in versions if f"{_PREFIX}{v:08d}" in marked]
+        start = full[-1] if full else versions[0]
+        paths: dict[str, str] = {}
+        for v in versions:
+            if v < start:
+                continue
+            base = self.version_dir(name, v)
+            for child in list_children(self.spark, base):
+                if child.startswith(_PART + "="):
+                    paths[child] = f"{base}/{child}"
+        return paths
+
+    def read(self, name: str, schema: StructType | None = None,
+             partitions: list[int] | None = None) -> DataFrame:
+        """The latest committed state; an empty typed table when there is none yet.
+
+        For a partitioned table, ``partitions`` limits the read to those partitions' folders.
+        """
         schema = schema or WAREHOUSE_SCHEMAS.get(name)
         versions = self.committed_versions(name)
         if not versions:
@@ -58,13 +98,50 @@ class Warehouse:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
+        if name in PARTITIONED:
+            paths = self._partition_paths(name, versions)
+            if partitions is not None:
+                wanted = {f"{_PART}={p}" for p in partitions}
+                paths = {k: v for k, v in paths.items() if k in wanted}
+            if not paths:
+                return self.spark.createDataFrame([], schema)
+            return reader.parquet(*sorted(paths.values()))
         return reader.parquet(self.version_dir(name, versions[-1]))
 
-    def write(self, name: str, df: DataFrame) -> int:
-        """Commit ``df`` as the next version of ``name`` and return its number."""
+    def _next_version(self, name: str) -> int:
         existing = self._all_versions(name)
-        version = (existing[-1] + 1) if existing else 1
-        df.write.mode("errorifexists").parquet(self.version_dir(name, version))
+        return (existing[-1] + 1) if existing else 1
+
+    def write(self, name: str, df: DataFrame) -> int:
+        """Commit ``df`` as the complete next version of ``name`` and return its number."""
+        version = self._next_version(name)
+        path = self.version_dir(name, version)
+        if name in PARTITIONED:
+            # Marked as full before the data lands; only a committed version counts.
+            write_marker(self.spark, f"{self.table_dir(name)}/{_FULL}/{_PREFIX}{version:08d}")
+            df.withColumn(_PART, PARTITIONED[name](df)).write.partitionBy(_PART).parquet(path)
+        else:
+            df.write.mode("errorifexists").parquet(path)
+        return version
+
+    def upsert(self, name: str, batch: DataFrame, keys: list[str], merge) -> int:
+        """Commit ``merge(current, batch)`` as the next version.
+
+        For a partitioned table only the partitions holding batch keys are read and
+        rewritten; their number is collected to the driver (one value per partition).
+        """
+        if name not in PARTITIONED:
+            return self.write(name, merge(self.read(name), batch))
+        part_of = PARTITIONED[name]
+        touched = [r[0] for r in batch.select(part_of(batch).alias(_PART)).distinct().collect()]
+        if not touched:
+            return self._next_version(name) - 1
+        current = self.read(name, partitions=touched)
+        merged = merge(current, batch)
+        version = self._next_version(name)
+        merged.withColumn(_PART, part_of(merged)).write.partitionBy(_PART).parquet(
+            self.version_dir(name, version)
+        )
         return version
 
     def init_tables(self) -> None:
@@ -80,4 +157,3 @@ class Warehouse:
 
     def write_marks(self, marks: DataFrame) -> int:
         return self.write("etl_high_watermarks", marks.select("table_name", "last_processed").coalesce(1))
-
