@@ -28,6 +28,7 @@ from recallkit.schemas import CARD_VERSIONS, NOTE_VERSIONS, REVIEW_LOG
 from recallkit.session import list_children, path_exists, write_marker
 
 _COMMITS = "_commits"
+_SNAPSHOTS = "_snapshots"
 
 
 class StreamTable:
@@ -47,9 +48,19 @@ class StreamTable:
     def committed(self, batch_id: int) -> bool:
         return bool(list_children(self.spark, self._commit_marker(batch_id)))
 
+    def _snapshot(self) -> int | None:
+        """Batch id covered by the newest committed snapshot, if any."""
+        done = [int(n) for n in list_children(self.spark, f"{self.root}/{_SNAPSHOTS}") if n.isdigit()]
+        return max(done) if done else None
+
     def _paths(self) -> list[str]:
         paths = []
+        covered = self._snapshot()
+        if covered is not None:
+            paths.append(f"{self.root}/snapshot={covered:012d}")
         for batch in sorted(list_children(self.spark, f"{self.root}/{_COMMITS}")):
+            if covered is not None and int(batch) <= covered:
+                continue
             for attempt in list_children(self.spark, f"{self.root}/{_COMMITS}/{batch}"):
                 paths.append(f"{self.root}/batch={batch}/attempt={attempt}")
         return paths
@@ -64,6 +75,19 @@ class StreamTable:
         """One row per key: the greatest by ``order`` (rows of a key are otherwise equal)."""
         return one_row_per_key(self.raw(), [self.key], self.order)
 
+    def compact(self) -> None:
+        """Write the resolved table as a snapshot covering every committed batch so far.
+
+        Nothing is deleted; later reads start from the snapshot and skip the batch
+        folders it covers. Run it between stream runs, not during one.
+        """
+        batches = sorted(int(b) for b in list_children(self.spark, f"{self.root}/{_COMMITS}"))
+        if not batches or batches[-1] == self._snapshot():
+            return
+        last = batches[-1]
+        self.read().write.parquet(f"{self.root}/snapshot={last:012d}")
+        write_marker(self.spark, f"{self.root}/{_SNAPSHOTS}/{last:012d}")
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Write ``rows`` as the output of ``batch_id`` unless that batch already committed."""
         if self.committed(batch_id):
