@@ -17,10 +17,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from recallkit.functions.units import utc_date_of_millis
 from recallkit.operators.language import Detectors, tag_field_strings
 from recallkit.operators.normalize import transform_cards, transform_reviews
 from recallkit.operators.upsert import one_row_per_key
@@ -28,6 +29,7 @@ from recallkit.schemas import CARD_VERSIONS, NOTE_VERSIONS, REVIEW_LOG
 from recallkit.session import list_children, path_exists, write_marker
 
 _COMMITS = "_commits"
+_PART = "_part"
 _SNAPSHOTS = "_snapshots"
 
 
@@ -35,12 +37,31 @@ class StreamTable:
     """An append-only table of micro-batch outputs, resolved to one row per key on read."""
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str = "id",
-                 order: list[str] | None = None):
+                 order: list[str] | None = None,
+                 partition: Callable[[DataFrame], Column] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.key = key
         self.order = order or []
+        self.partition = partition
+
+    def _leaves(self, path: str, parts: list | None) -> list[str]:
+        """Data folders under one written folder, limited to ``parts`` when partitioned."""
+        if self.partition is None:
+            return [path]
+        wanted = None if parts is None else {f"{_PART}={p}" for p in parts}
+        return [
+            f"{path}/{child}" for child in list_children(self.spark, path)
+            if child.startswith(_PART + "=") and (wanted is None or child in wanted)
+        ]
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows = rows.select(*self.schema.fieldNames())
+        if self.partition is None:
+            rows.write.parquet(path)
+        else:
+            rows.withColumn(_PART, self.partition(rows)).write.partitionBy(_PART).parquet(path)
 
     def _commit_marker(self, batch_id: int) -> str:
         return f"{self.root}/{_COMMITS}/{batch_id:012d}"
@@ -65,8 +86,10 @@ class StreamTable:
                 paths.append(f"{self.root}/batch={batch}/attempt={attempt}")
         return paths
 
-    def raw(self) -> DataFrame:
-        paths = [p for p in self._paths() if path_exists(self.spark, p)]
+    def raw(self, parts: list | None = None) -> DataFrame:
+        """Every stored row; for a partitioned table, optionally only those in ``parts``."""
+        paths = [leaf for p in self._paths() if path_exists(self.spark, p)
+                 for leaf in self._leaves(p, parts)]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -85,7 +108,7 @@ class StreamTable:
         if not batches or batches[-1] == self._snapshot():
             return
         last = batches[-1]
-        self.read().write.parquet(f"{self.root}/snapshot={last:012d}")
+        self._write(self.read(), f"{self.root}/snapshot={last:012d}")
         write_marker(self.spark, f"{self.root}/{_SNAPSHOTS}/{last:012d}")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
@@ -93,9 +116,7 @@ class StreamTable:
         if self.committed(batch_id):
             return
         attempt = uuid.uuid4().hex[:12]
-        rows.select(*self.schema.fieldNames()).write.parquet(
-            f"{self.root}/batch={batch_id:012d}/attempt={attempt}"
-        )
+        self._write(rows, f"{self.root}/batch={batch_id:012d}/attempt={attempt}")
         write_marker(self.spark, f"{self._commit_marker(batch_id)}/{attempt}")
 
 
@@ -117,9 +138,15 @@ def _export_stream(spark: SparkSession, export_dir: str, schema: StructType,
     return reader.parquet(export_dir)
 
 
+def _review_month(df: DataFrame) -> Column:
+    day = utc_date_of_millis(df["id"])
+    return (F.year(day) * 100 + F.month(day)).cast("int")
+
+
 def review_table(spark: SparkSession, table_dir: str) -> StreamTable:
+    """The stream review table, partitioned by review month."""
     schema = transform_reviews(spark.createDataFrame([], REVIEW_LOG)).schema
-    return StreamTable(spark, table_dir, schema)
+    return StreamTable(spark, table_dir, schema, partition=_review_month)
 
 
 def stream_load_reviews(spark: SparkSession, export_dir: str, table_dir: str, checkpoint: str,
@@ -133,7 +160,8 @@ def stream_load_reviews(spark: SparkSession, export_dir: str, table_dir: str, ch
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = transform_reviews(one_row_per_key(batch.drop("exported_at"), ["id"]))
-        stored = table.raw()
+        months = [r[0] for r in rows.select(_review_month(rows)).distinct().collect()]
+        stored = table.raw(months)
         same = [rows[c].eqNullSafe(stored[c]) for c in rows.columns]
         cond = same[0]
         for c in same[1:]:
