@@ -12,8 +12,8 @@ makes one very large note. Notes are therefore split in two groups:
   per-segment summary (at most one row per segment) supplies the offsets, the previous
   segment's last review and the note's first ease that turn local values into exact ones.
 
-The list of hot notes has at most ``rows / hot_threshold`` entries, which bounds its
-broadcast.
+The list of hot notes has at most ``rows / hot_threshold`` entries, and the segment
+summary at most one row per hot note plus one per range partition; both are broadcast.
 """
 
 from __future__ import annotations
@@ -127,6 +127,8 @@ def _hot_note_metrics(rows: DataFrame) -> DataFrame:
         F.lag("_last").over(seg_w).alias("_prev_last"),
         F.first("_first").over(seg_w)["ease"].alias("first_ease"),
     )
+    # One summary row per segment: at most one per hot note plus one per range partition.
+    seg_info = F.broadcast(seg_info)
     joined = local.join(
         seg_info, (local["note_id"] == seg_info["_snote"]) & (local["_seg"] == seg_info["_sseg"])
     )
