@@ -71,3 +71,15 @@ def test_report_plan_is_native_with_one_window_exchange(spark):
     assert plan.count("Exchange") == 1
     full = rep.review_report(staged)._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in full and "ArrowEvalPython" not in full
+
+
+def test_hot_note_path_equals_ordinary_path(spark):
+    from tests.conftest import assert_same_rows, collection
+
+    root = collection("sf0.01")
+    staged = reporting.write_table(inputs.staged_note_ids(spark, root),
+                                   f"{spark.conf.get('spark.checkpoint.dir')}/heat-staging")
+    assert rep.hot_notes(staged.where(F.col("note_id").isNotNull()), 50).count() > 1
+    ordinary = rep.review_report(staged).collect()
+    split = rep.review_report(staged, hot_threshold=50).collect()
+    assert_same_rows(split, ordinary, "hot split")
