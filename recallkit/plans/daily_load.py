@@ -189,14 +189,18 @@ def run_review_load(wh: Warehouse, review_log: DataFrame, run_day: dt.date,
     mark = start_mark(marks, "revlog")
     visible = review_log.where(utc_date("exported_at") <= F.lit(run_day)).where(F.col("id") > F.lit(mark))
     batch = transform_reviews(distinct_reviews(visible).drop("first_exported_at", "last_exported_at", "copies"))
+    batch = batch.cache()  # one day's reviews, used to find the touched months and to merge
     wh.upsert("raw_revlog", batch, ["id"], upsert_reviews)
-    stored = wh.read("raw_revlog")
+    batch.unpersist()
     if store_mark:
-        top = stored.agg(F.max("id").alias("m")).collect()[0]["m"]
+        # Review ids are their times, so the table's largest id is in its newest month.
+        months = wh.partitions("raw_revlog")
+        newest = wh.read("raw_revlog", partitions=months[-1:]) if months else wh.read("raw_revlog")
+        top = newest.agg(F.max("id").alias("m")).collect()[0]["m"]
         new_mark = max(mark, int(top)) if top is not None else mark
         values = marks.sparkSession.createDataFrame([("revlog", new_mark)], "table_name string, value long")
         wh.write_marks(mk.advance_marks(marks, values))
-    return stored
+    return wh.read("raw_revlog")
 
 
 def recover_interrupted_load(spark: SparkSession, root: str,

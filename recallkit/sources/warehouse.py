@@ -83,6 +83,13 @@ class Warehouse:
                     paths[child] = f"{base}/{child}"
         return paths
 
+    def partitions(self, name: str) -> list[int]:
+        """Partition values of the latest state of a partitioned table, ascending."""
+        versions = self.committed_versions(name)
+        if not versions:
+            return []
+        return sorted(int(k.split("=", 1)[1]) for k in self._partition_paths(name, versions))
+
     def read(self, name: str, schema: StructType | None = None,
              partitions: list[int] | None = None) -> DataFrame:
         """The latest committed state; an empty typed table when there is none yet.
