@@ -45,6 +45,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Listings are cached per table: this object is the tables' only writer.
+        self._committed: dict[str, list[int]] = {}
+        self._parts: dict[str, tuple[tuple[int, ...], dict[str, str]]] = {}
 
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -60,16 +63,31 @@ class Warehouse:
         return sorted(found)
 
     def committed_versions(self, name: str) -> list[int]:
-        return [
-            v for v in self._all_versions(name)
-            if path_exists(self.spark, self.version_dir(name, v) + "/_SUCCESS")
-        ]
+        if name not in self._committed:
+            self._committed[name] = [
+                v for v in self._all_versions(name)
+                if path_exists(self.spark, self.version_dir(name, v) + "/_SUCCESS")
+            ]
+        return list(self._committed[name])
+
+    def _committed_now(self, name: str, version: int) -> None:
+        """Record a version this object has just committed."""
+        if name in self._committed:
+            self._committed[name].append(version)
 
     def exists(self, name: str) -> bool:
         return bool(self.committed_versions(name))
 
     def _partition_paths(self, name: str, versions: list[int]) -> dict[str, str]:
         """Latest folder of every partition, from the newest full version onwards."""
+        cached = self._parts.get(name)
+        if cached is not None and cached[0] == tuple(versions):
+            return dict(cached[1])
+        paths = self._list_partitions(name, versions)
+        self._parts[name] = (tuple(versions), paths)
+        return dict(paths)
+
+    def _list_partitions(self, name: str, versions: list[int]) -> dict[str, str]:
         marked = set(list_children(self.spark, f"{self.table_dir(name)}/{_FULL}"))
         full = [v for v in versions if f"{_PREFIX}{v:08d}" in marked]
         start = full[-1] if full else versions[0]
@@ -127,8 +145,10 @@ class Warehouse:
             # Marked as full before the data lands; only a committed version counts.
             write_marker(self.spark, f"{self.table_dir(name)}/{_FULL}/{_PREFIX}{version:08d}")
             df.withColumn(_PART, PARTITIONED[name](df)).write.partitionBy(_PART).parquet(path)
+            self._parts.pop(name, None)
         else:
             df.write.mode("errorifexists").parquet(path)
+        self._committed_now(name, version)
         return version
 
     def upsert(self, name: str, batch: DataFrame, keys: list[str], merge) -> int:
@@ -149,6 +169,13 @@ class Warehouse:
         merged.withColumn(_PART, part_of(merged)).write.partitionBy(_PART).parquet(
             self.version_dir(name, version)
         )
+        previous = self._parts.get(name)
+        if previous is not None:
+            base = self.version_dir(name, version)
+            paths = dict(previous[1])
+            paths.update({f"{_PART}={p}": f"{base}/{_PART}={p}" for p in touched})
+            self._parts[name] = (previous[0] + (version,), paths)
+        self._committed_now(name, version)
         return version
 
     def init_tables(self) -> None:
