@@ -83,21 +83,22 @@ def quarantine(df: DataFrame, key: str, cursor: str) -> tuple[DataFrame, DataFra
 
 
 def _validate(df: DataFrame, table: str, key: list[str], cursor: str, own_time_micros) -> DataFrame:
+    """All five rule counts from one grouping of the rows by every column.
+
+    The grouping collapses identical rows map-side; every rule is then a small
+    re-aggregation of its per-group counts, so the table is scanned once.
+    """
     values = [c for c in df.columns if c != "exported_at"]
-    simple = df.agg(
-        F.sum(F.when(F.col("id").isNull(), 1).otherwise(0)).alias("null_key"),
-        F.sum(F.when(F.col(cursor).isNull(), 1).otherwise(0)).alias("null_cursor"),
-        F.sum(
-            F.when(F.unix_micros("exported_at") > own_time_micros + F.lit(LATE_AFTER_SECONDS * 1_000_000), 1)
-            .otherwise(0)
-        ).alias("late_row"),
-    )
-    exact = (
-        df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-        .agg(F.sum(F.col("_n") - 1).alias("exact_copy"))
+    late = F.unix_micros("exported_at") > own_time_micros + F.lit(LATE_AFTER_SECONDS * 1_000_000)
+    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    simple = groups.agg(
+        F.sum(F.when(F.col("id").isNull(), F.col("_n")).otherwise(0)).alias("null_key"),
+        F.sum(F.when(F.col(cursor).isNull(), F.col("_n")).otherwise(0)).alias("null_cursor"),
+        F.sum(F.when(late, F.col("_n")).otherwise(0)).alias("late_row"),
+        F.sum(F.col("_n") - 1).alias("exact_copy"),
     )
-    keyed = df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key]))
-    per_value = keyed.groupBy(*key, F.struct(*values).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    keyed = groups.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key]))
+    per_value = keyed.groupBy(*key, F.struct(*values).alias("_v")).agg(F.sum("_n").alias("_n"))
     conflicting = (
         per_value.groupBy(*key)
         .agg(F.count(F.lit(1)).alias("_variants"), F.sum("_n").alias("_rows"))
@@ -112,8 +113,7 @@ def _validate(df: DataFrame, table: str, key: list[str], cursor: str, own_time_m
         return agg.select(rows.alias("_r")).select(F.lit(table).alias("table_name"), "_r.rule", "_r.bad_rows")
 
     return (
-        stacked(simple, ["null_key", "null_cursor", "late_row"])
-        .unionByName(stacked(exact, ["exact_copy"]))
+        stacked(simple, ["null_key", "null_cursor", "late_row", "exact_copy"])
         .unionByName(stacked(conflicting, ["conflicting_copy"]))
     )
 
