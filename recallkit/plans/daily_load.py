@@ -21,13 +21,10 @@ from recallkit.operators.normalize import transform_cards, transform_reviews
 from recallkit.operators.upsert import upsert, upsert_reviews
 from recallkit.operators.versions import distinct_reviews, newest_versions
 from recallkit.plans import inputs
-from recallkit.schemas import MARK_NAMES, TRACKED_TABLES
+from recallkit.schemas import TRACKED_TABLES
 from recallkit.session import new_run_dir
 from recallkit.sources.warehouse import Warehouse
 
-TABLES = {"review_log": "raw_revlog", "card_versions": "raw_cards", "note_versions": "raw_notes"}
-
-
 def start_mark(marks: DataFrame, table_name: str) -> int:
     """The stored mark of one table; a missing row or NULL reads as 0 (one value to the driver)."""
     row = mk.read_marks(marks, (table_name,)).collect()[0]
@@ -308,22 +305,6 @@ def daily_run_log(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-__all__ = [
-    "MARK_NAMES",
-    "TABLES",
-    "daily_run_log",
-    "incremental_load_cards",
-    "incremental_load_marks",
-    "incremental_load_notes",
-    "incremental_load_reviews",
-    "late_review_audit",
-    "missed_card_updates",
-    "missed_note_updates",
-    "recover_interrupted_load",
-    "replay_after_lost_marks",
-    "run_review_load",
-    "run_version_load",
-]
 
 
 # Reference statements in DuckDB SQL (session time zone UTC). They simulate the daily runs

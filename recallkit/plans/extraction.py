@@ -9,12 +9,7 @@ from pyspark.sql import functions as F
 
 from recallkit.operators import marks as mk
 from recallkit.plans import inputs
-from recallkit.schemas import (
-    CARD_SOURCE_COLUMNS,
-    MARKS,
-    NOTE_SOURCE_COLUMNS,
-    REVIEW_SOURCE_COLUMNS,
-)
+from recallkit.schemas import CARD_SOURCE_COLUMNS, NOTE_SOURCE_COLUMNS, REVIEW_SOURCE_COLUMNS
 from recallkit.session import new_run_dir
 from recallkit.sources.exports import scan_collection
 from recallkit.sources.warehouse import Warehouse
