@@ -37,10 +37,13 @@ def newest_versions(
 ) -> DataFrame:
     """Newest row per key: greatest ``cursor``, then latest ``tiebreak``.
 
-    Two partial aggregations: first per (key, cursor), which also collapses copies, then
-    per key. ``versions`` is the number of distinct cursor values of the key.
+    One partial aggregation per key; when ``versions`` (the number of distinct cursor
+    values of the key) is requested, a first aggregation per (key, cursor) precedes it.
     """
     others = [c for c in versions.columns if c not in (key, cursor, tiebreak)]
+    if not count_versions:
+        best = versions.groupBy(key).agg(F.max(F.struct(cursor, tiebreak, *others)).alias("_n"))
+        return best.select(*[F.col(key) if c == key else F.col("_n")[c].alias(c) for c in versions.columns])
     per_cursor = versions.groupBy(key, cursor).agg(
         F.max(F.struct(tiebreak, *others)).alias("_b")
     )
