@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recallkit.llm import exact_copies as exact
-from recallkit.llm import language_id, near_copies, quality_rules, segmentation, source_mix, token_counts, token_store, web_archive
+from recallkit.llm import language_id, near_copies, quality_rules, repeated_spans, segmentation, source_mix, token_counts, token_store, web_archive
 from recallkit.session import new_run_dir
 
 #: Where sources come from; a source that is not listed is curated.
@@ -30,6 +30,11 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words left after passages of 50 or more words known from earlier ones are removed."""
+    return repeated_spans.remove_repeated_spans(_documents(spark, folder), span=50).drop("kept_text")
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's measurements, rule failures and verdict under the web policy."""
     ledger = quality_rules.quality_ledger(_documents(spark, folder))
