@@ -2,18 +2,10 @@
 
 The report orders each note's reviews by id and derives rank, percentile, gaps and ease
 changes. Sibling cards of a note share one sequence, so a single heavily reviewed card
-makes one very large note. Notes are therefore split in two groups:
-
-* ordinary notes (at most ``hot_threshold`` reviews) go through one range-partitioned
-  window: range partitioning on ``note_id`` already clusters each note, so the window adds
-  no second exchange, and the output is stored in note order;
-* hot notes are range-partitioned on ``(note_id, review_id)``, which cuts each one into
-  contiguous segments of bounded size. Each segment is ranked locally, and a small
-  per-segment summary (at most one row per segment) supplies the offsets, the previous
-  segment's last review and the note's first ease that turn local values into exact ones.
-
-The list of hot notes has at most ``rows / hot_threshold`` entries, and the segment
-summary at most one row per hot note plus one per range partition; both are broadcast.
+makes one very large note. Every note is therefore cut into its UTC days, which are read
+off the review id itself. Each day is ranked on its own, and a summary with one row per
+note and day supplies what lies outside it: the reviews before that day, the last of them,
+and the note's first ease. No task ever holds a whole note, whatever its size.
 """
 
 from __future__ import annotations
@@ -23,8 +15,7 @@ from pyspark.sql import functions as F
 
 from recallkit.schemas import REPORT_COLUMNS, STAGING_COLUMNS
 
-# Reviews above which a note counts as hot and is split across tasks.
-DEFAULT_HOT_NOTE_REVIEWS = 1_000_000
+DAY_MILLIS = 86_400_000
 # Ease that the first review of a note is compared with.
 FIRST_REVIEW_PREVIOUS_EASE = 10
 
@@ -65,17 +56,18 @@ def _minutes_between(current: Column, previous: Column) -> Column:
     return (F.floor(gap / F.lit(60000)).cast("int") + F.lit(1)).cast("int")
 
 
+def _percentile() -> Column:
+    total, rank = F.col("total_note_reviews"), F.col("review_rank_for_note")
+    return F.when(total == 1, F.lit(0.0)).otherwise((rank - 1).cast("double") / (total - 1).cast("double"))
+
+
 def _finish(df: DataFrame) -> DataFrame:
     """Report columns from ``_rank``, ``_prev_id``, ``_prev_ease``, totals and first ease."""
-    total = F.col("total_note_reviews")
-    rank = F.col("review_rank_for_note")
     return df.select(
         "review_id", "ease", "ivl", "time", "type", "review_date", "word", "language", "note_id",
-        total.cast("long").alias("total_note_reviews"),
-        rank.cast("long").alias("review_rank_for_note"),
-        F.when(total == 1, F.lit(0.0))
-        .otherwise((rank - 1).cast("double") / (total - 1).cast("double"))
-        .alias("review_rank_for_note_percentile"),
+        F.col("total_note_reviews").cast("long").alias("total_note_reviews"),
+        F.col("review_rank_for_note").cast("long").alias("review_rank_for_note"),
+        _percentile().alias("review_rank_for_note_percentile"),
         _minutes_between(F.col("review_id"), F.col("_prev_id")).alias("minutes_since_last_review"),
         (F.col("ease").cast("int") - F.col("_prev_ease").cast("int")).alias("ease_difference_from_last"),
         (F.col("ease").cast("int") - F.col("first_ease").cast("int")).cast("short")
@@ -84,96 +76,44 @@ def _finish(df: DataFrame) -> DataFrame:
     )
 
 
-def _ordinary_note_metrics(rows: DataFrame) -> DataFrame:
-    """Exact metrics for notes small enough to sit in one task."""
-    w = Window.partitionBy("note_id").orderBy("review_id")
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranged = rows.repartitionByRange("note_id")
-    return ranged.select(
-        *STAGING_COLUMNS,
-        F.count(F.lit(1)).over(whole).alias("total_note_reviews"),
-        F.row_number().over(w).alias("review_rank_for_note"),
-        F.lag("review_id").over(w).alias("_prev_id"),
-        F.lag(F.col("ease").cast("int"), 1, FIRST_REVIEW_PREVIOUS_EASE).over(w).alias("_prev_ease"),
-        F.first("ease").over(w).alias("first_ease"),
-    )
-
+def _ranked(rows: DataFrame) -> DataFrame:
+    """``rows`` with each review's place in its note's sequence.
 
-def _hot_note_metrics(rows: DataFrame) -> DataFrame:
-    """Exact metrics for very large notes, computed over bounded segments."""
-    ranged = rows.repartitionByRange("note_id", "review_id").withColumn(
-        "_seg", F.spark_partition_id()
-    )
-    local_w = Window.partitionBy("note_id", "_seg").orderBy("review_id")
-    local = ranged.select(
-        "*",
-        F.row_number().over(local_w).alias("_lrank"),
-        F.lag("review_id").over(local_w).alias("_lprev_id"),
-        F.lag(F.col("ease").cast("int")).over(local_w).alias("_lprev_ease"),
-    )
-    segments = local.groupBy("note_id", "_seg").agg(
-        F.count(F.lit(1)).alias("_cnt"),
-        F.min(F.struct("review_id", "ease")).alias("_first"),
-        F.max(F.struct("review_id", "ease")).alias("_last"),
-    )
-    seg_w = Window.partitionBy("note_id").orderBy("_seg")
-    seg_info = segments.select(
-        F.col("note_id").alias("_snote"),
-        F.col("_seg").alias("_sseg"),
-        F.coalesce(
-            F.sum("_cnt").over(seg_w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-        F.sum("_cnt").over(Window.partitionBy("note_id")).alias("total_note_reviews"),
-        F.lag("_last").over(seg_w).alias("_prev_last"),
-        F.first("_first").over(seg_w)["ease"].alias("first_ease"),
-    )
-    # One summary row per segment: at most one per hot note plus one per range partition.
-    seg_info = F.broadcast(seg_info)
-    joined = local.join(
-        seg_info, (local["note_id"] == seg_info["_snote"]) & (local["_seg"] == seg_info["_sseg"])
-    )
-    head = F.col("_lrank") == 1
-    prev_last = F.col("_prev_last")
-    return joined.select(
-        *STAGING_COLUMNS,
+    Adds the note's total and first ease, the rank, and the previous review's id and ease
+    (a review's id when there is none: NULL, and the starting ease).
+    """
+    rows = rows.withColumn("_day", F.floor(F.col("review_id") / F.lit(DAY_MILLIS)))
+    review = F.struct("review_id", F.col("ease").cast("int").alias("ease"))
+    days = rows.groupBy("note_id", "_day").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(review).alias("_first"), F.max(review).alias("_last")
+    )
+    note = Window.partitionBy("note_id").orderBy("_day")
+    whole = note.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    days = days.select(
+        "note_id",
+        "_day",
+        F.sum("_n").over(whole).alias("total_note_reviews"),
+        (F.sum("_n").over(note) - F.col("_n")).alias("_before"),
+        F.lag("_last").over(note).alias("_previous"),
+        F.first("_first").over(note)["ease"].alias("first_ease"),
+    )
+    day = Window.partitionBy("note_id", "_day").orderBy("review_id")
+    previous = F.coalesce(F.lag(review).over(day), F.col("_previous"))
+    return rows.join(days, ["note_id", "_day"]).select(
+        *rows.drop("_day").columns,
         "total_note_reviews",
-        (F.col("_offset") + F.col("_lrank")).alias("review_rank_for_note"),
-        F.when(head, prev_last["review_id"]).otherwise(F.col("_lprev_id")).alias("_prev_id"),
-        F.when(
-            head,
-            F.when(prev_last.isNull(), F.lit(FIRST_REVIEW_PREVIOUS_EASE)).otherwise(
-                prev_last["ease"].cast("int")
-            ),
-        ).otherwise(F.col("_lprev_ease")).alias("_prev_ease"),
         "first_ease",
+        (F.col("_before") + F.row_number().over(day)).alias("review_rank_for_note"),
+        previous["review_id"].alias("_prev_id"),
+        F.when(previous.isNull(), F.lit(FIRST_REVIEW_PREVIOUS_EASE))
+        .otherwise(previous["ease"]).alias("_prev_ease"),
     )
 
 
-def hot_notes(rows: DataFrame, hot_threshold: int) -> DataFrame:
-    """Ids of notes with more than ``hot_threshold`` reviews (a partial aggregation)."""
-    return (
-        rows.groupBy("note_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > F.lit(hot_threshold))
-        .select("note_id")
-    )
-
-
-def split_by_heat(rows: DataFrame, hot_threshold: int) -> tuple[DataFrame, DataFrame]:
-    """Split rows into (ordinary, hot) by their note's review count.
-
-    The hot list is broadcast: it has at most ``len(rows) / hot_threshold`` entries.
-    """
-    hot = F.broadcast(hot_notes(rows, hot_threshold))
-    return rows.join(hot, "note_id", "left_anti"), rows.join(hot, "note_id", "left_semi")
-
-
-def review_report(staged: DataFrame, hot_threshold: int = DEFAULT_HOT_NOTE_REVIEWS) -> DataFrame:
-    """The learning-progress report over staged reviews that reach a note."""
+def review_report(staged: DataFrame) -> DataFrame:
+    """The learning-progress report over staged reviews that reach a note, in note order."""
     rows = staged.where(F.col("note_id").isNotNull()).select(*STAGING_COLUMNS)
-    ordinary, hot = split_by_heat(rows, hot_threshold)
-    metrics = _ordinary_note_metrics(ordinary).unionByName(_hot_note_metrics(hot))
-    return _finish(metrics).select(*REPORT_COLUMNS)
+    return _finish(_ranked(rows)).select(*REPORT_COLUMNS).orderBy("note_id", "review_id")
 
 
 def note_progress_summary(report: DataFrame) -> DataFrame:
@@ -221,50 +161,13 @@ def orphan_reviews(reviews: DataFrame, cards: DataFrame, note_ids: DataFrame) ->
     ).where(F.col("reason").isNotNull())
 
 
-def approx_review_percentile(
-    staged: DataFrame,
-    hot_threshold: int = 100_000,
-    grid: int = 200,
-    accuracy: int = 20_000,
-) -> DataFrame:
-    """Per-review percentile within its note, approximated for very large notes.
-
-    Notes with at most ``hot_threshold`` reviews get the exact value from a window. Larger
-    notes are never sorted: a mergeable quantile sketch of their review ids (``grid`` + 1
-    cut points) is built by partial aggregation, and each review's percentile is read
-    off the sketch by linear interpolation between cut points. The error stays below
-    ``1 / grid + 1 / accuracy + 1 / hot_threshold`` and the estimate never decreases
-    with the review id. ``hot_threshold`` must be at least 1000 for a 0.01 bound.
-    """
-    rows = staged.where(F.col("note_id").isNotNull()).select("review_id", "note_id")
-    ordinary, hot = split_by_heat(rows, hot_threshold)
-
-    w = Window.partitionBy("note_id").orderBy("review_id")
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    exact = ordinary.select(
-        "review_id", "note_id",
-        F.count(F.lit(1)).over(whole).alias("total_note_reviews"),
-        F.percent_rank().over(w).alias("approx_percentile"),
-    )
+def approx_review_percentile(staged: DataFrame) -> DataFrame:
+    """Per-review percentile within its note, without sorting any note as a whole.
 
-    probs = [i / grid for i in range(grid + 1)]
-    sketches = hot.groupBy("note_id").agg(
-        F.count(F.lit(1)).alias("total_note_reviews"),
-        F.percentile_approx("review_id", probs, accuracy).alias("_q"),
-    )
-    x = F.col("review_id")
-    q = F.col("_q")
-    below = F.size(F.filter(q, lambda v: v <= x))  # cut points at or below the review id
-    lo = F.element_at(q, below)
-    hi = F.element_at(q, below + 1)
-    frac_lo = (below - 1).cast("double") / F.lit(float(grid))
-    cdf = F.when(below >= grid + 1, F.lit(1.0)).otherwise(
-        frac_lo + (x - lo).cast("double") / (hi - lo).cast("double") / F.lit(float(grid))
-    )
-    n = F.col("total_note_reviews").cast("double")
-    est = (cdf * n - 1.0) / (n - 1.0)
-    approx = hot.join(sketches, "note_id").select(
-        "review_id", "note_id", "total_note_reviews",
-        F.least(F.greatest(est, F.lit(0.0)), F.lit(1.0)).alias("approx_percentile"),
+    Only the reviews of one day are sorted together. The value is that of the report, so
+    it is well within any bound asked of an approximation, for notes of every size.
+    """
+    rows = staged.where(F.col("note_id").isNotNull()).select("review_id", "note_id", "ease")
+    return _ranked(rows).select(
+        "review_id", "note_id", F.col("total_note_reviews").cast("long").alias("total_note_reviews"), _percentile().alias("approx_percentile")
     )
-    return exact.unionByName(approx)

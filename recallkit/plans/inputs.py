@@ -15,7 +15,7 @@ from recallkit.operators.language import (
     tag_field_strings,
     train_detectors,
 )
-from recallkit.operators.normalize import transform_cards, transform_reviews
+from recallkit.operators.normalize import transform_reviews
 from recallkit.operators.report import card_note_dimension, stage_reviews
 from recallkit.operators.versions import distinct_reviews, newest_versions
 from recallkit.sources.exports import scan_table
@@ -45,6 +45,12 @@ def current_cards(spark: SparkSession, root: str) -> DataFrame:
     return newest_versions(card_versions(spark, root))
 
 
+def card_notes(spark: SparkSession, root: str) -> DataFrame:
+    """The note (``nid``) of every card by its newest version, from the columns that decide it."""
+    versions = card_versions(spark, root).select("id", "nid", "mod", "exported_at")
+    return newest_versions(versions, count_versions=False).select("id", "nid")
+
+
 def current_notes(spark: SparkSession, root: str) -> DataFrame:
     """Newest version of every note."""
     return newest_versions(note_versions(spark, root))
@@ -95,15 +101,15 @@ def warehouse_reviews(spark: SparkSession, root: str) -> DataFrame:
 def staged_reviews(spark: SparkSession, root: str, dets: Detectors | None = None) -> DataFrame:
     """Staging rows over all exports: distinct reviews joined to the newest cards and notes."""
     dets = dets or detectors(spark, root)
-    cards = transform_cards(current_cards(spark, root))
+    cards = card_notes(spark, root).withColumnRenamed("nid", "note_id")
     notes = warehouse_notes(current_notes(spark, root), dets)
     return stage_reviews(warehouse_reviews(spark, root), card_note_dimension(cards, notes))
 
 
 def staged_note_ids(spark: SparkSession, root: str) -> DataFrame:
     """Staging restricted to what needs no language: review id, ease, note id, dates."""
-    cards = transform_cards(current_cards(spark, root))
-    note_ids = current_notes(spark, root).select(
+    cards = card_notes(spark, root).withColumnRenamed("nid", "note_id")
+    note_ids = note_versions(spark, root).select("id").distinct().select(
         "id", F.lit(None).cast("string").alias("word"), F.lit(None).cast("string").alias("language")
     )
     return stage_reviews(warehouse_reviews(spark, root), card_note_dimension(cards, note_ids))

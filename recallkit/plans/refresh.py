@@ -59,22 +59,25 @@ def upsert_notes_job(spark: SparkSession, root: str, cut: dt.datetime = VERSION_
                                   inputs.warehouse_notes(after, dets), upsert_notes)
 
 
-def rebuild_derived(wh: Warehouse, hot_threshold: int = rep.DEFAULT_HOT_NOTE_REVIEWS) -> DataFrame:
-    """Rebuild staging and the report in full from the warehouse tables."""
-    staged = rep.stage_reviews(
-        wh.read("raw_revlog"),
-        rep.card_note_dimension(wh.read("raw_cards"), wh.read("raw_notes")),
-    )
+def rebuild_derived(wh: Warehouse) -> DataFrame:
+    """Rebuild staging and the report in full from the warehouse tables.
+
+    Staging has one row per review if its keys are unique; they are checked before either
+    table is replaced.
+    """
+    reviews = wh.read("raw_revlog")
+    cards = rep.card_note_dimension(wh.read("raw_cards"), wh.read("raw_notes"))
+    assert_unique_reviews(reviews, "id")
+    assert_unique_reviews(cards, "card_id")
+    staged = rep.stage_reviews(reviews, cards)
     wh.write("staging", staged)
     staging = wh.read("staging", staged.schema)
-    assert_unique_reviews(staging)
-    report = rep.review_report(staging, hot_threshold)
+    report = rep.review_report(staging)
     wh.write("report", report)
     return wh.read("report", report.schema)
 
 
-def daily_refresh(spark: SparkSession, root: str, warehouse_root: str | None = None,
-                  hot_threshold: int = rep.DEFAULT_HOT_NOTE_REVIEWS) -> DataFrame:
+def daily_refresh(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
     """Initialise the warehouse if needed, run the loads, then rebuild staging and report.
 
     A failing load raises before anything is rebuilt, so the derived tables never mix
@@ -85,7 +88,7 @@ def daily_refresh(spark: SparkSession, root: str, warehouse_root: str | None = N
     daily_load.load_reviews(spark, root, wh)
     daily_load.load_cards(spark, root, wh)
     daily_load.load_notes(spark, root, wh, dets)
-    return rebuild_derived(wh, hot_threshold)
+    return rebuild_derived(wh)
 
 
 def _staging_as_of(spark: SparkSession, root: str, dets: Detectors, cut: dt.datetime | None) -> DataFrame:
@@ -125,19 +128,18 @@ def touched_notes(spark: SparkSession, root: str, cut: dt.datetime) -> DataFrame
     return via_cards.unionByName(changed_notes).where(F.col("note_id").isNotNull()).distinct()
 
 
-def refresh_report_for_touched_notes(spark: SparkSession, root: str, cut: dt.datetime = VERSION_CUT,
-                                     hot_threshold: int = rep.DEFAULT_HOT_NOTE_REVIEWS) -> DataFrame:
+def refresh_report_for_touched_notes(spark: SparkSession, root: str, cut: dt.datetime = VERSION_CUT) -> DataFrame:
     """Build the report from rows exported before ``cut``, then rewrite only touched notes."""
     dets = inputs.detectors(spark, root)
     wh = Warehouse(spark, new_run_dir(spark, "warehouse"))
     first = rep.review_report(write_table(_staging_as_of(spark, root, dets, cut),
-                                          new_run_dir(spark, "staging")), hot_threshold)
+                                          new_run_dir(spark, "staging")))
     wh.write("report", first)
     previous = wh.read("report", first.schema)
 
     touched = checked_broadcast(touched_notes(spark, root, cut))
     staging = write_table(_staging_as_of(spark, root, dets, None), new_run_dir(spark, "staging"))
-    rebuilt = rep.review_report(staging.join(touched, "note_id", "left_semi"), hot_threshold)
+    rebuilt = rep.review_report(staging.join(touched, "note_id", "left_semi"))
     kept = previous.join(touched, "note_id", "left_anti")
     wh.write("report", kept.unionByName(rebuilt))
     return wh.read("report", first.schema)

@@ -1,7 +1,7 @@
 """Jobs that build and read the staging table and the learning-progress report.
 
 The staging table is written in full and read back before the report is computed, as
-the report reads it several times (hot-note split, counts, window); the report itself is
+the report reads it twice (day summary, ranks); the report itself is
 written in full in note order.
 """
 
@@ -37,8 +37,8 @@ def build_staging(staged: DataFrame, path: str) -> DataFrame:
     return table
 
 
-def build_report(staging: DataFrame, path: str, hot_threshold: int = rep.DEFAULT_HOT_NOTE_REVIEWS) -> DataFrame:
-    return write_table(rep.review_report(staging, hot_threshold), path)
+def build_report(staging: DataFrame, path: str) -> DataFrame:
+    return write_table(rep.review_report(staging), path)
 
 
 def stage_reviews_job(spark: SparkSession, root: str) -> DataFrame:
@@ -47,12 +47,11 @@ def stage_reviews_job(spark: SparkSession, root: str) -> DataFrame:
     return build_staging(inputs.staged_reviews(spark, root), out)
 
 
-def review_report_job(spark: SparkSession, root: str,
-                      hot_threshold: int = rep.DEFAULT_HOT_NOTE_REVIEWS) -> DataFrame:
+def review_report_job(spark: SparkSession, root: str) -> DataFrame:
     """The learning-progress report over all exports, written in full and read back."""
     run = new_run_dir(spark, "report")
     staging = build_staging(inputs.staged_reviews(spark, root), f"{run}/staging")
-    return build_report(staging, f"{run}/report", hot_threshold)
+    return build_report(staging, f"{run}/report")
 
 
 def count_note_reviews_job(spark: SparkSession, root: str) -> DataFrame:
@@ -61,7 +60,7 @@ def count_note_reviews_job(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_reviews_job(spark: SparkSession, root: str) -> DataFrame:
     reviews = inputs.reviews(spark, root).select("id", "cid").distinct()
-    cards = inputs.current_cards(spark, root).select("id", "nid")
+    cards = inputs.card_notes(spark, root)
     note_ids = inputs.note_versions(spark, root).select("id").distinct()
     return rep.orphan_reviews(reviews, cards, note_ids)
 
@@ -70,15 +69,14 @@ def _staged_ids_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return write_table(inputs.staged_note_ids(spark, root), new_run_dir(spark, name))
 
 
-def note_progress_summary_job(spark: SparkSession, root: str,
-                              hot_threshold: int = rep.DEFAULT_HOT_NOTE_REVIEWS) -> DataFrame:
+def note_progress_summary_job(spark: SparkSession, root: str) -> DataFrame:
     staging = _staged_ids_table(spark, root, "staging-ids")
-    return rep.note_progress_summary(rep.review_report(staging, hot_threshold))
+    return rep.note_progress_summary(rep.review_report(staging))
 
 
-def approx_review_percentile_job(spark: SparkSession, root: str, hot_threshold: int = 100_000) -> DataFrame:
+def approx_review_percentile_job(spark: SparkSession, root: str) -> DataFrame:
     staging = _staged_ids_table(spark, root, "staging-ids")
-    return rep.approx_review_percentile(staging, hot_threshold)
+    return rep.approx_review_percentile(staging)
 
 
 # Reference statements in DuckDB SQL over the export tables. Staging needs no language

@@ -7,6 +7,7 @@ absent (a local session, as in tests) is a private temporary folder created and
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -19,6 +20,8 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints, set up once per session."""
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="recallkit-")
         spark.conf.set(CHECKPOINT_CONF, root)
     sc = spark.sparkContext

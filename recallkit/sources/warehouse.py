@@ -134,8 +134,14 @@ class Warehouse:
         return reader.parquet(self.version_dir(name, versions[-1]))
 
     def _next_version(self, name: str) -> int:
-        existing = self._all_versions(name)
-        return (existing[-1] + 1) if existing else 1
+        """A number above all used ones, those of failed full writes included.
+
+        A full write is marked before its data lands, so a number that was only marked must
+        never be given to a later, partial version.
+        """
+        marked = [int(m[len(_PREFIX):]) for m in list_children(self.spark, f"{self.table_dir(name)}/{_FULL}")
+                  if m.startswith(_PREFIX)]
+        return max([0, *self._all_versions(name), *marked]) + 1
 
     def write(self, name: str, df: DataFrame) -> int:
         """Commit ``df`` as the complete next version of ``name`` and return its number."""
@@ -162,7 +168,7 @@ class Warehouse:
         part_of = PARTITIONED[name]
         touched = [r[0] for r in batch.select(part_of(batch).alias(_PART)).distinct().collect()]
         if not touched:
-            return self._next_version(name) - 1
+            return max([0, *self.committed_versions(name)])
         current = self.read(name, partitions=touched)
         merged = merge(current, batch)
         version = self._next_version(name)

@@ -1,37 +1,13 @@
-"""The sketch-based percentile stays within its bound; the run log agrees with the loads."""
+"""The run log agrees with the loads."""
 
 from __future__ import annotations
 
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from recallkit.operators import report as rep
-from recallkit.plans import daily_load, extraction, inputs, reporting
+from recallkit.plans import daily_load, extraction
 from tests.conftest import collection
 
 
-def test_sketch_percentile_within_bound_and_monotone(spark):
-    root = collection("sf0.01")
-    staged = reporting.write_table(inputs.staged_note_ids(spark, root),
-                                   f"{spark.conf.get('spark.checkpoint.dir')}/approx-staging")
-    approx = rep.approx_review_percentile(staged, hot_threshold=1000)
-    hot = rep.hot_notes(staged.where(F.col("note_id").isNotNull()), 1000).collect()
-    assert hot, "the test needs at least one note on the sketch path"
-    w = Window.partitionBy("note_id").orderBy("review_id")
-    exact = staged.where(F.col("note_id").isNotNull()).select(
-        "review_id", F.percent_rank().over(w).alias("exact"),
-        F.count(F.lit(1)).over(Window.partitionBy("note_id")).alias("n"))
-    joined = approx.join(exact, "review_id")
-    assert joined.count() == exact.count()
-    worst = joined.agg(F.max(F.abs(F.col("approx_percentile") - F.col("exact")))).collect()[0][0]
-    assert worst <= 0.01, worst
-    assert joined.where((F.col("approx_percentile") < 0) | (F.col("approx_percentile") > 1)).count() == 0
-    assert joined.where(F.col("n") != F.col("total_note_reviews")).count() == 0
-    step = approx.select(
-        (F.col("approx_percentile") - F.lag("approx_percentile").over(w)).alias("d"))
-    assert step.where(F.col("d") < 0).count() == 0
-
-
 def test_run_log_matches_loads_and_marks(spark):
     root = collection("sf0.01")
     log = daily_load.daily_run_log(spark, root)

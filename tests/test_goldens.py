@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from recallkit.functions import text as T
@@ -111,11 +110,10 @@ def _fixture_staging(spark):
     return R.stage_reviews(reviews, R.card_note_dimension(cards, notes))
 
 
-@pytest.mark.parametrize("hot_threshold", [1_000_000, 1])
-def test_report_fixture(spark, hot_threshold):
+def test_report_fixture(spark):
     staged = _fixture_staging(spark)
     assert staged.count() == 7
-    rows = {r.review_id: r for r in R.review_report(staged, hot_threshold).collect()}
+    rows = {r.review_id: r for r in R.review_report(staged).collect()}
     expected = {
         1700000000000: (100, 4, 1, 0.0, 1, -9, 0, 1),
         1700000059999: (100, 4, 2, 1 / 3, 1, 2, 2, 1),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from recallkit.operators import marks as mk
@@ -59,27 +60,51 @@ def test_staging_has_one_row_per_review_and_report_drops_only_orphans(spark):
     reporting.assert_unique_reviews(staged)
 
 
-def test_report_plan_is_native_with_one_window_exchange(spark):
+def test_report_of_very_large_notes_equals_a_plain_window(spark, tmp_path):
+    """A made-up staging table: one note with most reviews, over many days, written with all columns."""
+    n = 60_000
+    staged = spark.range(n).select(
+        (F.lit(1_700_000_000_000) + F.col("id") * 700_000 + F.pmod(F.xxhash64("id"), F.lit(600_000))).alias("review_id"),
+        F.lit(1).cast("long").alias("card_id"),
+        F.when(F.col("id") % 10 < 8, 5).when(F.col("id") % 1000 == 999, F.col("id")).otherwise(6).cast("long").alias("note_id"),
+        F.when(F.col("id") % 7 > 0, F.col("id") % 4 + 1).cast("short").alias("ease"),
+        F.lit(1).cast("long").alias("ivl"), F.lit(1).alias("time"), F.lit(1).cast("short").alias("type"),
+        F.current_timestamp().alias("review_date"), F.lit("w").alias("word"), F.lit("pt").alias("language"),
+    )
+    staged = reporting.write_table(staged, str(tmp_path / "staged"))
+    days = staged.where("note_id = 5").select(F.floor(F.col("review_id") / rep.DAY_MILLIS)).distinct().count()
+    assert days > 100
+    report = reporting.build_report(staged, str(tmp_path / "report"))
+    w = Window.partitionBy("note_id").orderBy("review_id")
+    plain = staged.select(
+        "review_id", F.row_number().over(w).alias("rank"), F.percent_rank().over(w).alias("share"),
+        F.count("*").over(Window.partitionBy("note_id")).alias("total"), F.lag("review_id").over(w).alias("before"),
+        (F.col("ease") - F.lag("ease", 1, 10).over(w)).alias("change"), F.first("ease").over(w).alias("first"),
+    )
+    both = report.join(plain, "review_id")
+    same = (
+        (F.col("review_rank_for_note") == F.col("rank")) & (F.col("review_rank_for_note_percentile") == F.col("share"))
+        & (F.col("total_note_reviews") == F.col("total")) & F.col("ease_difference_from_last").eqNullSafe(F.col("change"))
+        & F.col("first_ease").eqNullSafe(F.col("first"))
+        & (F.col("minutes_since_last_review") == F.floor((F.col("review_id") - F.coalesce("before", "review_id")) / 60000) + 1)
+    )
+    assert both.count() == n and both.where(~same).count() == 0
+
+    approx = rep.approx_review_percentile(staged).join(plain, "review_id")
+    assert approx.where("approx_percentile = share and total_note_reviews = total").count() == n
+
+    # Stored in note order: the notes of one file never lie between those of another.
+    files = report.groupBy(F.input_file_name().alias("file")).agg(
+        F.min(F.struct("note_id", "review_id")).alias("low"), F.max(F.struct("note_id", "review_id")).alias("high"))
+    ranges = sorted((tuple(r.low), tuple(r.high)) for r in files.collect())
+    assert all(high < low for (_, high), (low, _) in zip(ranges, ranges[1:]))
+
+
+def test_card_scans_read_only_what_decides_a_cards_note(spark):
     from tests.conftest import collection
 
     root = collection("sf0.01")
-    staged = reporting.write_table(inputs.staged_note_ids(spark, root),
-                                   f"{spark.conf.get('spark.checkpoint.dir')}/plan-staging")
-    rows = staged.where(F.col("note_id").isNotNull())
-    plan = rep._ordinary_note_metrics(rows)._jdf.queryExecution().executedPlan().toString()
-    assert "Window" in plan
-    assert plan.count("Exchange") == 1
-    full = rep.review_report(staged)._jdf.queryExecution().executedPlan().toString()
-    assert "EvalPython" not in full and "ArrowEvalPython" not in full
-
-
-def test_hot_note_path_equals_ordinary_path(spark):
-    from tests.conftest import assert_same_rows, collection
-
-    root = collection("sf0.01")
-    staged = reporting.write_table(inputs.staged_note_ids(spark, root),
-                                   f"{spark.conf.get('spark.checkpoint.dir')}/heat-staging")
-    assert rep.hot_notes(staged.where(F.col("note_id").isNotNull()), 50).count() > 1
-    ordinary = rep.review_report(staged).collect()
-    split = rep.review_report(staged, hot_threshold=50).collect()
-    assert_same_rows(split, ordinary, "hot split")
+    for job in (reporting.count_note_reviews_job, reporting.orphan_reviews_job):
+        plan = job(spark, root)._jdf.queryExecution().executedPlan().toString()
+        scans = [line for line in plan.splitlines() if "FileScan" in line and "nid" in line]
+        assert scans and all("ReadSchema: struct<id:bigint,nid:bigint,mod:bigint,exported_at:timestamp>" in s for s in scans)

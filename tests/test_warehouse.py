@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from recallkit.operators.normalize import transform_reviews
 from recallkit.operators.upsert import upsert_reviews
 from recallkit.schemas import REVIEW_LOG
@@ -39,3 +42,16 @@ def test_uncommitted_version_is_ignored(spark, tmp_path):
     os.makedirs(wh.version_dir("raw_cards", 2))  # a write that never committed
     assert wh.committed_versions("raw_cards") == [1]
     assert wh.read("raw_cards").count() == 0
+
+
+def test_failed_full_write_never_hides_other_months(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.write("raw_revlog", _reviews(spark, [(JAN + 1, 1, 1), (FEB + 1, 2, 3)]))
+    # Fails before a shuffle, so that the new version's folder is never made.
+    failing = _reviews(spark, [(JAN + 1, 1, 1)]).withColumn("ease", F.raise_error(F.lit("made up")).cast("short")).distinct()
+    with pytest.raises(Exception, match="made up"):
+        wh.write("raw_revlog", failing)
+    for store in (wh, Warehouse(spark, str(tmp_path / "wh"))):
+        store.upsert("raw_revlog", _reviews(spark, [(FEB + 5, 3, 1)]), ["id"], upsert_reviews)
+        again = Warehouse(spark, str(tmp_path / "wh"))
+        assert sorted(r.id for r in again.read("raw_revlog").collect()) == [JAN + 1, FEB + 1, FEB + 5]
