@@ -8,6 +8,7 @@ falling order of their score and opens no state in vain.
 from __future__ import annotations
 
 import heapq
+from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -33,53 +34,66 @@ class Part(NamedTuple):
     loss: float
 
 
+#: A piece in a lattice: begin, end, ids, its own score, and the best score of a prefix that ends with it.
+Edge = tuple[int, int, tuple[int, ...], float, float]
+
+
 class Segmenter(dict):
     """Segmented parts by their text; a part that is not yet known is segmented when it is asked for."""
 
     def __init__(self, pieces: Pieces) -> None:
         self.pieces = pieces
-        self.beginnings = {piece[:n] for piece in pieces.known for n in range(1, len(piece) + 1)}
-
-    def lattice(self, part: str) -> tuple[list[list[tuple[int, tuple[int, ...], float]]], list[float]]:
-        """For each position the pieces that end there (begin, ids, score), and the best prefix scores."""
-        known, beginnings, size = self.pieces.known, self.beginnings, len(part)
-        ending: list[list[tuple[int, tuple[int, ...], float]]] = [[] for _ in range(size + 1)]
+        # Pieces by their text, and None for texts with which only longer pieces begin.
+        self.beginnings: dict[str, tuple[tuple[int, ...], float] | None] = {
+            piece[:n]: None for piece in pieces.known for n in range(1, len(piece))
+        }
+        self.beginnings |= {piece: ((number,), score) for piece, (number, score) in pieces.known.items()}
+
+    def lattice(self, part: str) -> tuple[list[Edge], list[float], list[int]]:
+        """All pieces by where they begin, the best score of each prefix, and where its last piece begins."""
+        find, size = self.beginnings.get, len(part)
+        best, back = [0.0] + [float("-inf")] * size, [0] * (size + 1)
+        edges: list[Edge] = []
         for begin in range(size):
-            if part[begin] not in known:
+            before = best[begin]
+            if part[begin] not in self.pieces.known:
                 code = part[begin].encode()
-                ending[begin + 1].append((begin, tuple(self.pieces.first_byte + b for b in code), len(code) * self.pieces.byte_score))
+                gain = len(code) * self.pieces.byte_score
+                edges.append((begin, begin + 1, tuple(self.pieces.first_byte + b for b in code), gain, before + gain))
+                if before + gain > best[begin + 1]:
+                    best[begin + 1], back[begin + 1] = before + gain, begin
             for end in range(begin + 1, size + 1):
-                text = part[begin:end]
-                if text not in beginnings:
+                piece = find(part[begin:end], 0)
+                if piece:
+                    ids, gain = piece
+                    score = before + gain
+                    edges.append((begin, end, ids, gain, score))
+                    if score > best[end]:
+                        best[end], back[end] = score, begin
+                elif piece == 0:
                     break
-                piece = known.get(text)
-                if piece is not None:
-                    ending[end].append((begin, (piece[0],), piece[1]))
-        best = [0.0] * (size + 1)
-        for end in range(1, size + 1):
-            best[end] = max([best[begin] + score for begin, _, score in ending[end]])
-        return ending, best
+        return edges, best, back
 
     def __missing__(self, part: str) -> Part:
-        ending, best = self.lattice(part)
+        edges, best, back = self.lattice(part)
         size = len(part)
-        rest = [float("-inf")] * size + [0.0]
-        for end in range(size, 0, -1):
-            after = rest[end]
-            for begin, _, score in ending[end]:
-                if score + after > rest[begin]:
-                    rest[begin] = score + after
-        ids: list[int] = []
-        end, used = size, set()
+        path, end = {}, size
         while end:
-            begin, piece, _ = next(edge for edge in ending[end] if best[edge[0]] + edge[2] == best[end])
-            ids.extend(reversed(piece))
-            used.add((begin, end))
-            end = begin
+            path[end] = back[end]
+            end = back[end]
         # Any other segmentation has a piece that the best one lacks.
-        second = max([best[b] + s + rest[e] for e in range(1, size + 1) for b, _, s in ending[e] if (b, e) not in used], default=float("-inf"))
-        found = self[part] = Part(np.array(ids[::-1], "<i4").tobytes(), best[size], max(best[size] - second, 0.0))
-        return found
+        rest, second, found = [float("-inf")] * size + [0.0], float("-inf"), []
+        for begin, end, ids, gain, score in reversed(edges):
+            after = rest[end]
+            if gain + after > rest[begin]:
+                rest[begin] = gain + after
+            if path.get(end) == begin:
+                found.append(ids)
+            elif score + after > second:
+                second = score + after
+        codes = array("i", [i for ids in reversed(found) for i in ids]).tobytes()
+        self[part] = out = Part(codes, best[size], max(best[size] - second, 0.0))
+        return out
 
     def best_first(self, part: str) -> Iterator[tuple[float, tuple[int, ...]]]:
         """All segmentations of a part with their scores, the best first, by backward A* search.
@@ -87,7 +101,10 @@ class Segmenter(dict):
         Of states with the same bound, to a millionth, the one nearest to the beginning is
         followed first: a part with many equally good segmentations yields them one by one.
         """
-        ending, best = self.lattice(part)
+        edges, best, _ = self.lattice(part)
+        ending: list[list[Edge]] = [[] for _ in best]
+        for edge in edges:
+            ending[edge[1]].append(edge)
         order = 0
         queue: list[tuple] = [(0.0, len(part), order, 0.0, None)]
         while queue:
@@ -99,7 +116,7 @@ class Segmenter(dict):
                     ids.extend(piece)
                 yield score, tuple(ids)
                 continue
-            for begin, piece, gain in ending[end]:
+            for begin, _, piece, gain, _ in ending[end]:
                 order += 1
                 bound = round(best[-1] - best[begin] - gain - score, 6)
                 heapq.heappush(queue, (bound, begin, order, gain + score, (piece, after)))
