@@ -31,8 +31,12 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Choose documents by the target weights; none is repeated, as copies were just removed."""
-    plan = source_mix.plan_mix(docs, mixing_tree(docs), MIX, budget_share=1.0, max_epochs=1, seed=MIX_SEED)
+    """Choose nine tenths of all words by the target weights.
+
+    None is repeated, as copies were just removed, so the tenth that goes is taken from
+    sources that hold more than their weight.
+    """
+    plan = source_mix.plan_mix(docs, mixing_tree(docs), MIX, budget_share=0.9, max_epochs=1, seed=MIX_SEED)
     return source_mix.mix_sources(docs, plan)
 
 
