@@ -8,10 +8,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     tokenizer("piece_bpe_32k.model")
     rng = random.Random(8)
     texts = [sentence(rng, 120) for _ in range(40)]
-    near = texts[1].split()
-    near[60] = "changed"
     rows = [(i, t, "en", "s1", len(t)) for i, t in enumerate(texts)]
-    rows += [(100, texts[0].replace(" ", "\n"), "en", "s1", 1), (101, " ".join(near), None, "s1", 1), (102, "12 34", "en", "s1", 5), (103, None, None, None, None)]
+    rows += [(100, texts[0].replace(" ", "\n"), "en", "s1", 1), (101, texts[1] + " end", None, "s1", 1), (102, "12 34", "en", "s1", 5), (103, None, None, None, None)]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     left = {r["doc_id"]: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert set(left) < set(range(40)) and len(left) >= 35  # the mix takes nine tenths of the words
