@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recallkit.operators.normalize import transform_cards, transform_reviews
 from recallkit.operators.versions import distinct_reviews, newest_versions
@@ -34,6 +35,14 @@ def transform_cards_job(spark: SparkSession, root: str) -> DataFrame:
     return transform_cards(inputs.card_versions(spark, root))
 
 
+def note_tag_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How many current notes carry each tag, whatever the tag's case; a note counts once per tag."""
+    versions = inputs.note_versions(spark, root).select("id", "tags", "mod", "exported_at")
+    notes = newest_versions(versions, count_versions=False)
+    tags = F.array_distinct(F.filter(F.split(F.lower("tags"), " "), lambda tag: tag != ""))
+    return notes.select(F.explode(tags).alias("tag")).groupBy("tag").agg(F.count("*").alias("notes"))
+
+
 # Reference statements of the results above, in DuckDB SQL over the export tables.
 DISTINCT_REVIEWS_SQL = """
 SELECT id, min(cid) AS cid, min(usn) AS usn, min(ease) AS ease, min(ivl) AS ivl,
@@ -93,3 +102,11 @@ SELECT id, nid AS note_id, "mod" AS modif_date, type, due,
 FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY "mod" DESC, exported_at DESC) AS rn
       FROM card_versions) WHERE rn = 1
 """
+
+NOTE_TAG_COUNTS_SQL = """
+WITH newest AS (
+  SELECT id, tags FROM note_versions
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY "mod" DESC, exported_at DESC) = 1),
+pieces AS (SELECT DISTINCT id, unnest(string_split(lower(tags), ' ')) AS tag FROM newest)
+SELECT tag, count(*) AS notes FROM pieces WHERE tag <> '' GROUP BY tag
+"""

@@ -18,6 +18,7 @@ CASES = {
     "distinct_reviews": (state.distinct_reviews_job, state.DISTINCT_REVIEWS_SQL),
     "current_cards": (state.current_card_state, state.NEWEST_CARDS_SQL),
     "current_notes": (state.current_note_state, state.NEWEST_NOTES_SQL),
+    "note_tags": (state.note_tag_counts, state.NOTE_TAG_COUNTS_SQL),
     "transform_reviews": (state.transform_reviews_job, state.REVIEWS_IN_SECONDS_SQL),
     "transform_cards": (state.transform_cards_job, state.CARDS_IN_SECONDS_SQL),
     "split_fields": (language_jobs.split_note_fields, language_jobs.NOTE_FIELDS_SQL),
