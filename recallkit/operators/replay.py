@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recallkit.functions.units import utc_date, utc_date_of_millis
-from recallkit.operators.versions import distinct_reviews
 
 
 def mark_timeline(per_day: DataFrame, start_mark: int) -> DataFrame:
@@ -46,8 +45,21 @@ def mark_timeline(per_day: DataFrame, start_mark: int) -> DataFrame:
 
 
 def review_arrivals(review_log: DataFrame) -> DataFrame:
-    """Distinct reviews with ``_day``, the UTC date of their first delivery."""
-    return distinct_reviews(review_log).withColumn("_day", utc_date("first_exported_at"))
+    """Reviews as their first run sees them, with ``_day``, the UTC date of that run.
+
+    A review can only be loaded on the date it first arrives, so of its copies the last one
+    exported by the end of that date counts.
+    """
+    values = [c for c in review_log.columns if c not in ("id", "exported_at")]
+    seen = F.struct(
+        utc_date("exported_at").alias("_day"), (-F.unix_micros("exported_at")).alias("_latest"), *values
+    )
+    reviews = review_log.groupBy("id").agg(
+        F.min(seen).alias("_seen"), F.min("exported_at").alias("first_exported_at")
+    )
+    return reviews.select(
+        "id", *[F.col("_seen")[c].alias(c) for c in values], "first_exported_at", "_seen._day"
+    )
 
 
 def replay_review_runs(arrivals: DataFrame, start_mark: int) -> tuple[DataFrame, DataFrame]:

@@ -76,7 +76,7 @@ def _finish(df: DataFrame) -> DataFrame:
     )
 
 
-def _ranked(rows: DataFrame) -> DataFrame:
+def note_sequence(rows: DataFrame) -> DataFrame:
     """``rows`` with each review's place in its note's sequence.
 
     Adds the note's total and first ease, the rank, and the previous review's id and ease
@@ -113,7 +113,7 @@ def _ranked(rows: DataFrame) -> DataFrame:
 def review_report(staged: DataFrame) -> DataFrame:
     """The learning-progress report over staged reviews that reach a note, in note order."""
     rows = staged.where(F.col("note_id").isNotNull()).select(*STAGING_COLUMNS)
-    return _finish(_ranked(rows)).select(*REPORT_COLUMNS).orderBy("note_id", "review_id")
+    return _finish(note_sequence(rows)).select(*REPORT_COLUMNS).orderBy("note_id", "review_id")
 
 
 def note_progress_summary(report: DataFrame) -> DataFrame:
@@ -168,6 +168,7 @@ def approx_review_percentile(staged: DataFrame) -> DataFrame:
     it is well within any bound asked of an approximation, for notes of every size.
     """
     rows = staged.where(F.col("note_id").isNotNull()).select("review_id", "note_id", "ease")
-    return _ranked(rows).select(
-        "review_id", "note_id", F.col("total_note_reviews").cast("long").alias("total_note_reviews"), _percentile().alias("approx_percentile")
+    return note_sequence(rows).select(
+        "review_id", "note_id", F.col("total_note_reviews").cast("long").alias("total_note_reviews"),
+        _percentile().alias("approx_percentile"),
     )

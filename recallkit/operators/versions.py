@@ -15,17 +15,19 @@ from pyspark.sql import functions as F
 def distinct_reviews(review_log: DataFrame) -> DataFrame:
     """One row per review id with its first and last arrival and its number of copies.
 
-    Copies agree on every column except ``exported_at``, but a delivery can lack a value
-    another copy has; each column takes the value its copies share (the smallest non-NULL
-    one, NULL only when every copy lacks it).
+    The copy exported last gives every column, NULLs included: a later delivery replaces an
+    earlier one whole, so values of different copies never mix.
     """
     values = [c for c in review_log.columns if c not in ("id", "exported_at")]
-    return review_log.groupBy("id").agg(
-        *[F.min(c).alias(c) for c in values],
+    reviews = review_log.groupBy("id").agg(
+        F.max(F.struct("exported_at", *values)).alias("_last"),
         F.min("exported_at").alias("first_exported_at"),
-        F.max("exported_at").alias("last_exported_at"),
         F.count(F.lit(1)).alias("copies"),
     )
+    return reviews.select(
+        "id", *[F.col("_last")[c].alias(c) for c in values], "first_exported_at",
+        F.col("_last")["exported_at"].alias("last_exported_at"), "copies",
+    )
 
 
 def newest_versions(
@@ -62,14 +64,3 @@ def newest_versions(
     if count_versions:
         cols.append(F.col("versions"))
     return per_key.select(*cols)
-
-
-def newest_as_of(versions: DataFrame, cutoff_col: str = "exported_at", before=None, at_or_after=None,
-                 **kwargs) -> DataFrame:
-    """``newest_versions`` restricted to rows exported before or at/after a cut."""
-    df = versions
-    if before is not None:
-        df = df.where(F.col(cutoff_col) < F.lit(before))
-    if at_or_after is not None:
-        df = df.where(F.col(cutoff_col) >= F.lit(at_or_after))
-    return newest_versions(df, **kwargs)

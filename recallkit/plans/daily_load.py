@@ -53,11 +53,19 @@ def _final_mark(timeline: DataFrame, start: int) -> int:
     return max(start, int(row["m"])) if row["m"] is not None else start
 
 
-def load_reviews(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
-    """Replay the review loads of every export date into ``wh``; returns the review table."""
+def _exported(rows: DataFrame, before: dt.datetime | None) -> DataFrame:
+    return rows if before is None else rows.where(F.col("exported_at") < F.lit(before))
+
+
+def load_reviews(spark: SparkSession, root: str, wh: Warehouse, before: dt.datetime | None = None) -> DataFrame:
+    """Replay the review loads of every export date into ``wh``; returns the review table.
+
+    With ``before``, here and in the loads below, only exports before that instant are replayed.
+    """
     marks = wh.read_marks()
     start = start_mark(marks, "revlog")
-    judged, timeline = rp.replay_review_runs(rp.review_arrivals(inputs.reviews(spark, root)), start)
+    arrivals = rp.review_arrivals(_exported(inputs.reviews(spark, root), before))
+    judged, timeline = rp.replay_review_runs(arrivals, start)
     batch = transform_reviews(judged.where("loaded"))
     data = upsert(wh.read("raw_revlog"), batch, "id")
     return _store(wh, "raw_revlog", data, marks, "revlog", _final_mark(timeline, start))
@@ -73,14 +81,15 @@ def _load_versions(spark: SparkSession, versions: DataFrame, wh: Warehouse, name
     return _store(wh, table, data, marks, name, _final_mark(timeline, start))
 
 
-def load_cards(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
-    return _load_versions(spark, inputs.card_versions(spark, root), wh, "cards", "raw_cards",
-                          transform_cards)
+def load_cards(spark: SparkSession, root: str, wh: Warehouse, before: dt.datetime | None = None) -> DataFrame:
+    versions = _exported(inputs.card_versions(spark, root), before)
+    return _load_versions(spark, versions, wh, "cards", "raw_cards", transform_cards)
 
 
-def load_notes(spark: SparkSession, root: str, wh: Warehouse, dets: Detectors | None = None) -> DataFrame:
+def load_notes(spark: SparkSession, root: str, wh: Warehouse, dets: Detectors | None = None,
+               before: dt.datetime | None = None) -> DataFrame:
     dets = dets or inputs.detectors(spark, root)
-    return _load_versions(spark, inputs.note_versions(spark, root), wh, "notes", "raw_notes",
+    return _load_versions(spark, _exported(inputs.note_versions(spark, root), before), wh, "notes", "raw_notes",
                           lambda rows: inputs.warehouse_notes(rows, dets))
 
 
@@ -155,15 +164,21 @@ def replay_after_lost_marks(spark: SparkSession, root: str) -> DataFrame:
     return run_version_load(wh, inputs.card_versions(spark, root), "cards", "raw_cards", transform_cards)
 
 
+def _end_of(day: dt.date | None) -> dt.datetime | None:
+    """The instant at which a UTC date ends."""
+    return day and dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+
+
 def run_version_load(wh: Warehouse, versions: DataFrame, name: str, table: str, conform,
                      run_day: dt.date | None = None) -> DataFrame:
-    """One real daily run for cards or notes over rows exported on or before ``run_day``."""
+    """One real daily run for cards or notes over rows exported on or before ``run_day``, if given.
+
+    Only versions past the mark are reduced: if a key's newest version is past it, it is among them.
+    """
     marks = wh.read_marks()
     mark = start_mark(marks, name)
-    if run_day is not None:
-        versions = versions.where(utc_date("exported_at") <= F.lit(run_day))
-    source = newest_versions(versions, count_versions=False)
-    batch = conform(source.where(F.col("mod") > F.lit(mark)))
+    versions = _exported(versions, _end_of(run_day)).where(F.col("mod") > F.lit(mark))
+    batch = conform(newest_versions(versions, count_versions=False))
     data = upsert(wh.read(table), batch, "id")
     wh.write(table, data)
     stored = wh.read(table)
@@ -174,9 +189,9 @@ def run_version_load(wh: Warehouse, versions: DataFrame, name: str, table: str,
     return stored
 
 
-def run_review_load(wh: Warehouse, review_log: DataFrame, run_day: dt.date,
+def run_review_load(wh: Warehouse, review_log: DataFrame, run_day: dt.date | None = None,
                     store_mark: bool = True) -> DataFrame:
-    """One real daily review run over rows exported on or before ``run_day``.
+    """One real daily review run over rows exported on or before ``run_day``, if given.
 
     The data is written before the mark. With ``store_mark=False`` the run stops between
     the two, as a crash there would; rerunning the day from the old mark is then safe,
@@ -184,7 +199,7 @@ def run_review_load(wh: Warehouse, review_log: DataFrame, run_day: dt.date,
     """
     marks = wh.read_marks()
     mark = start_mark(marks, "revlog")
-    visible = review_log.where(utc_date("exported_at") <= F.lit(run_day)).where(F.col("id") > F.lit(mark))
+    visible = _exported(review_log, _end_of(run_day)).where(F.col("id") > F.lit(mark))
     batch = transform_reviews(distinct_reviews(visible).drop("first_exported_at", "last_exported_at", "copies"))
     batch = batch.cache()  # one day's reviews, used to find the touched months and to merge
     wh.upsert("raw_revlog", batch, ["id"], upsert_reviews)
@@ -309,12 +324,12 @@ def daily_run_log(spark: SparkSession, root: str) -> DataFrame:
 
 # Reference statements in DuckDB SQL (session time zone UTC). They simulate the daily runs
 # one date at a time with recursive CTEs, independently of the closed form used above.
-_REVIEW_RUNS = """
+REVIEW_RUNS = """
 WITH RECURSIVE
-rev AS (SELECT id, min(cid) AS cid, min(ease) AS ease, min(ivl) AS ivl, min("lastIvl") AS last_ivl,
-               min("time") AS t, min(type) AS type, min(exported_at) AS fe,
-               CAST(min(exported_at) AS DATE) AS fday
-        FROM review_log GROUP BY id),
+rev AS (SELECT id, cid, ease, ivl, "lastIvl" AS last_ivl, "time" AS t, type,
+               min(exported_at) OVER (PARTITION BY id) AS fe, CAST(exported_at AS DATE) AS fday
+        FROM review_log
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY CAST(exported_at AS DATE), exported_at DESC) = 1),
 days AS (SELECT day, row_number() OVER (ORDER BY day) AS k
          FROM (SELECT DISTINCT CAST(exported_at AS DATE) AS day FROM review_log)),
 start AS (SELECT coalesce((SELECT max(last_processed) FROM load_marks WHERE table_name = 'revlog'), 0) AS m),
@@ -329,7 +344,7 @@ runs(k, mark_before, mark_after) AS (
 ),
 marked AS (SELECT runs.*, d.day FROM runs JOIN days d ON d.k = runs.k)"""
 
-INCREMENTAL_REVIEWS_SQL = _REVIEW_RUNS + """
+INCREMENTAL_REVIEWS_SQL = REVIEW_RUNS + """
 SELECT id, cid AS card_id, ease,
        CASE WHEN ivl < 0 THEN -ivl ELSE ivl * 86400 END AS ivl,
        CASE WHEN last_ivl < 0 THEN -last_ivl ELSE last_ivl * 86400 END AS lastivl,
@@ -339,7 +354,7 @@ FROM rev r
 WHERE EXISTS (SELECT 1 FROM marked m WHERE r.fday <= m.day AND r.id > m.mark_before)
 """
 
-LATE_REVIEWS_SQL = _REVIEW_RUNS + """
+LATE_REVIEWS_SQL = REVIEW_RUNS + """
 SELECT r.id AS review_id, r.fe AS first_exported_at, m.mark_before AS mark_at_arrival,
        CAST(r.fday - CAST(make_timestamp(r.id * 1000) AS DATE) AS INTEGER) AS days_late
 FROM rev r JOIN marked m ON m.day = r.fday

@@ -71,12 +71,6 @@ def init_warehouse(spark: SparkSession, root: str, warehouse_root: str | None =
     return wh.read_marks()
 
 
-def quarantine(df: DataFrame, key: str, cursor: str) -> tuple[DataFrame, DataFrame]:
-    """Split rows into (loadable, rejected): rejected rows lack their key or cursor."""
-    bad = F.col(key).isNull() | F.col(cursor).isNull()
-    return df.where(~bad), df.where(bad)
-
-
 def _validate(df: DataFrame, table: str, key: list[str], cursor: str, own_time_micros) -> DataFrame:
     """All five rule counts from one grouping of the rows by every column.
 

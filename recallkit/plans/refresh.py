@@ -91,6 +91,29 @@ def daily_refresh(spark: SparkSession, root: str, warehouse_root: str | None = N
     return rebuild_derived(wh)
 
 
+def run_refresh(spark: SparkSession, root: str, wh: Warehouse, dets: Detectors) -> DataFrame:
+    """One run of the daily job: load what is past the stored marks, then rebuild the report.
+
+    The marks reach the export scans as filters. A failing load raises before anything is rebuilt.
+    """
+    daily_load.run_review_load(wh, inputs.reviews(spark, root))
+    daily_load.run_version_load(wh, inputs.card_versions(spark, root), "cards", "raw_cards", transform_cards)
+    daily_load.run_version_load(wh, inputs.note_versions(spark, root), "notes", "raw_notes",
+                                lambda rows: inputs.warehouse_notes(rows, dets))
+    return rebuild_derived(wh)
+
+
+def catch_up_refresh(spark: SparkSession, root: str, warehouse_root: str | None = None,
+                     outage: dt.datetime = VERSION_CUT) -> DataFrame:
+    """The report after daily loads up to an outage and one single run once all exports are there."""
+    wh = daily_load._warehouse(spark, root, warehouse_root)
+    dets = inputs.detectors(spark, root)
+    daily_load.load_reviews(spark, root, wh, before=outage)
+    daily_load.load_cards(spark, root, wh, before=outage)
+    daily_load.load_notes(spark, root, wh, dets, before=outage)
+    return run_refresh(spark, root, wh, dets)
+
+
 def _staging_as_of(spark: SparkSession, root: str, dets: Detectors, cut: dt.datetime | None) -> DataFrame:
     reviews = inputs.reviews(spark, root)
     cards = inputs.card_versions(spark, root)
@@ -145,17 +168,6 @@ def refresh_report_for_touched_notes(spark: SparkSession, root: str, cut: dt.dat
     return wh.read("report", first.schema)
 
 
-__all__ = [
-    "daily_refresh",
-    "rebuild_derived",
-    "refresh_report_for_touched_notes",
-    "touched_notes",
-    "upsert_cards_job",
-    "upsert_notes_job",
-    "upsert_reviews_job",
-]
-
-
 # Reference statement of the card upsert in DuckDB SQL (session time zone UTC).
 CARD_UPSERT_SQL = """
 WITH ranked AS (

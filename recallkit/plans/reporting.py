@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recallkit.operators import report as rep
+from recallkit.operators.versions import distinct_reviews
 from recallkit.plans import inputs
 from recallkit.session import new_run_dir
 
@@ -59,58 +60,52 @@ def count_note_reviews_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_reviews_job(spark: SparkSession, root: str) -> DataFrame:
-    reviews = inputs.reviews(spark, root).select("id", "cid").distinct()
+    reviews = distinct_reviews(inputs.reviews(spark, root).select("id", "cid", "exported_at"))
     cards = inputs.card_notes(spark, root)
     note_ids = inputs.note_versions(spark, root).select("id").distinct()
     return rep.orphan_reviews(reviews, cards, note_ids)
 
 
-def _staged_ids_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def staged_ids_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return write_table(inputs.staged_note_ids(spark, root), new_run_dir(spark, name))
 
 
 def note_progress_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    staging = _staged_ids_table(spark, root, "staging-ids")
+    staging = staged_ids_table(spark, root, "staging-ids")
     return rep.note_progress_summary(rep.review_report(staging))
 
 
 def approx_review_percentile_job(spark: SparkSession, root: str) -> DataFrame:
-    staging = _staged_ids_table(spark, root, "staging-ids")
+    staging = staged_ids_table(spark, root, "staging-ids")
     return rep.approx_review_percentile(staging)
 
 
 # Reference statements in DuckDB SQL over the export tables. Staging needs no language
 # for these: the note of each review is resolved through the newest card and note rows.
-_STAGED_NOTE_IDS = """
-WITH reviews AS (SELECT DISTINCT id, cid FROM review_log),
+STAGED_NOTE_IDS = """
+WITH reviews AS (
+  SELECT id, cid, ease, "time" FROM review_log
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY exported_at DESC) = 1),
 cards AS (SELECT id, nid FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY "mod" DESC, exported_at DESC) AS rn
   FROM card_versions) WHERE rn = 1),
 notes AS (SELECT DISTINCT id FROM note_versions),
 staged AS (
-  SELECT r.id AS review_id, r.cid AS card_id, c.id AS card_pk, c.nid, n.id AS note_id
+  SELECT r.id AS review_id, r.cid AS card_id, r.ease, r."time", c.id AS card_pk, c.nid, n.id AS note_id
   FROM reviews r LEFT JOIN cards c ON c.id = r.cid LEFT JOIN notes n ON n.id = c.nid)"""
 
-NOTE_REVIEW_COUNTS_SQL = _STAGED_NOTE_IDS + """
+NOTE_REVIEW_COUNTS_SQL = STAGED_NOTE_IDS + """
 SELECT note_id, count(*) AS total_reviews FROM staged GROUP BY note_id
 """
 
-ORPHAN_REVIEWS_SQL = _STAGED_NOTE_IDS + """
+ORPHAN_REVIEWS_SQL = STAGED_NOTE_IDS + """
 SELECT review_id, card_id, CASE WHEN card_pk IS NULL THEN NULL ELSE nid END AS note_id,
        CASE WHEN card_pk IS NULL THEN 'no_card' ELSE 'no_note' END AS reason
 FROM staged WHERE note_id IS NULL
 """
 
 # The report's sequence columns (everything but word and language).
-REPORT_SEQUENCE_SQL = """
-WITH reviews AS (
-  SELECT id, min(cid) AS cid, min(ease) AS ease FROM review_log GROUP BY id),
-cards AS (SELECT id, nid FROM (
-  SELECT *, row_number() OVER (PARTITION BY id ORDER BY "mod" DESC, exported_at DESC) AS rn
-  FROM card_versions) WHERE rn = 1),
-notes AS (SELECT DISTINCT id FROM note_versions),
-staged AS (SELECT r.id AS review_id, r.ease, n.id AS note_id
-  FROM reviews r JOIN cards c ON c.id = r.cid JOIN notes n ON n.id = c.nid)
+REPORT_SEQUENCE_SQL = STAGED_NOTE_IDS + """
 SELECT review_id, note_id, ease,
   count(*) OVER (PARTITION BY note_id) AS total_note_reviews,
   rank() OVER w AS review_rank_for_note,
@@ -119,7 +114,7 @@ SELECT review_id, note_id, ease,
   CAST(ease - lag(ease, 1, 10) OVER w AS INTEGER) AS ease_difference_from_last,
   CAST(ease - first_value(ease) OVER w AS SMALLINT) AS ease_difference_from_first,
   first_value(ease) OVER w AS first_ease
-FROM staged
+FROM staged WHERE note_id IS NOT NULL
 WINDOW w AS (PARTITION BY note_id ORDER BY review_id)
 """
 

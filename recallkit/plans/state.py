@@ -45,10 +45,12 @@ def note_tag_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # Reference statements of the results above, in DuckDB SQL over the export tables.
 DISTINCT_REVIEWS_SQL = """
-SELECT id, min(cid) AS cid, min(usn) AS usn, min(ease) AS ease, min(ivl) AS ivl,
-       min("lastIvl") AS "lastIvl", min(factor) AS factor, min("time") AS "time", min(type) AS type,
-       min(exported_at) AS first_exported_at, max(exported_at) AS last_exported_at, count(*) AS copies
-FROM review_log GROUP BY id
+SELECT id, cid, usn, ease, ivl, "lastIvl", factor, "time", type,
+       min(exported_at) OVER copies AS first_exported_at, exported_at AS last_exported_at,
+       count(*) OVER copies AS copies
+FROM review_log
+WINDOW copies AS (PARTITION BY id)
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY exported_at DESC) = 1
 """
 
 NEWEST_CARDS_SQL = """
@@ -86,13 +88,8 @@ SELECT id, nid AS note_id, "mod" AS modif_date, type, due,
 FROM card_versions
 """
 
-DISTINCT_REVIEWS_IN_SECONDS_SQL = """
-SELECT id, min(cid) AS card_id, min(ease) AS ease,
-       min(CASE WHEN ivl < 0 THEN -ivl ELSE ivl * 86400 END) AS ivl,
-       min(CASE WHEN "lastIvl" < 0 THEN -"lastIvl" ELSE "lastIvl" * 86400 END) AS lastivl,
-       min(CAST(CAST("time" AS DECIMAL(19, 3)) / 1000 AS DECIMAL(19, 3))) AS "time",
-       min(type) AS type, make_timestamp(id * 1000) AS review_date
-FROM review_log GROUP BY id
+DISTINCT_REVIEWS_IN_SECONDS_SQL = REVIEWS_IN_SECONDS_SQL + """
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY exported_at DESC) = 1
 """
 
 NEWEST_CARDS_IN_SECONDS_SQL = """

@@ -145,31 +145,26 @@ def _review_month(df: DataFrame) -> Column:
 
 def review_table(spark: SparkSession, table_dir: str) -> StreamTable:
     """The stream review table, partitioned by review month."""
-    schema = transform_reviews(spark.createDataFrame([], REVIEW_LOG)).schema
-    return StreamTable(spark, table_dir, schema, partition=_review_month)
+    schema = transform_reviews(spark.createDataFrame([], REVIEW_LOG), keep=("exported_at",)).schema
+    return StreamTable(spark, table_dir, schema, order=["exported_at"], partition=_review_month)
 
 
 def stream_load_reviews(spark: SparkSession, export_dir: str, table_dir: str, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Load review export files into the review table, one row per review id on read.
 
-    A batch appends only rows that add something: new ids, or copies that carry a value
-    the stored copy lacks. Reading combines the copies of an id column by column.
+    A batch appends new ids and copies exported later than the stored one, which they
+    replace whole.
     """
     table = review_table(spark, table_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = transform_reviews(one_row_per_key(batch.drop("exported_at"), ["id"]))
+        rows = transform_reviews(batch, keep=("exported_at",))
         months = [r[0] for r in rows.select(_review_month(rows)).distinct().collect()]
-        stored = table.raw(months)
-        same = [rows[c].eqNullSafe(stored[c]) for c in rows.columns]
-        cond = same[0]
-        for c in same[1:]:
-            cond = cond & c
-        table.append(rows.join(stored, cond, "left_anti"), batch_id)
+        table.append(_newer_rows(rows, table.raw(months), "id", ["exported_at"]), batch_id)
 
     _run(_export_stream(spark, export_dir, REVIEW_LOG, max_files_per_trigger), handle, checkpoint)
-    return table.read()
+    return table.read().drop("exported_at")
 
 
 def _newer_rows(batch: DataFrame, stored: DataFrame, key: str, order: list[str]) -> DataFrame:
@@ -249,11 +244,9 @@ def stream_note_review_counts(spark: SparkSession, export_dir: str, card_dim: Da
     counts = distinct.join(dim, "cid", "left").groupBy("note_id").agg(
         F.count(F.lit(1)).alias("total_reviews")
     )
-    state = {"last": None}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         out.append(batch, batch_id)
-        state["last"] = batch_id
 
     query = (
         counts.writeStream.outputMode("complete").foreachBatch(handle)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from recallkit.plans import daily_load, extraction, language_jobs, reporting, state
+from recallkit.plans import daily_load, extraction, language_jobs, reporting, state, study
 from tests.conftest import assert_same_rows, collection, duckdb_rows
 
 CASES = {
@@ -33,6 +33,10 @@ CASES = {
     "incremental_marks": (daily_load.incremental_load_marks, extraction.ADVANCED_MARKS_SQL),
     "late_reviews": (daily_load.late_review_audit, daily_load.LATE_REVIEWS_SQL),
     "missed_cards": (daily_load.missed_card_updates, daily_load.MISSED_CARD_UPDATES_SQL),
+    "card_state": (study.review_card_state, study.REVIEW_CARD_STATE_SQL),
+    "forgetting": (study.forgetting_curve, study.FORGETTING_CURVE_SQL),
+    "daily_study": (study.daily_study_summary, study.DAILY_STUDY_SQL),
+    "loaded_by_deck": (study.daily_review_load_by_deck, study.LOADED_BY_DECK_SQL),
     "lost_marks": (daily_load.replay_after_lost_marks, daily_load.CARDS_AFTER_LOST_MARKS_SQL),
 }
 

@@ -31,7 +31,7 @@ def test_review_stream_restart_and_compaction(spark, tmp_path):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
     t = loads.review_table(spark, table)
     t.compact()
-    assert sorted(map(tuple, t.read().collect())) == sorted(map(tuple, out.collect()))
+    assert sorted(map(tuple, t.read().drop("exported_at").collect())) == sorted(map(tuple, out.collect()))
 
 
 def test_card_stream_keeps_newest_version(spark, tmp_path):
