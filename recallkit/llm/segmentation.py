@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import heapq
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,7 @@ from recallkit.llm.pieces import SPACE, Pieces, load_pieces
 from recallkit.llm.text import packed, present
 
 #: Segmented parts of texts that a worker remembers at most.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 
 
 class Part(NamedTuple):
@@ -122,22 +123,28 @@ class Segmenter(dict):
                 heapq.heappush(queue, (bound, begin, order, gain + score, (piece, after)))
 
 
-def best_changes(segmenter: Segmenter, parts: list[str], found: list[Part], n_best: int) -> list[tuple[float, list[tuple[int, int, tuple[int, ...]]]]]:
+@lru_cache(maxsize=1)
+def segmenter_of(model: bytes) -> Segmenter:
+    """A worker's segmenter. It outlasts a task, as later tasks meet many of the same parts."""
+    return Segmenter(load_pieces(model))
+
+
+def best_changes(segmenter: Segmenter, parts: list[str], ids: Sequence[bytes], losses: Sequence[float], n_best: int) -> list[tuple[float, list[tuple[int, int, tuple[int, ...]]]]]:
     """The second to n-th best segmentation of a text: score loss, and changes against the best one.
 
     A change is (place among the ids, ids replaced, new ids). Parts are segmented
     independently, so only the ``n_best - 1`` parts that lose least when changed can differ.
+    ``ids`` and ``losses`` are those of the best segmentation, part by part.
     """
-    losses = np.array([p.loss for p in found])
-    nearest = np.argsort(losses, kind="stable")[: n_best - 1]
+    nearest = heapq.nsmallest(n_best - 1, range(len(losses)), losses.__getitem__)
     choices: list[tuple[float, tuple]] = [(0.0, ())]
-    for place in sorted(nearest[np.isfinite(losses[nearest])].tolist()):
+    for place in sorted(i for i in nearest if losses[i] < float("inf")):
         ranked = segmenter.best_first(parts[place])
         top, _ = next(ranked)
         options = [(0.0, ())] + [(max(top - score, 0.0), ((place, ids),)) for (score, ids), _ in zip(ranked, range(n_best - 1), strict=False)]
         choices = heapq.nsmallest(n_best, ((a + b, x + y) for a, x in choices for b, y in options))
-    starts = np.concatenate([[0], np.cumsum([len(p.ids) // 4 for p in found])])
-    return [(loss, [(int(starts[place]), len(found[place].ids) // 4, ids) for place, ids in changes]) for loss, changes in choices[1:]]
+    starts = {place: sum(map(len, ids[:place])) // 4 for _, changes in choices for place, _ in changes}
+    return [(loss, [(starts[place], len(ids[place]) // 4, new) for place, new in changes]) for loss, changes in choices[1:]]
 
 
 ENCODED = [
@@ -164,19 +171,19 @@ def encode_pieces(docs: DataFrame, model: bytes, n_best: int = 3, text: str = "t
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter = Segmenter(load_pieces(shared.value))
+        segmenter = segmenter_of(shared.value)
         for batch in chunks(batches, "text"):
             if len(segmenter) > REMEMBERED:
                 segmenter.clear()
             codes, scores, others = [], [], []
             for body in batch.column("text").to_pylist():
                 parts = segmenter.pieces.cut(body)
-                found = list(map(segmenter.__getitem__, parts))
-                codes.append(b"".join([p.ids for p in found]))
-                scores.append(sum([p.score for p in found]))
+                best, gains, losses = zip(*map(segmenter.__getitem__, parts), strict=True) if parts else ((), (), ())
+                codes.append(b"".join(best))
+                scores.append(float(sum(gains)))
                 others.append([
                     {"loss": loss, "changes": [{"at": at, "length": length, "ids": ids} for at, length, ids in changes]}
-                    for loss, changes in best_changes(segmenter, parts, found, n_best)
+                    for loss, changes in best_changes(segmenter, parts, best, losses, n_best)
                 ])
             ends = np.cumsum([0] + [len(c) // 4 for c in codes]).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(codes), "<i4")))
@@ -186,14 +193,14 @@ def encode_pieces(docs: DataFrame, model: bytes, n_best: int = 3, text: str = "t
     return rows.mapInArrow(encode, StructType([rows.schema["doc"], *ENCODED]))
 
 
-def decode_ids(pieces: Pieces, ids: list[int]) -> str:
-    """The text of a list of piece ids."""
+def decode_ids(pieces: Pieces, ids: np.ndarray) -> str:
+    """The text of an array of piece ids."""
     first, last = pieces.first_byte, pieces.first_byte + 255
     texts = pieces.texts
-    if any(first <= i <= last for i in ids):
-        out = b"".join([bytes([i - first]) if first <= i <= last else texts[i].encode() for i in ids]).decode(errors="replace")
+    if ((ids >= first) & (ids <= last)).any():
+        out = b"".join([bytes([i - first]) if first <= i <= last else texts[i].encode() for i in ids.tolist()]).decode(errors="replace")
     else:
-        out = "".join([texts[i] for i in ids])
+        out = "".join(map(texts.__getitem__, ids.tolist()))
     return out.replace(SPACE, " ")[1:]
 
 
@@ -207,7 +214,7 @@ def decode_pieces(encoded: DataFrame, model: bytes, ids: str = "ids") -> DataFra
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load_pieces(shared.value)
         for batch in batches:
-            texts = [None if x is None else decode_ids(pieces, x.tolist()) for x in batch.column("ids").to_numpy(zero_copy_only=False)]
+            texts = [None if x is None else decode_ids(pieces, x) for x in batch.column("ids").to_numpy(zero_copy_only=False)]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], ["row", "decoded"])
 
     rows = encoded.select(F.struct(*[encoded[c] for c in encoded.columns]).alias("row"), encoded[ids].alias("ids"))

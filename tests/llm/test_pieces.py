@@ -44,7 +44,7 @@ def test_the_best_segmentations_come_first(model, text):
     everything = sorted(every_segmentation(pieces, SPACE + text.replace(" ", SPACE)), reverse=True)
     best = [i for p in found for i in memoryview(p.ids).cast("i")]
     total = sum(p.score for p in found)
-    ranked = [(total, best)] + [(total - loss, with_changes(best, changes)) for loss, changes in best_changes(segmenter, parts, found, 6)]
+    ranked = [(total, best)] + [(total - loss, with_changes(best, changes)) for loss, changes in best_changes(segmenter, parts, [p.ids for p in found], [p.loss for p in found], 6)]
     assert len(ranked) == min(6, len(everything))
     scores = {ids: score for score, ids in everything}
     for (score, ids), (expected, _) in zip(ranked, everything):
