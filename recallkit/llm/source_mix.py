@@ -94,6 +94,8 @@ def plan_mix(
 
     ordered = rows.join(plan, levels).withColumn("order", F.xxhash64(F.lit(seed), "epochs", "id"))
     ordered = ordered.withColumn("range", F.shiftrightunsigned("order", 52).cast("int"))
+    # Left to itself, Spark would keep the leaves whole as the join above dealt them.
+    ordered = ordered.repartition(*levels, "range")
     before = Window.partitionBy(*levels).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = ordered.groupBy(*levels, "range").agg(F.sum("n_words").alias("n")).select(
         *levels, "range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")
