@@ -2,22 +2,27 @@
 
 Every node's budget is shared among its children by weight. A child that holds less than
 its share takes all it holds and leaves the rest to its siblings; only what a whole branch
-cannot use goes to the branches beside it. Each leaf then takes the first tokens of a seeded
-sequence of epochs: every epoch has all its documents, in an order of its own.
+cannot use goes to the branches beside it. Each leaf then takes all its documents as often as
+its budget allows, and for what is left of the budget a seeded choice of them. Long documents
+are chosen first, so that the many short ones can make up for what a long one leaves open.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from recallkit.llm.text import WORD_PATTERN, packed, present
 from recallkit.session import work_root
 
 #: Each leaf's order is cut into so many ranges, so that no task sorts or sums a whole leaf.
 RANGES = 4096
+#: A document is long if it has more than this part of its leaf's words, so a leaf has fewer long ones than this.
+LONG_PART = 1000
 
 
 def _shares(nodes: DataFrame, parent: list[str], weight: Column) -> DataFrame:
@@ -55,6 +60,35 @@ def _weight(levels: list[str], weights: Mapping[tuple[str, ...], float]) -> Colu
     return out
 
 
+def choose_long(lengths: Sequence[int], draws: Sequence[int], words: int, budget: int) -> list[bool]:
+    """Which of a leaf's long documents, longest first, enter an epoch of ``budget`` words.
+
+    ``words`` counts the whole leaf, and ``draws`` are 64-bit random numbers. Each document is
+    drawn with the chance that the rest of the leaf needs, unless only one decision lets the
+    documents after it meet the budget. If neither does, the one that ends nearer is made.
+    """
+    chosen = []
+    for length, draw in zip(lengths, draws, strict=True):
+        with_it, without_it = length <= budget, budget <= words - length
+        if with_it and without_it:
+            take = draw % 2**64 * words < budget << 64
+        elif with_it or without_it:
+            take = with_it
+        else:
+            take = 2 * budget > words
+        chosen.append(take)
+        words -= length
+        budget -= length * take
+    return chosen
+
+
+def _choose_long(leaf: pa.Table) -> pa.Table:
+    leaf = leaf.sort_by([("n_words", "descending"), ("order", "ascending"), ("id", "ascending")])
+    columns = [leaf.column(c).to_pylist() for c in ("n_words", "order")]
+    chosen = choose_long(*columns, leaf.column("size")[0].as_py(), leaf.column("rest")[0].as_py())
+    return leaf.append_column("last", pa.array(chosen, pa.bool_()))
+
+
 def plan_mix(
     docs: DataFrame, tree: Sequence[Column], weights: Mapping[tuple[str, ...], float], budget_share: float,
     max_epochs: int, seed: int = 0, key: str = "doc_id", text: str = "text",
@@ -64,9 +98,10 @@ def plan_mix(
     ``tree`` names the levels from the top; a null level counts as ``unknown``. ``weights``
     gives the weight of nodes by path, 1 where absent; a weight of 0 excludes a node. The
     mix aims at ``budget_share`` times all words of the corpus, and uses no document more than
-    ``max_epochs`` times. A leaf's last epoch ends before the first document that would exceed
-    its budget. Documents without words cost nothing and stay within the prefix. Rows that
-    repeat an id are planned each on their own.
+    ``max_epochs`` times. A leaf's last epoch is a choice of documents that ends near its
+    budget: at most half a short document (see ``LONG_PART``) above or below, unless the leaf has
+    a document longer than all its shorter ones together. Documents without words cost nothing.
+    Rows that repeat an id are planned each on their own.
 
     Returns the key, level_0 and so on, n_words and copies (0: left out).
     """
@@ -90,21 +125,31 @@ def plan_mix(
             *levels[:depth], "parent_budget", *(["size"] if depth == len(levels) else [])
         )
     epochs = F.when(F.col("size") > 0, F.floor(F.col("parent_budget") / F.col("size") + 1e-9)).otherwise(F.lit(0)).cast("long")
-    plan = nodes.select(*levels, epochs.alias("epochs"), (F.floor("parent_budget").cast("long") - epochs * F.col("size")).alias("rest"))
-
-    ordered = rows.join(plan, levels).withColumn("order", F.xxhash64(F.lit(seed), "epochs", "id"))
-    ordered = ordered.withColumn("range", F.shiftrightunsigned("order", 52).cast("int"))
-    # Left to itself, Spark would keep the leaves whole as the join above dealt them.
-    ordered = ordered.repartition(*levels, "range")
+    plan = nodes.select(*levels, epochs.alias("epochs"), (F.floor("parent_budget").cast("long") - epochs * F.col("size")).alias("rest"), "size")
+
+    # The plan has one row per leaf. A join by shuffle would send each leaf's documents to one task.
+    ordered = rows.join(F.broadcast(plan), levels).withColumn("order", F.xxhash64(F.lit(seed), "epochs", "id"))
+    is_long = (F.col("n_words") * LONG_PART > F.col("size")) & (F.col("rest") > 0)
+    long = ordered.where(is_long)
+    long = long.groupBy(*levels).applyInArrow(_choose_long, StructType([*long.schema.fields, StructField("last", BooleanType())])).checkpoint()
+    used = long.where("last").groupBy(*levels).agg(F.sum("n_words").alias("used"))
+
+    short = ordered.where(~F.coalesce(is_long, F.lit(False))).withColumn("range", F.shiftrightunsigned("order", 52).cast("int"))
+    # Dealt by range once, for the sums and the running sums.
+    short = short.repartition(*levels, "range")
     before = Window.partitionBy(*levels).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = ordered.groupBy(*levels, "range").agg(F.sum("n_words").alias("n")).select(
+    ranges = short.groupBy(*levels, "range").agg(F.sum("n_words").alias("n")).select(
         *levels, "range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")
-    )
+    ).join(used, levels, "left")
     within = Window.partitionBy(*levels, "range").orderBy("order", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    taken = ordered.withColumn("upto", F.sum("n_words").over(within)).join(ranges, [*levels, "range"])
-    last = (F.col("start") + F.col("upto") <= F.col("rest")) & (F.col("epochs") < max_epochs)
-    copies = F.coalesce(F.col("epochs") + last.cast("int"), F.lit(0))
-    return taken.select(F.col("id").alias(key), *levels, "n_words", copies.alias("copies"))
+    short = short.withColumn("upto", F.sum("n_words").over(within)).join(ranges, [*levels, "range"])
+    over = F.col("start") + F.col("upto") - (F.col("rest") - F.coalesce("used", F.lit(0)))
+    # The document that crosses the budget is taken if the leaf then ends nearer to it.
+    short = short.withColumn("last", (over <= 0) | (2 * over < F.col("n_words")))
+
+    columns = ["id", *levels, "n_words", "epochs", "last"]
+    copies = F.coalesce(F.col("epochs") + (F.col("last") & (F.col("epochs") < max_epochs)).cast("int"), F.lit(0))
+    return short.select(columns).union(long.select(columns)).select(F.col("id").alias(key), *levels, "n_words", copies.alias("copies"))
 
 
 def mix_sources(docs: DataFrame, plan: DataFrame, key: str = "doc_id") -> DataFrame:

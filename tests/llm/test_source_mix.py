@@ -1,9 +1,10 @@
+import random
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from recallkit.llm.source_mix import mix_sources, plan_mix
+from recallkit.llm.source_mix import choose_long, mix_sources, plan_mix
 from tests.llm.corpora import SCHEMA, frame
 
 
@@ -37,6 +38,27 @@ def test_epochs_repeat_whole_sources_before_a_prefix(spark):
     assert sorted(other.collect()) != sorted(plan.collect())
 
 
+@pytest.mark.parametrize("share", [0.2, 0.45, 0.5, 0.75, 0.9])
+def test_one_text_with_half_of_a_source_leaves_no_shortage(spark, share):
+    # Texts of 5 words are long ones in the small source and short ones in the large source.
+    data = docs(spark, [("en", "a", 1, 500), ("en", "a", 100, 5), ("de", "b", 1, 10_000), ("de", "b", 2000, 5)])
+    for seed in range(3):
+        plan = plan_mix(data, [data["source"]], {("a",): 1.0, ("b",): 20.0}, budget_share=share, max_epochs=1, seed=seed)
+        assert words_by(plan, "level_0") == {("a",): 1000 * share, ("b",): 20_000 * share}
+
+
+def test_long_texts_end_near_the_budget():
+    rng = random.Random(4)
+    for _ in range(300):
+        lengths = sorted((rng.choice([1, 2, 7, 30, 400]) for _ in range(rng.randint(1, 40))), reverse=True)
+        budget = rng.randint(0, sum(lengths))
+        chosen = choose_long(lengths, [rng.getrandbits(64) - 2**63 for _ in lengths], sum(lengths), budget)
+        off = abs(sum(n for n, c in zip(lengths, chosen, strict=True) if c) - budget)
+        dominant = [n for k, n in enumerate(lengths) if n > sum(lengths[k + 1 :])]
+        assert off <= max(dominant) / 2
+    assert choose_long([100], [0], 100, 90) == [True] and choose_long([100], [0], 100, 40) == [False]
+
+
 def test_weight_zero_excludes_a_branch(spark):
     data = docs(spark, [("en", "a", 10, 10), ("de", "b", 10, 10), ("de", "e", 3, 0)])
     plan = plan_mix(data, [data["lang"], data["source"]], {("de",): 0.0}, budget_share=1.0, max_epochs=3)
