@@ -28,6 +28,9 @@ REMEMBERED = 400_000
 #: A run of letters before white space or these signs is tokenized alone; the rest goes by words.
 #: İ is left out, as its lower case ends in a mark that would join the signs.
 PARTS = re.compile(r"[^\W\d_İ]+(?=[ \t-\r.,!*$%&#|])|[^ \t-\r]+")
+#: An ASCII capital followed by a combining mark. Some pairs compose only in one case, as J with U+030C does
+#: in lower case. Tokenizers compose before they lower, so lowering such a text first would change its ids.
+MARKED_CAPITAL = re.compile(r"[A-Z][^\x00-\x7F]*[\u0300-\u036F]")
 
 
 class WordTokenizer:
@@ -43,12 +46,18 @@ class WordTokenizer:
         self.lower_case = "Lowercase" in normalizer
         self.known: dict[str, bytes] = {}
 
+    def _lowered(self, text: str) -> str:
+        """The text with ASCII letters in lower case, for more repeated parts, if its ids stay the same."""
+        # Special tokens keep their case.
+        if not self.lower_case or "<|" in text or not text.isascii() and MARKED_CAPITAL.search(text):
+            return text
+        return text.encode().lower().decode()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit numbers."""
         if len(self.known) > REMEMBERED:
             self.known = {}
-        # Special tokens keep their case; other ASCII letters may be lowered before the look-up.
-        lowered = [t.encode().lower().decode() if self.lower_case and "<|" not in t else t for t in texts]
+        lowered = [self._lowered(t) for t in texts]
         parts = [PARTS.findall(t) for t in lowered]
         known = self.known
         new = list(set().union(*parts).difference(known))

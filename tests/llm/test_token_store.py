@@ -1,4 +1,5 @@
 import random
+import string
 import uuid
 
 import numpy as np
@@ -34,7 +35,7 @@ def test_ids_equal_those_of_the_tokenizer(spark, tmp_path, monkeypatch):
     definition = tokenizer("word_bpe_49k.json").decode()
     plain = Tokenizer.from_str(definition)
     rng = random.Random(2)
-    signs = ["a", "B", "'s", "don't", "é", "É", "²", "1", ",", ".", "!", ")", "|", "<|endoftext|>", "<|ENDOFTEXT|>", "Σ", "ΑΣ", "İ", "́", " ", "\n", "\x1c", "\xa0", "#*", "漢"]
+    signs = ["a", "B", "'s", "don't", "é", "É", "²", "1", ",", ".", "!", ")", "|", "<|endoftext|>", "<|ENDOFTEXT|>", "Σ", "ΑΣ", "İ", "́", " ", "\n", "\x1c", "\xa0", "#*", "漢", "H\u0331", "J\u030c", "T\u0308", "W\u030a", "Y\u030a"]
     rows = corpus() + [(1000 + k, "".join(rng.choices(signs, k=rng.randint(1, 12)))) for k in range(300)]
     rows = [(i - 30, text) for i, text in rows] + [(5, "again"), (5, "again")]
     folder = f"{tmp_path}/{uuid.uuid4().hex}"
@@ -50,6 +51,15 @@ def test_ids_equal_those_of_the_tokenizer(spark, tmp_path, monkeypatch):
     assert [r for r in map(tuple, found) if r[0] != 5] == [r for r in expected if r[0] != 5]
 
 
+def test_capitals_with_marks_keep_their_ids():
+    definition = tokenizer("word_bpe_49k.json").decode()
+    plain, words = Tokenizer.from_str(definition), token_store.WordTokenizer(definition)
+    marks = [chr(m) for m in range(0x300, 0x370)]
+    texts = [f"{letter}{first}{mark}" for letter in string.ascii_uppercase for first in ("", "\u0323", "\u0591") for mark in marks]
+    expected = [np.array(plain.encode(t, add_special_tokens=False).ids, "<i4").tobytes() for t in texts]
+    assert words.encode(texts) == expected
+
+
 def test_empty_store(spark, tmp_path):
     folder = f"{tmp_path}/{uuid.uuid4().hex}"
     token_store.write_token_store(frame(spark, []), folder, tokenizer("word_bpe_49k.json").decode(), end_id=1)
