@@ -153,10 +153,11 @@ def _tree_links(radius: int):
         def search(rows: dict[int, int]) -> None:
             docs = list(rows.values())
             for group in linked_groups(list(rows), radius):
-                members = [docs[i] for i in group]
-                smallest = min(members)
-                a.extend(m for m in members if m != smallest)
-                b.extend([smallest] * (len(members) - 1))
+                smallest = min(docs[i] for i in group)
+                # Fingerprints of rows that repeat an id can share their document.
+                others = [docs[i] for i in group if docs[i] != smallest]
+                a.extend(others)
+                b.extend([smallest] * len(others))
 
         tree, rows = None, {}
         for batch in batches:

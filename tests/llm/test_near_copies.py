@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from recallkit.llm.components import components
 from recallkit.llm.near_copies import drop_near_copies, fingerprints, linked_groups, near_copies, near_links
-from tests.llm.corpora import corpus, frame
+from tests.llm.corpora import corpus, frame, sentence
 
 
 def simhash(text):
@@ -77,6 +77,15 @@ def test_rows_that_repeat_an_id_are_one_document(spark):
     assert {r[0]: r[1] for r in found} == {7: 3, 3: 3, 9: 3, 0: 0}
 
 
+def test_one_id_with_two_nearly_equal_texts(spark):
+    rng = random.Random(6)
+    one = sentence(rng, 300)
+    two = next(t for t in (f"{one} {sentence(rng, 1)}" for _ in range(1000)) if 0 < (simhash(one) ^ simhash(t)).bit_count() <= 4)
+    docs = frame(spark, [(7, one), (7, two), (9, two), (8, "k")])
+    assert sorted(r["component_id"] for r in near_copies(docs).collect()) == [7, 7, 7, 8]
+    assert sorted(r["doc_id"] for r in drop_near_copies(docs).collect()) == [7, 8]
+
+
 def test_no_documents(spark):
     assert near_copies(frame(spark, [])).count() == 0
     assert fingerprints(frame(spark, [(1, None)])).select(F.col("fingerprint")).first()[0] == 0
