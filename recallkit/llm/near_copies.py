@@ -220,7 +220,12 @@ def near_copies(docs: DataFrame, shingle_words: int = 4, radius: int = 4, key: s
 def drop_near_copies(docs: DataFrame, shingle_words: int = 4, radius: int = 4, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` with the smallest id of each group of near copies, in their own columns.
 
-    Of rows that repeat that id, one stays.
+    Of rows that repeat that id, one stays. Rows with a null id are one document per text,
+    which only stays if no near copy has an id (below 2 ** 62).
     """
-    kept = near_copies(docs, shingle_words, radius, key, text).where(F.col(key) == F.col("component_id")).select(F.col(key).alias("id")).distinct()
-    return packed(docs, id=F.coalesce(docs[key].cast("long"), F.lit(0))).join(kept, "id").dropDuplicates(["id"]).select("doc.*")
+    # The ids that texts without one get lie above all that are likely to be in use.
+    by_text = F.xxhash64(present(docs[text])).bitwiseOR(F.lit(1 << 62)).bitwiseAND(F.lit((1 << 63) - 1))
+    own = F.coalesce(docs[key].cast("long"), by_text)
+    found = near_copies(docs.select(own.alias("id"), docs[text].alias("text")), shingle_words, radius, "id", "text")
+    kept = found.where("id = component_id").select("id").distinct()
+    return packed(docs, id=own).join(kept, "id").dropDuplicates(["id"]).select("doc.*")

@@ -155,8 +155,9 @@ def plan_mix(
 def mix_sources(docs: DataFrame, plan: DataFrame, key: str = "doc_id") -> DataFrame:
     """The rows of ``docs``, each repeated as its plan says, in the columns of ``docs``.
 
-    Rows that share an id are repeated alike, as often as the plan uses any of them.
+    Rows that share an id are repeated alike, as often as the plan uses any of them; so are
+    those with a null id.
     """
-    copies = plan.where("copies > 0").groupBy(F.col(key).alias("id")).agg(F.max("copies").cast("int").alias("copies"))
-    rows = packed(docs, id=docs[key]).join(copies, "id")
+    copies = plan.where("copies > 0").groupBy(F.col(key).alias("planned")).agg(F.max("copies").cast("int").alias("copies"))
+    rows = packed(docs, id=docs[key]).join(copies, F.col("id").eqNullSafe(F.col("planned")))
     return rows.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")

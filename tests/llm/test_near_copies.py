@@ -86,6 +86,12 @@ def test_one_id_with_two_nearly_equal_texts(spark):
     assert sorted(r["doc_id"] for r in drop_near_copies(docs).collect()) == [7, 8]
 
 
+def test_texts_without_an_id_are_kept_apart(spark):
+    one, two = "a b c d e f g h", "q r s t u v w x"
+    left = drop_near_copies(frame(spark, [(None, one), (None, one), (None, two), (None, "k"), (0, "m n o"), (5, two)]))
+    assert sorted((r["text"], r["doc_id"]) for r in left.collect()) == [(one, None), ("k", None), ("m n o", 0), (two, 5)]
+
+
 def test_no_documents(spark):
     assert near_copies(frame(spark, [])).count() == 0
     assert fingerprints(frame(spark, [(1, None)])).select(F.col("fingerprint")).first()[0] == 0

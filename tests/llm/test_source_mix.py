@@ -59,6 +59,12 @@ def test_long_texts_end_near_the_budget():
     assert choose_long([100], [0], 100, 90) == [True] and choose_long([100], [0], 100, 40) == [False]
 
 
+def test_documents_without_an_id_stay_in_the_mix(spark):
+    data = frame(spark, [(None, "a b"), (None, "c"), (3, "d e")])
+    mixed = mix_sources(data, plan_mix(data, [data["lang"]], {}, budget_share=2.0, max_epochs=2))
+    assert sorted(r["text"] for r in mixed.collect()) == ["a b", "a b", "c", "c", "d e", "d e"]
+
+
 def test_weight_zero_excludes_a_branch(spark):
     data = docs(spark, [("en", "a", 10, 10), ("de", "b", 10, 10), ("de", "e", 3, 0)])
     plan = plan_mix(data, [data["lang"], data["source"]], {("de",): 0.0}, budget_share=1.0, max_epochs=3)
