@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recallkit.llm import exact_copies as exact
-from recallkit.llm import language_id, near_copies, quality_rules, repeated_spans, segmentation, source_mix, token_counts, token_store, web_archive
+from recallkit.llm import language_id, near_copies, quality_rules, repeated_spans, segmentation, source_mix, token_counts, token_store, web_archive, whitening
 from recallkit.session import new_run_dir
 
 #: Where sources come from; a source that is not listed is curated.
@@ -107,3 +107,15 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of every document and its group of near copies."""
     found = near_copies.near_copies(_documents(spark, folder))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 16 components of greatest variance, in steps of 1/64.
+
+    ``deviation`` is null where it is beyond a long.
+    """
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet")
+    rows = rows.where(whitening.is_usable(rows["embedding"]))
+    steps = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    found = whitening.whiten(rows.select("vec_id", steps.alias("vector")), components=16)
+    return found.withColumn("deviation", F.expr("try_cast(deviation as long)"))
