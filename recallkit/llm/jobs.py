@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recallkit.llm import exact_copies as exact
-from recallkit.llm import language_id, near_copies, quality_rules, repeated_spans, segmentation, source_mix, token_counts, token_store, web_archive, whitening
+from recallkit.llm import hard_negatives, language_id, near_copies, quality_rules, repeated_spans, segmentation, source_mix, token_counts, token_store, web_archive, whitening
 from recallkit.session import new_run_dir
 
 #: Where sources come from; a source that is not listed is curated.
@@ -119,3 +119,16 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     steps = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
     found = whitening.whiten(rows.select("vec_id", steps.alias("vector")), components=16)
     return found.withColumn("deviation", F.expr("try_cast(deviation as long)"))
+
+
+def hard_negatives_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, in steps of 1/256.
+
+    Every seventh row is moved on to the next of the ten labels first, so that some rows lie
+    among those of another label, as mislabelled rows do.
+    """
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet")
+    rows = rows.where(whitening.is_usable(rows["embedding"]))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = rows.select("vec_id", label.alias("label"), F.transform("embedding", lambda c: F.floor(256 * c.cast("double"))).alias("vector"))
+    return hard_negatives.mine_hard_negatives(rows, rows["vec_id"] % 100 == 0)
