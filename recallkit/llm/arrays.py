@@ -17,6 +17,7 @@ SEPARATES = np.zeros(256, bool)
 SEPARATES[[SPACE, *range(9, 14)]] = True
 #: Texts are taken together up to so many bytes; a longer text is taken alone, and whole.
 CHUNK_BYTES = 2_000_000
+_BASE, _LEFT, _RIGHT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
 class Words(NamedTuple):
@@ -82,3 +83,29 @@ def sums_by_document(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     if len(some):
         out[some] = np.add.reduceat(values, firsts[some], axis=0, dtype=out.dtype)
     return out
+
+
+def join_hashes(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """A hash of two hashes in a row."""
+    mixed = a * _LEFT + (b ^ (b >> np.uint64(31))) * _RIGHT
+    return (mixed ^ (mixed >> np.uint64(29))) * _BASE
+
+
+def word_hashes(found: Words) -> np.ndarray:
+    """Hashes of words, from running sums of their bytes times powers of an odd number."""
+    power = np.cumprod(np.full(len(found.data) + 1, _BASE))
+    inverse = np.cumprod(np.full(len(found.data) + 1, np.uint64(pow(int(_BASE), -1, 2**64))))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((found.data.astype(np.uint64) + np.uint64(1)) * power[:-1])])
+    return join_hashes((sums[found.ends] - sums[found.starts]) * inverse[found.starts], (found.ends - found.starts).astype(np.uint64))
+
+
+def of_width(width: int, single: np.ndarray, combine) -> np.ndarray:
+    """``combine`` over every ``width`` neighbours, from runs of doubling lengths."""
+    out, done, run, size = None, 0, single, 1
+    while True:
+        if width & size:
+            out = run if out is None else combine(out[: len(run) - done], run[done:][: len(out)])
+            done += size
+        if done == width:
+            return out
+        run, size = combine(run[: len(run) - size], run[size:]), 2 * size

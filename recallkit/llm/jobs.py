@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recallkit.llm import exact_copies as exact
-from recallkit.llm import hard_negatives, language_id, near_copies, quality_rules, repeated_spans, segmentation, source_mix, token_counts, token_store, web_archive, whitening
+from recallkit.llm import hard_negatives, language_id, near_copies, quality_rules, repeated_spans, segmentation, similar_sets, source_mix, token_counts, token_store, web_archive, whitening
 from recallkit.session import new_run_dir
 
 #: Where sources come from; a source that is not listed is curated.
@@ -109,6 +109,11 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group by links of four fifths of their word pairs."""
+    return similar_sets.similar_documents(_documents(spark, folder), shingle_words=2, percent=80)
+
+
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding on the 16 components of greatest variance, in steps of 1/64.
 

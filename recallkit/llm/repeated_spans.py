@@ -22,40 +22,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recallkit.llm.arrays import Words, chunks, words
+from recallkit.llm.arrays import chunks, join_hashes, of_width, word_hashes, words
 from recallkit.llm.text import present
 from recallkit.operators.sizing import materialize
 
 PHRASE_WORDS = 8
 #: The filter of anchors with differing runs has 2 ** FILTER_BITS bits, whatever the corpus.
 FILTER_BITS = 26
-_BASE, _LEFT, _RIGHT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
-
-
-def _join(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """A hash of two hashes in a row."""
-    mixed = a * _LEFT + (b ^ (b >> np.uint64(31))) * _RIGHT
-    return (mixed ^ (mixed >> np.uint64(29))) * _BASE
-
-
-def _word_hashes(found: Words) -> np.ndarray:
-    """Hashes of words, from running sums of their bytes times powers of an odd number."""
-    power = np.cumprod(np.full(len(found.data) + 1, _BASE))
-    inverse = np.cumprod(np.full(len(found.data) + 1, np.uint64(pow(int(_BASE), -1, 2**64))))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((found.data.astype(np.uint64) + np.uint64(1)) * power[:-1])])
-    return _join((sums[found.ends] - sums[found.starts]) * inverse[found.starts], (found.ends - found.starts).astype(np.uint64))
-
-
-def _of_width(width: int, single: np.ndarray, combine) -> np.ndarray:
-    """``combine`` over every ``width`` neighbours, from runs of doubling lengths."""
-    out, done, run, size = None, 0, single, 1
-    while True:
-        if width & size:
-            out = run if out is None else combine(out[: len(run) - done], run[done:][: len(out)])
-            done += size
-        if done == width:
-            return out
-        run, size = combine(run[: len(run) - size], run[size:]), 2 * size
 
 
 class _Windows:
@@ -71,9 +44,9 @@ class _Windows:
             self.hash = self.anchor = np.zeros(0, np.uint64)
             return
         at = self.place + np.repeat(found.firsts[:-1], counts)
-        single = _word_hashes(found)
-        self.hash = _of_width(span, single, _join)[at]
-        self.anchor = _of_width(span - PHRASE_WORDS + 1, _of_width(PHRASE_WORDS, single, _join), np.minimum)[at]
+        single = word_hashes(found)
+        self.hash = of_width(span, single, join_hashes)[at]
+        self.anchor = of_width(span - PHRASE_WORDS + 1, of_width(PHRASE_WORDS, single, join_hashes), np.minimum)[at]
 
 
 def _in_filter(anchors: np.ndarray, bits: np.ndarray) -> np.ndarray:
