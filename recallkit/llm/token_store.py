@@ -7,9 +7,11 @@ Frames lie in ascending order of document id.
 
 from __future__ import annotations
 
-import re
+import os
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,53 +19,83 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from recallkit.llm.arrays import chunks
+from recallkit.llm.arrays import Words, chunks, word_hashes, words
 from recallkit.llm.token_codec import decode_ids, encode_ids
 from recallkit.llm.text import present
 
 #: A frame is closed once it has so many ids; a longer document is a frame of its own.
-FRAME_IDS = 1 << 21
-#: Encoded parts of texts that a Python worker remembers at most.
-REMEMBERED = 400_000
-#: A run of letters before white space or these signs is tokenized alone; the rest goes by words.
-#: İ is left out, as its lower case ends in a mark that would join the signs.
-PARTS = re.compile(r"[^\W\d_İ]+(?=[ \t-\r.,!*$%&#|])|[^ \t-\r]+")
-#: An ASCII capital followed by a combining mark. Some pairs compose only in one case, as J with U+030C does
-#: in lower case. Tokenizers compose before they lower, so lowering such a text first would change its ids.
-MARKED_CAPITAL = re.compile(r"[A-Z][^\x00-\x7F]*[\u0300-\u036F]")
+FRAME_IDS = 1 << 20
+#: Distinct parts of texts whose ids a Python worker remembers at most, about 200 bytes each.
+REMEMBERED = 500_000
+_BYTES = np.arange(256)
+SIGNS = np.isin(_BYTES, np.frombuffer(b".,!*$%&#|", np.uint8))
+CAPITALS = (_BYTES >= 65) & (_BYTES <= 90)
+LETTERS = CAPITALS | (_BYTES >= 97) & (_BYTES <= 122)
+#: The letters from U+00C0 to U+00FF have this byte first; two signs among them have these second.
+LATIN, NO_LETTER = 0xC3, (0x97, 0xB7)
+#: Combining marks and most other scripts begin with this byte or a higher one.
+MARKS = 0xCC
 
 
 class WordTokenizer:
     """Ids of whole texts for tokenizers that drop white space and never join words across it.
 
-    Texts are cut into parts that such a tokenizer always keeps apart, and each distinct
-    part is encoded once.
+    Texts are cut at white space and between a letter and one of SIGNS, where such a tokenizer
+    always parts them. Each distinct part is encoded once; the rest works on all parts together.
     """
 
     def __init__(self, definition: str) -> None:
+        # Spark runs a task on every core, so threads of the tokenizer's own would only compete.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        normalizer = str(self.tokenizer.normalizer)
-        self.lower_case = "Lowercase" in normalizer
-        self.known: dict[str, bytes] = {}
-
-    def _lowered(self, text: str) -> str:
-        """The text with ASCII letters in lower case, for more repeated parts, if its ids stay the same."""
-        # Special tokens keep their case.
-        if not self.lower_case or "<|" in text or not text.isascii() and MARKED_CAPITAL.search(text):
-            return text
-        return text.encode().lower().decode()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian 32-bit numbers."""
+        self.lower_case = "Lowercase" in str(self.tokenizer.normalizer)
+        self.known: dict[int, bytes] = {}
+
+    def _parts(self, found: Words) -> Words:
+        """Words cut into parts, with ASCII letters in lower case where that keeps their ids."""
+        data = found.data
+        if not len(found.starts):
+            return found
+        # Special tokens, such as <|endoftext|>, are neither cut nor lowered.
+        special = np.zeros(len(data), bool)
+        opening = np.flatnonzero((data[:-1] == ord("<")) & (data[1:] == ord("|")))
+        for word in np.unique(np.searchsorted(found.starts, opening, "right") - 1).tolist():
+            special[found.starts[word] : found.ends[word]] = True
+        letter = LETTERS[data]
+        letter[1:] |= (data[:-1] == LATIN) & (data[1:] != NO_LETTER[0]) & (data[1:] != NO_LETTER[1])
+        cuts = np.flatnonzero(letter[:-1] & SIGNS[data[1:]] & ~special[1:]) + 1
+        if self.lower_case:
+            # With a mark, some letters compose in one case only, as J with U+030C does in lower case.
+            marked = np.add.reduceat(data >= MARKS, found.starts) > 0
+            kept = special | np.repeat(marked, np.diff(np.append(found.starts, len(data))))
+            data = data + np.uint8(32) * (CAPITALS[data] & ~kept)
+        firsts = found.firsts + np.searchsorted(cuts, np.append(found.starts, len(data))[found.firsts])
+        return Words(data, np.sort(np.append(found.starts, cuts)), np.sort(np.append(found.ends, cuts)), firsts)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's begin, with the end of the last."""
         if len(self.known) > REMEMBERED:
-            self.known = {}
-        lowered = [self._lowered(t) for t in texts]
-        parts = [PARTS.findall(t) for t in lowered]
-        known = self.known
-        new = list(set().union(*parts).difference(known))
-        for part, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[part] = np.array(code.ids, "<i4").tobytes()
-        return [b"".join(map(known.__getitem__, p)) for p in parts]
+            self.known.clear()
+        found = self._parts(words(texts))
+        hashes, example, part = np.unique(word_hashes(found), return_index=True, return_inverse=True)
+        hashes, data, known = hashes.tolist(), found.data.tobytes(), self.known
+        new = [k for k, h in enumerate(hashes) if h not in known]
+        bounds = zip(found.starts[example[new]].tolist(), found.ends[example[new]].tolist(), strict=True)
+        codes = self.tokenizer.encode_batch_fast([data[a:b].decode() for a, b in bounds], add_special_tokens=False)
+        for k, code in zip(new, codes, strict=True):
+            known[hashes[k]] = array("i", code.ids).tobytes()
+        codes = [known[h] for h in hashes]
+        lengths = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
+        starts, counts = (np.cumsum(lengths) - lengths)[part], lengths[part]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        ids = np.frombuffer(b"".join(codes), "<i4")[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], counts)]
+        return ids, ends[found.firsts]
+
+
+@lru_cache(maxsize=1)
+def tokenizer_of(definition: str) -> WordTokenizer:
+    """A worker's tokenizer. It outlasts a task, as later tasks meet many of the same words."""
+    return WordTokenizer(definition)
 
 
 def write_token_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text") -> None:
@@ -72,36 +104,34 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     ``tokenizer`` is the definition (JSON) of a word tokenizer that drops white space. A
     null text is empty and has only the end id. Rows that repeat an id follow each other.
     """
-    end = np.array([end_id], "<i4").tobytes()
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(definition.value)
-        keys: list[int | None] = []
-        ids: list[bytes] = []
-        size = before = 0
+        tokenizer = tokenizer_of(definition.value)
+        keys: list[pa.Array] = []
+        lengths: list[np.ndarray] = []
+        ids: list[np.ndarray] = []
+        first, before = None, 0
 
         def frame() -> pa.RecordBatch:
-            nonlocal size, before
-            lengths = [len(x) // 4 for x in ids]
-            data = encode_ids(np.frombuffer(b"".join(ids), "<i4"))
-            row = {"keys": pa.array([keys], pa.list_(pa.int64())), "lengths": pa.array([lengths], pa.list_(pa.int64())), "before": pa.array([before], pa.int64()), "frame": pa.array([data], pa.binary())}
-            before += size
-            size = 0
-            keys.clear(), ids.clear()
-            return pa.RecordBatch.from_pydict(row)
-
-        first = None
+            nonlocal before
+            of_all = np.concatenate(ids)
+            row = [[pa.concat_arrays(keys).to_pylist()], [np.concatenate(lengths).tolist()], [before], [encode_ids(of_all)], [first]]
+            before += len(of_all)
+            keys.clear(), lengths.clear(), ids.clear()
+            types = [pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.binary(), pa.int64()]
+            return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row, types, strict=True)], ["keys", "lengths", "before", "frame", "first"])
+
         for batch in chunks(batches, "text"):
-            for key_, code in zip(batch.column("id").to_pylist(), words.encode(batch.column("text").to_pylist()), strict=True):
-                first = key_ if first is None else first
-                keys.append(key_)
-                ids.append(code + end)
-                size += len(code) // 4 + 1
-                if size >= FRAME_IDS:
-                    yield frame().append_column("first", pa.array([first], pa.int64()))
+            found, firsts = tokenizer.encode(batch.column("text"))
+            first = batch.column("id")[0].as_py() if first is None else first
+            keys.append(batch.column("id"))
+            lengths.append(np.diff(firsts) + 1)
+            ids.append(np.insert(found, firsts[1:], end_id))
+            if sum(map(len, ids)) >= FRAME_IDS:
+                yield frame()
         if keys:
-            yield frame().append_column("first", pa.array([first], pa.int64()))
+            yield frame()
 
     rows = docs.select(docs[key].cast("long").alias("id"), present(docs[text]).alias("text"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -118,7 +148,8 @@ def read_token_store(spark: SparkSession, folder: str, summary: Callable[[np.nda
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for at in range(batch.num_rows):  # one frame at a time
+                row = {name: batch.column(name)[at].as_py() for name in batch.schema.names}
                 ids, lengths = decode_ids(row["frame"]), np.array(row["lengths"], np.int64)
                 ends = np.cumsum(lengths)
                 found = [summary(ids[a:b]) for a, b in zip(ends - lengths, ends, strict=True)]

@@ -3,6 +3,7 @@ import string
 import uuid
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -56,8 +57,8 @@ def test_capitals_with_marks_keep_their_ids():
     plain, words = Tokenizer.from_str(definition), token_store.WordTokenizer(definition)
     marks = [chr(m) for m in range(0x300, 0x370)]
     texts = [f"{letter}{first}{mark}" for letter in string.ascii_uppercase for first in ("", "\u0323", "\u0591") for mark in marks]
-    expected = [np.array(plain.encode(t, add_special_tokens=False).ids, "<i4").tobytes() for t in texts]
-    assert words.encode(texts) == expected
+    ids, firsts = words.encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(firsts, firsts[1:])] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
 
 
 def test_empty_store(spark, tmp_path):
