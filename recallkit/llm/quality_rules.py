@@ -7,7 +7,7 @@ each of its rules adds, only reads the bits and never the texts again.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +29,6 @@ POLICIES: dict[str, tuple[str, ...]] = {
     "base-1": BASE,
     "web-1": (*BASE, "symbols", "repeated_lines", "upper_case", "long_words"),
 }
-#: Low bits of a phrase's sort key that hold its place in the text; the others hold its hash.
-PLACE_BITS = 24
 
 
 def rule_bits(names: Iterable[str]) -> int:
@@ -38,35 +36,28 @@ def rule_bits(names: Iterable[str]) -> int:
     return sum(1 << order.index(name) for name in set(names))
 
 
-def _repeated_phrase_words() -> Column:
-    """Words inside three-word phrases that the text has more than once, from words and keys.
+def _repeated_places() -> Column:
+    """Places of three-word phrases that the text has more than once, from ``phrases``.
 
-    ``keys`` is sorted, so equal phrases are neighbours. Neighbours are compared word by
-    word, as their hashes alone could agree by chance.
+    These are sorted by hash, then by their words, so equal phrases are neighbours even if
+    others share their hash.
     """
-    keys, words, place = F.col("keys"), F.col("words"), F.lit((1 << PLACE_BITS) - 1)
-    last = F.size(keys) - 1
+    phrases = F.col("phrases")
+    last = F.size(phrases) - 1
 
     def same(a: Column, b: Column) -> Column:
-        left, right = F.get(keys, a), F.get(keys, b)
-        equal = F.shiftright(left, PLACE_BITS) == F.shiftright(right, PLACE_BITS)
-        for k in range(3):
-            equal = equal & (
-                F.get(words, (left.bitwiseAND(place) + k).cast("int")) == F.get(words, (right.bitwiseAND(place) + k).cast("int"))
-            )
-        return equal
-
-    repeated = F.filter(
-        F.sequence(F.lit(0), last), lambda i: ((i > 0) & same(i, i - 1)) | ((i < last) & same(i, i + 1))
-    )
-    return F.when(last >= 1, F.transform(repeated, lambda i: F.get(keys, i).bitwiseAND(place).cast("int")))
+        left, right = F.get(phrases, a), F.get(phrases, b)
+        return (left["hash"] == right["hash"]) & (left["words"] == right["words"])
+
+    repeated = F.filter(F.sequence(F.lit(0), last), lambda i: ((i > 0) & same(i, i - 1)) | ((i < last) & same(i, i + 1)))
+    return F.when(last >= 1, F.transform(repeated, lambda i: F.get(phrases, i)["place"]))
 
 
-def quality_ledger(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def quality_ledger(docs: DataFrame, key: str = "doc_id", text: str = "text", phrase_hash: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
     """Measure every document and evaluate every rule once.
 
-    A null text has no words. Rows that repeat an id are measured each on their own; texts
-    of more than 16,777,216 words are beyond the range of the phrase keys.
+    A null text has no words. Rows that repeat an id are measured each on their own.
+    ``phrase_hash`` only speeds up the search for repeated phrases.
 
     Returns the key, the measurements and ``failed``, the bits of the rules that failed.
     """
@@ -79,12 +70,13 @@ def quality_ledger(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         F.regexp_count("body", F.lit(r"\p{Lu}")).cast("long").alias("n_upper"),
         F.filter(F.split("body", "\n"), lambda line: line.rlike(WORD_PATTERN)).alias("lines"),
     )
-    phrase = F.transform(
-        F.sequence(F.lit(0), F.size("words") - 3),
-        lambda i: F.shiftleft(F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2)), PLACE_BITS).bitwiseOR(i.cast("long")),
-    )
-    rows = rows.withColumn("keys", F.when(F.size("words") >= 3, F.sort_array(phrase)))
-    rows = rows.withColumn("places", F.sort_array(_repeated_phrase_words()))
+
+    def phrase(i: Column) -> Column:
+        three = F.concat_ws(" ", F.get("words", i), F.get("words", i + 1), F.get("words", i + 2))
+        return F.struct(phrase_hash(three).alias("hash"), three.alias("words"), i.alias("place"))
+
+    rows = rows.withColumn("phrases", F.when(F.size("words") >= 3, F.sort_array(F.transform(F.sequence(F.lit(0), F.size("words") - 3), phrase))))
+    rows = rows.withColumn("places", F.sort_array(_repeated_places()))
     # A phrase covers three words, or fewer where the next repeated phrase begins within it.
     covered = F.aggregate(
         F.sequence(F.lit(1), F.size("places")), F.lit(0).cast("long"),

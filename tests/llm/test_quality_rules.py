@@ -1,6 +1,8 @@
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from recallkit.llm.quality_rules import POLICIES, ablations, passes, quality_ledger, rule_bits
 from tests.llm.corpora import corpus, frame
 
@@ -20,6 +22,14 @@ def test_measurements_match_a_plain_count(spark):
     assert {r[0]: tuple(r[1:]) for r in found} == {i: measured(text) for i, text in rows}
 
 
+def test_repeats_are_found_among_phrases_that_share_a_hash(spark):
+    rows = corpus(seed=3)
+    docs = frame(spark, rows)
+    for few_hashes in (lambda phrase: F.lit(7), lambda phrase: F.length(phrase) % 3):
+        found = quality_ledger(docs, phrase_hash=few_hashes).select("doc_id", "n_repeat_words").collect()
+        assert {r[0]: r[1] for r in found} == {i: measured(text)[4] for i, text in rows}
+
+
 def test_bits_policies_and_ablations_agree(spark):
     ledger = quality_ledger(frame(spark, corpus())).cache()
     rows = ledger.collect()
