@@ -16,6 +16,7 @@ wins. Both detectors score a text in the same pass over its n-grams.
 
 from __future__ import annotations
 
+import hashlib
 import math
 from dataclasses import dataclass
 
@@ -98,6 +99,12 @@ class Detectors:
         """Both labels for each distinct text: ``text_col``, ``primary``, ``fallback``."""
         return score_texts(texts, self, text_col)
 
+    @property
+    def version(self) -> str:
+        """A name for the trained models, which changes with the phrases they learned from."""
+        trained = (self.languages, self.primary_sizes, self.fallback_sizes, self.primary_unseen, self.fallback_unseen)
+        return hashlib.md5(repr(trained).encode()).hexdigest()
+
     @property
     def sizes(self) -> tuple[int, ...]:
         return tuple(sorted(set(self.primary_sizes) | set(self.fallback_sizes)))
@@ -332,19 +339,35 @@ def detect_cascade(
     )
 
 
+def tag_key(flds: Column, detectors: Detectors) -> Column:
+    """A digest that names a field string's tags by these detectors; NULL for a NULL string."""
+    return F.md5(F.concat(F.lit(detectors.version + "\x1f"), flds))
+
+
+def new_tags(rows: DataFrame, detectors: Detectors, flds: str = "flds",
+             allowed: tuple[str, ...] = DEFAULT_ALLOWED) -> DataFrame:
+    """``word`` and ``language`` of each distinct ``tag`` (see ``tag_key``) of the rows.
+
+    Field strings can be whole articles, so they are never keys of a grouping or join.
+    """
+    distinct = rows.where(F.col("tag").isNotNull()).groupBy("tag").agg(F.first(flds).alias(flds))
+    return detect_cascade(distinct, detectors, key="tag", flds=flds, allowed=allowed).select("tag", "word", "language")
+
+
+def with_tags(rows: DataFrame, tags: DataFrame) -> DataFrame:
+    """Rows with the ``word`` and ``language`` of their ``tag``, which goes; 'NULL' for both without one."""
+    return rows.join(tags, "tag", "left").select(
+        *[c for c in rows.columns if c != "tag"],
+        F.coalesce("word", F.lit(UNKNOWN)).alias("word"), F.coalesce("language", F.lit(UNKNOWN)).alias("language"),
+    )
+
+
 def tag_field_strings(rows: DataFrame, detectors: Detectors, flds: str = "flds",
                       allowed: tuple[str, ...] = DEFAULT_ALLOWED) -> DataFrame:
     """Add ``word`` and ``language`` to rows from their field string.
 
-    Each distinct field string is tagged once and joined back, so equal strings always get
-    equal results. NULL field strings get 'NULL' for both.
+    Each distinct field string is tagged once, so equal strings always get equal results.
+    NULL field strings get 'NULL' for both.
     """
-    distinct = rows.select(F.col(flds).alias("_flds")).where(F.col("_flds").isNotNull()).distinct()
-    tagged = detect_cascade(distinct, detectors, key="_flds", flds="_flds", allowed=allowed)
-    tagged = tagged.select("_flds", F.col("word").alias("_word"), F.col("language").alias("_lang"))
-    joined = rows.join(tagged, rows[flds] == tagged["_flds"], "left")
-    return joined.select(
-        *[c for c in rows.columns],
-        F.coalesce("_word", F.lit(UNKNOWN)).alias("word"),
-        F.coalesce("_lang", F.lit(UNKNOWN)).alias("language"),
-    )
+    rows = rows.withColumn("tag", tag_key(F.col(flds), detectors))
+    return with_tags(rows, new_tags(rows, detectors, flds, allowed))

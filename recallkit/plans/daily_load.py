@@ -57,22 +57,21 @@ def _exported(rows: DataFrame, before: dt.datetime | None) -> DataFrame:
     return rows if before is None else rows.where(F.col("exported_at") < F.lit(before))
 
 
-def load_reviews(spark: SparkSession, root: str, wh: Warehouse, before: dt.datetime | None = None) -> DataFrame:
+def load_reviews(wh: Warehouse, reviews: DataFrame, before: dt.datetime | None = None) -> DataFrame:
     """Replay the review loads of every export date into ``wh``; returns the review table.
 
     With ``before``, here and in the loads below, only exports before that instant are replayed.
     """
     marks = wh.read_marks()
     start = start_mark(marks, "revlog")
-    arrivals = rp.review_arrivals(_exported(inputs.reviews(spark, root), before))
+    arrivals = rp.review_arrivals(_exported(reviews, before))
     judged, timeline = rp.replay_review_runs(arrivals, start)
     batch = transform_reviews(judged.where("loaded"))
     data = upsert(wh.read("raw_revlog"), batch, "id")
     return _store(wh, "raw_revlog", data, marks, "revlog", _final_mark(timeline, start))
 
 
-def _load_versions(spark: SparkSession, versions: DataFrame, wh: Warehouse, name: str,
-                   table: str, conform) -> DataFrame:
+def _load_versions(versions: DataFrame, wh: Warehouse, name: str, table: str, conform) -> DataFrame:
     marks = wh.read_marks()
     start = start_mark(marks, name)
     loaded, timeline = rp.replay_version_runs(versions, start)
@@ -81,36 +80,33 @@ def _load_versions(spark: SparkSession, versions: DataFrame, wh: Warehouse, name
     return _store(wh, table, data, marks, name, _final_mark(timeline, start))
 
 
-def load_cards(spark: SparkSession, root: str, wh: Warehouse, before: dt.datetime | None = None) -> DataFrame:
-    versions = _exported(inputs.card_versions(spark, root), before)
-    return _load_versions(spark, versions, wh, "cards", "raw_cards", transform_cards)
+def load_cards(wh: Warehouse, versions: DataFrame, before: dt.datetime | None = None) -> DataFrame:
+    return _load_versions(_exported(versions, before), wh, "cards", "raw_cards", transform_cards)
 
 
-def load_notes(spark: SparkSession, root: str, wh: Warehouse, dets: Detectors | None = None,
-               before: dt.datetime | None = None) -> DataFrame:
-    dets = dets or inputs.detectors(spark, root)
-    return _load_versions(spark, _exported(inputs.note_versions(spark, root), before), wh, "notes", "raw_notes",
-                          lambda rows: inputs.warehouse_notes(rows, dets))
+def load_notes(wh: Warehouse, versions: DataFrame, dets: Detectors, before: dt.datetime | None = None) -> DataFrame:
+    return _load_versions(_exported(versions, before), wh, "notes", "raw_notes",
+                          lambda rows: inputs.warehouse_notes(rows, dets, wh))
 
 
 def incremental_load_reviews(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
-    return load_reviews(spark, root, _warehouse(spark, root, warehouse_root))
+    return load_reviews(_warehouse(spark, root, warehouse_root), inputs.reviews(spark, root))
 
 
 def incremental_load_cards(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
-    return load_cards(spark, root, _warehouse(spark, root, warehouse_root))
+    return load_cards(_warehouse(spark, root, warehouse_root), inputs.card_versions(spark, root))
 
 
 def incremental_load_notes(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
-    return load_notes(spark, root, _warehouse(spark, root, warehouse_root))
+    return load_notes(_warehouse(spark, root, warehouse_root), inputs.note_versions(spark, root), inputs.detectors(spark, root))
 
 
 def incremental_load_marks(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
     """The mark table after replaying the loads of reviews, cards and notes."""
     wh = _warehouse(spark, root, warehouse_root)
-    load_reviews(spark, root, wh)
-    load_cards(spark, root, wh)
-    load_notes(spark, root, wh)
+    load_reviews(wh, inputs.reviews(spark, root))
+    load_cards(wh, inputs.card_versions(spark, root))
+    load_notes(wh, inputs.note_versions(spark, root), inputs.detectors(spark, root))
     return wh.read_marks()
 
 
@@ -154,7 +150,7 @@ def missed_note_updates(spark: SparkSession, root: str) -> DataFrame:
 def replay_after_lost_marks(spark: SparkSession, root: str) -> DataFrame:
     """After the daily card loads, reset every mark to 0 and run the load once more."""
     wh = _warehouse(spark, root, None)
-    load_cards(spark, root, wh)
+    load_cards(wh, inputs.card_versions(spark, root))
     reset = wh.read_marks().select(
         "table_name",
         F.when(F.col("table_name").isin(list(TRACKED_TABLES)), F.lit(0).cast("long"))
@@ -179,14 +175,13 @@ def run_version_load(wh: Warehouse, versions: DataFrame, name: str, table: str,
     mark = start_mark(marks, name)
     versions = _exported(versions, _end_of(run_day)).where(F.col("mod") > F.lit(mark))
     batch = conform(newest_versions(versions, count_versions=False))
-    data = upsert(wh.read(table), batch, "id")
-    wh.write(table, data)
-    stored = wh.read(table)
-    top = stored.agg(F.max("modif_date").alias("m")).collect()[0]["m"]
+    # Rows loaded earlier are not past the mark, so what was written now decides the new one.
+    written = wh.written(table, wh.upsert(table, batch, ["id"], upsert))
+    top = written.agg(F.max("modif_date").alias("m")).collect()[0]["m"]
     new_mark = max(mark, int(top)) if top is not None else mark
     values = marks.sparkSession.createDataFrame([(name, new_mark)], "table_name string, value long")
     wh.write_marks(mk.advance_marks(marks, values))
-    return stored
+    return wh.read(table)
 
 
 def run_review_load(wh: Warehouse, review_log: DataFrame, run_day: dt.date | None = None,
@@ -203,12 +198,9 @@ def run_review_load(wh: Warehouse, review_log: DataFrame, run_day: dt.date | Non
     batch = transform_reviews(distinct_reviews(visible).drop("first_exported_at", "last_exported_at", "copies"))
     batch = batch.cache()  # one day's reviews, used to find the touched months and to merge
     wh.upsert("raw_revlog", batch, ["id"], upsert_reviews)
+    top = batch.agg(F.max("id").alias("m")).collect()[0]["m"]
     batch.unpersist()
     if store_mark:
-        # Review ids are their times, so the table's largest id is in its newest month.
-        months = wh.partitions("raw_revlog")
-        newest = wh.read("raw_revlog", partitions=months[-1:]) if months else wh.read("raw_revlog")
-        top = newest.agg(F.max("id").alias("m")).collect()[0]["m"]
         new_mark = max(mark, int(top)) if top is not None else mark
         values = marks.sparkSession.createDataFrame([("revlog", new_mark)], "table_name string, value long")
         wh.write_marks(mk.advance_marks(marks, values))

@@ -6,19 +6,27 @@ distinct reviews, newest card and note versions, trained detectors and tagged no
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recallkit.operators.language import (
     Detectors,
     clean_phrases,
+    new_tags,
     tag_field_strings,
+    tag_key,
     train_detectors,
+    with_tags,
 )
 from recallkit.operators.normalize import transform_reviews
 from recallkit.operators.report import card_note_dimension, stage_reviews
+from recallkit.operators.upsert import upsert
 from recallkit.operators.versions import distinct_reviews, newest_versions
+from recallkit.session import modified_at
 from recallkit.sources.exports import scan_table
+from recallkit.sources.warehouse import Warehouse
 
 # Share of labelled phrases held out of training: phrase ids divisible by this.
 HOLDOUT_MODULUS = 5
@@ -40,6 +48,18 @@ def load_marks(spark: SparkSession, root: str) -> DataFrame:
     return scan_table(spark, root, "load_marks")
 
 
+class Exports(NamedTuple):
+    """The rows that the daily job loads, as delivered."""
+
+    reviews: DataFrame
+    cards: DataFrame
+    notes: DataFrame
+
+
+def exports(spark: SparkSession, root: str) -> Exports:
+    return Exports(reviews(spark, root), card_versions(spark, root), note_versions(spark, root))
+
+
 def current_cards(spark: SparkSession, root: str) -> DataFrame:
     """Newest version of every card."""
     return newest_versions(card_versions(spark, root))
@@ -67,24 +87,36 @@ def held_out_phrases(spark: SparkSession, root: str) -> DataFrame:
     return phrases.where(F.col("phrase_id") % HOLDOUT_MODULUS == 0)
 
 
-_TRAINED: dict[tuple[int, str], Detectors] = {}
+_TRAINED: dict[tuple[str, str, int], Detectors] = {}
 
 
 def detectors(spark: SparkSession, root: str) -> Detectors:
     """Primary and fallback detectors trained on the collection's labelled phrases.
 
-    Training runs once per session and collection; later jobs reuse the written gram
-    table, as a deployed job would load its trained model instead of retraining it.
+    Training runs once per application and state of the phrases; later jobs reuse the written
+    gram table, as a deployed job would load its trained model instead of retraining it.
     """
-    key = (id(spark.sparkContext._jsc), root.rstrip("/"))
+    phrases = f"{root.rstrip('/')}/labelled_phrases.parquet"
+    key = (spark.sparkContext.applicationId, phrases, modified_at(spark, phrases))
     if key not in _TRAINED:
         _TRAINED[key] = train_detectors(training_phrases(spark, root))
     return _TRAINED[key]
 
 
-def warehouse_notes(notes: DataFrame, dets: Detectors) -> DataFrame:
-    """Notes in warehouse form (``id``, ``modif_date``, ``word``, ``language``)."""
-    tagged = tag_field_strings(notes.select("id", "mod", "flds"), dets)
+def warehouse_notes(notes: DataFrame, dets: Detectors, wh: Warehouse | None = None) -> DataFrame:
+    """Notes in warehouse form (``id``, ``modif_date``, ``word``, ``language``).
+
+    With a warehouse, the tags of field strings are kept there, and only strings that it has
+    not seen before are tagged.
+    """
+    notes = notes.select("id", "mod", "flds")
+    if wh is None:
+        tagged = tag_field_strings(notes, dets)
+    else:
+        keyed = notes.withColumn("tag", tag_key(F.col("flds"), dets))
+        unseen = keyed.join(wh.read("field_tags").select("tag"), "tag", "left_anti")
+        wh.upsert("field_tags", new_tags(unseen, dets), ["tag"], lambda known, new: upsert(known, new, "tag"))
+        tagged = with_tags(keyed.drop("flds"), wh.read("field_tags"))
     return tagged.select(
         F.col("id").cast("long").alias("id"),
         F.col("mod").cast("long").alias("modif_date"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from recallkit.operators.normalize import transform_cards, transform_reviews
 from recallkit.operators.upsert import upsert
 from recallkit.operators.versions import distinct_reviews, newest_versions
 from recallkit.plans import inputs
-from recallkit.sources.warehouse import Warehouse
+from recallkit.sources.warehouse import PARTITIONED, Warehouse
 
 REJECTED_TABLE = "rejected_rows"
 
@@ -27,25 +29,37 @@ def _split(rows: DataFrame, table: str, cursor: str, parent: Column) -> tuple[Da
     return rows.where(~bad), rejected
 
 
-def load_with_quarantine(wh: Warehouse, reviews: DataFrame, cards: DataFrame, notes: DataFrame,
-                         detectors: Detectors) -> DataFrame:
-    """Load raw exports into ``wh`` and return the rows set aside, one per source row.
+def set_aside(wh: Warehouse, exports: inputs.Exports) -> inputs.Exports:
+    """Store the rows that no keyed load can place, with the reason, and return all others.
 
-    A row needs an id, and a card or note version also a modification time. Rows without them
-    are stored in a table of their own before anything is loaded; all others are upserted.
+    A row needs an id, and a card or note version also a modification time. The rows set aside
+    are stored by export day. A run replaces the last stored day and those after it, so each row
+    is stored once, also when a day is run again.
     """
-    reviews, bad_reviews = _split(reviews, "review_log", "id", F.col("cid"))
-    cards, bad_cards = _split(cards, "card_versions", "mod", F.col("nid"))
-    notes, bad_notes = _split(notes, "note_versions", "mod", F.lit(None))
+    reviews, bad_reviews = _split(exports.reviews, "review_log", "id", F.col("cid"))
+    cards, bad_cards = _split(exports.cards, "card_versions", "mod", F.col("nid"))
+    notes, bad_notes = _split(exports.notes, "note_versions", "mod", F.lit(None))
     rejected = bad_reviews.unionByName(bad_cards).unionByName(bad_notes)
-    wh.write(REJECTED_TABLE, rejected)
+    stored = wh.partitions(REJECTED_TABLE)
+    if stored:
+        last = dt.datetime.strptime(f"{stored[-1]} +0000", "%Y%m%d %z")
+        rejected = rejected.where(F.col("exported_at") >= F.lit(last))
+    day = PARTITIONED[REJECTED_TABLE]
+    days = [r[0] for r in rejected.select(day(rejected)).distinct().collect()]
+    if days:
+        wh.replace(REJECTED_TABLE, rejected, days)
+    return inputs.Exports(reviews, cards, notes)
+
 
+def load_with_quarantine(wh: Warehouse, exports: inputs.Exports, detectors: Detectors) -> DataFrame:
+    """Load raw exports into ``wh`` and return the rows set aside, one per source row."""
     wh.init_tables()
+    reviews, cards, notes = set_aside(wh, exports)
     batches = {
         "raw_revlog": transform_reviews(distinct_reviews(reviews)),
         "raw_cards": transform_cards(newest_versions(cards, count_versions=False)),
-        "raw_notes": inputs.warehouse_notes(newest_versions(notes, count_versions=False), detectors),
+        "raw_notes": inputs.warehouse_notes(newest_versions(notes, count_versions=False), detectors, wh),
     }
     for name, batch in batches.items():
-        wh.write(name, upsert(wh.read(name), batch))
-    return wh.read(REJECTED_TABLE, rejected.schema)
+        wh.upsert(name, batch, ["id"], upsert)
+    return wh.read(REJECTED_TABLE)

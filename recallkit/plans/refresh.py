@@ -14,9 +14,10 @@ from recallkit.operators.sizing import checked_broadcast
 from recallkit.operators.upsert import upsert_cards, upsert_notes, upsert_reviews
 from recallkit.operators.versions import distinct_reviews, newest_versions
 from recallkit.plans import daily_load, inputs
+from recallkit.plans.quarantine import set_aside
 from recallkit.plans.reporting import assert_unique_reviews, write_table
 from recallkit.session import new_run_dir
-from recallkit.sources.warehouse import Warehouse
+from recallkit.sources.warehouse import PARTITIONED, Warehouse
 
 UTC = dt.timezone.utc
 # Cut between the existing table and the batch in the upsert examples.
@@ -77,29 +78,37 @@ def rebuild_derived(wh: Warehouse) -> DataFrame:
     return wh.read("report", report.schema)
 
 
-def daily_refresh(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
-    """Initialise the warehouse if needed, run the loads, then rebuild staging and report.
+def refresh_exports(wh: Warehouse, exports: inputs.Exports, dets: Detectors) -> DataFrame:
+    """Replay the daily job of every export date, with rows that lack a key or cursor set aside.
 
     A failing load raises before anything is rebuilt, so the derived tables never mix
     stale and fresh data.
     """
-    wh = daily_load._warehouse(spark, root, warehouse_root)
-    dets = inputs.detectors(spark, root)
-    daily_load.load_reviews(spark, root, wh)
-    daily_load.load_cards(spark, root, wh)
-    daily_load.load_notes(spark, root, wh, dets)
+    reviews, cards, notes = set_aside(wh, exports)
+    daily_load.load_reviews(wh, reviews)
+    daily_load.load_cards(wh, cards)
+    daily_load.load_notes(wh, notes, dets)
     return rebuild_derived(wh)
 
 
-def run_refresh(spark: SparkSession, root: str, wh: Warehouse, dets: Detectors) -> DataFrame:
+def daily_refresh(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """The report after the daily job has run for every export date, in a warehouse made if absent."""
+    wh = daily_load._warehouse(spark, root, warehouse_root)
+    return refresh_exports(wh, inputs.exports(spark, root), inputs.detectors(spark, root))
+
+
+def run_refresh(wh: Warehouse, exports: inputs.Exports, dets: Detectors, run_day: dt.date | None = None) -> DataFrame:
     """One run of the daily job: load what is past the stored marks, then rebuild the report.
 
-    The marks reach the export scans as filters. A failing load raises before anything is rebuilt.
+    The marks reach the export scans as filters. Rows that lack a key or cursor are set aside.
+    With ``run_day``, later exports are left for later runs. A failing load raises before
+    anything is rebuilt.
     """
-    daily_load.run_review_load(wh, inputs.reviews(spark, root))
-    daily_load.run_version_load(wh, inputs.card_versions(spark, root), "cards", "raw_cards", transform_cards)
-    daily_load.run_version_load(wh, inputs.note_versions(spark, root), "notes", "raw_notes",
-                                lambda rows: inputs.warehouse_notes(rows, dets))
+    end = daily_load._end_of(run_day)
+    reviews, cards, notes = set_aside(wh, inputs.Exports(*[daily_load._exported(rows, end) for rows in exports]))
+    daily_load.run_review_load(wh, reviews)
+    daily_load.run_version_load(wh, cards, "cards", "raw_cards", transform_cards)
+    daily_load.run_version_load(wh, notes, "notes", "raw_notes", lambda rows: inputs.warehouse_notes(rows, dets, wh))
     return rebuild_derived(wh)
 
 
@@ -107,65 +116,67 @@ def catch_up_refresh(spark: SparkSession, root: str, warehouse_root: str | None
                      outage: dt.datetime = VERSION_CUT) -> DataFrame:
     """The report after daily loads up to an outage and one single run once all exports are there."""
     wh = daily_load._warehouse(spark, root, warehouse_root)
-    dets = inputs.detectors(spark, root)
-    daily_load.load_reviews(spark, root, wh, before=outage)
-    daily_load.load_cards(spark, root, wh, before=outage)
-    daily_load.load_notes(spark, root, wh, dets, before=outage)
-    return run_refresh(spark, root, wh, dets)
-
-
-def _staging_as_of(spark: SparkSession, root: str, dets: Detectors, cut: dt.datetime | None) -> DataFrame:
-    reviews = inputs.reviews(spark, root)
-    cards = inputs.card_versions(spark, root)
-    notes = inputs.note_versions(spark, root)
-    if cut is not None:
-        reviews = reviews.where(F.col("exported_at") < F.lit(cut))
-        cards = cards.where(F.col("exported_at") < F.lit(cut))
-        notes = notes.where(F.col("exported_at") < F.lit(cut))
-    dim = rep.card_note_dimension(
-        transform_cards(newest_versions(cards, count_versions=False)),
-        inputs.warehouse_notes(newest_versions(notes, count_versions=False), dets),
-    )
-    return rep.stage_reviews(transform_reviews(distinct_reviews(reviews)), dim)
-
-
-def touched_notes(spark: SparkSession, root: str, cut: dt.datetime) -> DataFrame:
-    """Notes whose report rows may differ after rows exported from ``cut`` on.
-
-    A note is touched when it gains a review, when it or one of its cards (before or
+    exports, dets = inputs.exports(spark, root), inputs.detectors(spark, root)
+    daily_load.load_reviews(wh, exports.reviews, before=outage)
+    daily_load.load_cards(wh, exports.cards, before=outage)
+    daily_load.load_notes(wh, exports.notes, dets, before=outage)
+    return run_refresh(wh, exports, dets)
+
+
+def _touched_by(exports: inputs.Exports, cut: dt.datetime) -> DataFrame:
+    """Notes (``note_id``) whose report rows may differ after rows exported from ``cut`` on.
+
+    A note is touched when it gains a review, or when it or one of its cards (before or
     after the change) has a row exported since the cut.
     """
-    reviews = inputs.reviews(spark, root)
-    cards = inputs.card_versions(spark, root)
-    notes = inputs.note_versions(spark, root)
-    new_cids = reviews.where(F.col("exported_at") >= F.lit(cut)).select(F.col("cid").alias("id")).distinct()
-    changed_cards = cards.where(F.col("exported_at") >= F.lit(cut)).select("id").distinct()
-    card_ids = new_cids.unionByName(changed_cards).distinct()
-    old_nid = newest_versions(cards.where(F.col("exported_at") < F.lit(cut)), count_versions=False)
-    new_nid = newest_versions(cards, count_versions=False)
-    via_cards = (
-        old_nid.join(changed_cards, "id", "left_semi").select(F.col("nid").alias("note_id"))
-        .unionByName(new_nid.join(card_ids, "id", "left_semi").select(F.col("nid").alias("note_id")))
-    )
-    changed_notes = notes.where(F.col("exported_at") >= F.lit(cut)).select(F.col("id").alias("note_id"))
-    return via_cards.unionByName(changed_notes).where(F.col("note_id").isNotNull()).distinct()
+    since = F.col("exported_at") >= F.lit(cut)
+    changed = exports.cards.where(since).select("id").distinct()
+    reviewed = exports.reviews.where(since).select(F.col("cid").alias("id")).distinct()
+    versions = exports.cards.select("id", "nid", "mod", "exported_at")
+    old = newest_versions(versions.where(~since), count_versions=False).join(changed, "id", "left_semi")
+    new = newest_versions(versions, count_versions=False).join(changed.union(reviewed).distinct(), "id", "left_semi")
+    notes = old.select(F.col("nid").alias("note_id")).union(new.select("nid")).union(exports.notes.where(since).select("id"))
+    return notes.where(F.col("note_id").isNotNull()).distinct()
+
+
+def _report_of(exports: inputs.Exports, dets: Detectors, notes: DataFrame | None = None) -> DataFrame:
+    """The report over all exports, or only of some notes (``note_id``).
+
+    Reviews are first cut down to the cards of these notes, so nothing else is staged.
+    """
+    cards = newest_versions(exports.cards.select("id", "nid", "mod", "exported_at"), count_versions=False)
+    cards, texts, reviews = cards.select("id", F.col("nid").alias("note_id")), exports.notes, exports.reviews
+    if notes is not None:
+        cards = cards.join(notes, "note_id", "left_semi").select("id", "note_id")
+        texts = texts.join(notes, texts["id"] == notes["note_id"], "left_semi")
+        reviews = reviews.join(cards, reviews["cid"] == cards["id"], "left_semi")
+    words = inputs.warehouse_notes(newest_versions(texts, count_versions=False), dets)
+    staged = rep.stage_reviews(transform_reviews(distinct_reviews(reviews)), rep.card_note_dimension(cards, words))
+    return rep.review_report(write_table(staged, new_run_dir(staged.sparkSession, "staging")))
+
+
+def refresh_touched_notes(wh: Warehouse, exports: inputs.Exports, dets: Detectors, cut: dt.datetime) -> DataFrame:
+    """Bring the stored report by note up to date with the rows exported from ``cut`` on.
+
+    The report lies in buckets of notes. Only buckets with a touched note are written anew, and
+    only touched notes are computed anew.
+    """
+    touched = checked_broadcast(_touched_by(exports, cut))
+    bucket = PARTITIONED["report_by_note"]
+    buckets = [r[0] for r in touched.select(bucket(touched)).distinct().collect()]
+    if buckets:
+        rebuilt = _report_of(exports, dets, touched)
+        kept = wh.read("report_by_note", rebuilt.schema, partitions=buckets).join(touched, "note_id", "left_anti")
+        wh.replace("report_by_note", kept.unionByName(rebuilt), buckets)
+    return wh.read("report_by_note")
 
 
 def refresh_report_for_touched_notes(spark: SparkSession, root: str, cut: dt.datetime = VERSION_CUT) -> DataFrame:
-    """Build the report from rows exported before ``cut``, then rewrite only touched notes."""
-    dets = inputs.detectors(spark, root)
+    """Build the report from rows exported before ``cut``, then bring only touched notes up to date."""
+    exports, dets = inputs.exports(spark, root), inputs.detectors(spark, root)
     wh = Warehouse(spark, new_run_dir(spark, "warehouse"))
-    first = rep.review_report(write_table(_staging_as_of(spark, root, dets, cut),
-                                          new_run_dir(spark, "staging")))
-    wh.write("report", first)
-    previous = wh.read("report", first.schema)
-
-    touched = checked_broadcast(touched_notes(spark, root, cut))
-    staging = write_table(_staging_as_of(spark, root, dets, None), new_run_dir(spark, "staging"))
-    rebuilt = rep.review_report(staging.join(touched, "note_id", "left_semi"))
-    kept = previous.join(touched, "note_id", "left_anti")
-    wh.write("report", kept.unionByName(rebuilt))
-    return wh.read("report", first.schema)
+    wh.write("report_by_note", _report_of(inputs.Exports(*[daily_load._exported(rows, cut) for rows in exports]), dets))
+    return refresh_touched_notes(wh, exports, dets, cut)
 
 
 # Reference statement of the card upsert in DuckDB SQL (session time zone UTC).

@@ -123,11 +123,30 @@ RAW_NOTES = _schema(
 
 MARKS = LOAD_MARKS
 
+# What the detectors found in a field string, by the string's digest.
+FIELD_TAGS = _schema(
+    ("tag", StringType()),
+    ("word", StringType()),
+    ("language", StringType()),
+)
+
+# Source rows that a load set aside, with the reason.
+REJECTED_ROWS = _schema(
+    ("table_name", StringType()),
+    ("reason", StringType()),
+    ("id", LongType()),
+    ("mod", LongType()),
+    ("parent_id", LongType()),
+    ("exported_at", TimestampType()),
+)
+
 WAREHOUSE_SCHEMAS = {
     "raw_revlog": RAW_REVLOG,
     "raw_cards": RAW_CARDS,
     "raw_notes": RAW_NOTES,
     "etl_high_watermarks": MARKS,
+    "field_tags": FIELD_TAGS,
+    "rejected_rows": REJECTED_ROWS,
 }
 
 # Names under which the marks of the three source tables are stored.

@@ -47,6 +47,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file or folder last changed, in epoch milliseconds."""
+    fs, hpath = _jvm_path(spark, path)
+    return fs.getFileStatus(hpath).getModificationTime()
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the direct children of a folder; empty when it does not exist."""
     fs, hpath = _jvm_path(spark, path)

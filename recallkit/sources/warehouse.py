@@ -9,19 +9,25 @@ simply takes the next version number. One writer per table is assumed.
 The review table is partitioned by review month (reviews are keyed by their time, so a
 day's batch lands in one or two months). A keyed upsert into it writes a version that
 holds only the months the batch touches; readers take every month from the newest
-version that has it, starting from the newest full version. Other tables are small
-dimensions and are rewritten whole.
+version that has it, starting from the newest full version. The report by note and the rows
+that loads set aside are stored in partitions too.
+
+An upsert of cards, notes or tags writes a version that holds only the batch. Readers lay
+these changes over the newest full version, and every so many changes the table is written in
+full again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from recallkit.functions.units import utc_date_of_millis
+from recallkit.functions.units import utc_date, utc_date_of_millis
+from recallkit.operators.upsert import one_row_per_key, upsert
 from recallkit.schemas import MARKS, WAREHOUSE_SCHEMAS
 from recallkit.session import list_children, path_exists, write_marker
 
@@ -35,8 +41,25 @@ def _review_month(df: DataFrame) -> Column:
     return (F.year(day) * 100 + F.month(day)).cast("int")
 
 
+def _note_bucket(df: DataFrame) -> Column:
+    return F.pmod(F.xxhash64(df["note_id"]), F.lit(NOTE_BUCKETS)).cast("int")
+
+
+def _export_day(df: DataFrame) -> Column:
+    day = utc_date(df["exported_at"])
+    return (F.year(day) * 10_000 + F.month(day) * 100 + F.day(day)).cast("int")
+
+
+# Parts of the report by note, each replaced on its own.
+NOTE_BUCKETS = 32
 # Tables stored in partitions, with the expression that gives each row its partition.
-PARTITIONED: dict[str, Callable[[DataFrame], Column]] = {"raw_revlog": _review_month}
+PARTITIONED: dict[str, Callable[[DataFrame], Column]] = {
+    "raw_revlog": _review_month, "report_by_note": _note_bucket, "rejected_rows": _export_day,
+}
+# Tables whose upserts are stored as changes, with their key.
+CHANGED = {"raw_cards": "id", "raw_notes": "id", "field_tags": "tag"}
+# Changes that may lie over a full version before the next upsert writes the table in full.
+MOST_CHANGES = 20
 
 
 class Warehouse:
@@ -87,10 +110,13 @@ class Warehouse:
         self._parts[name] = (tuple(versions), paths)
         return dict(paths)
 
-    def _list_partitions(self, name: str, versions: list[int]) -> dict[str, str]:
+    def _last_full(self, name: str, versions: list[int]) -> int:
         marked = set(list_children(self.spark, f"{self.table_dir(name)}/{_FULL}"))
         full = [v for v in versions if f"{_PREFIX}{v:08d}" in marked]
-        start = full[-1] if full else versions[0]
+        return full[-1] if full else versions[0]
+
+    def _list_partitions(self, name: str, versions: list[int]) -> dict[str, str]:
+        start = self._last_full(name, versions)
         paths: dict[str, str] = {}
         for v in versions:
             if v < start:
@@ -131,8 +157,22 @@ class Warehouse:
             if not paths:
                 return self.spark.createDataFrame([], schema)
             return reader.parquet(*sorted(paths.values()))
+        if name in CHANGED:
+            first = self._last_full(name, versions)
+            table = reader.parquet(self.version_dir(name, first))
+            changes = [
+                reader.parquet(self.version_dir(name, v)).withColumn("_version", F.lit(v)) for v in versions if v > first
+            ]
+            if changes:
+                newest = one_row_per_key(reduce(DataFrame.unionByName, changes), [CHANGED[name]], ["_version"])
+                table = upsert(table, newest.drop("_version"), CHANGED[name])
+            return table
         return reader.parquet(self.version_dir(name, versions[-1]))
 
+    def written(self, name: str, version: int) -> DataFrame:
+        """What one committed version holds by itself."""
+        return self.spark.read.schema(WAREHOUSE_SCHEMAS[name]).parquet(self.version_dir(name, version))
+
     def _next_version(self, name: str) -> int:
         """A number above all used ones, those of failed full writes included.
 
@@ -143,14 +183,19 @@ class Warehouse:
                   if m.startswith(_PREFIX)]
         return max([0, *self._all_versions(name), *marked]) + 1
 
+    def _by_partition(self, name: str, rows: DataFrame) -> DataFrame:
+        """Rows with their partition, dealt by it so that each gets few files; large ones are split."""
+        return rows.withColumn(_PART, PARTITIONED[name](rows)).hint("rebalance", _PART)
+
     def write(self, name: str, df: DataFrame) -> int:
         """Commit ``df`` as the complete next version of ``name`` and return its number."""
         version = self._next_version(name)
         path = self.version_dir(name, version)
-        if name in PARTITIONED:
+        if name in PARTITIONED or name in CHANGED:
             # Marked as full before the data lands; only a committed version counts.
             write_marker(self.spark, f"{self.table_dir(name)}/{_FULL}/{_PREFIX}{version:08d}")
-            df.withColumn(_PART, PARTITIONED[name](df)).write.partitionBy(_PART).parquet(path)
+        if name in PARTITIONED:
+            self._by_partition(name, df).write.partitionBy(_PART).parquet(path)
             self._parts.pop(name, None)
         else:
             df.write.mode("errorifexists").parquet(path)
@@ -158,11 +203,20 @@ class Warehouse:
         return version
 
     def upsert(self, name: str, batch: DataFrame, keys: list[str], merge) -> int:
-        """Commit ``merge(current, batch)`` as the next version.
+        """Commit ``merge(current, batch)`` as the next version and return its number.
 
+        Of tables in ``CHANGED`` the version mostly holds the batch alone, merged with nothing.
         For a partitioned table only the partitions holding batch keys are read and
         rewritten; their number is collected to the driver (one value per partition).
         """
+        if name in CHANGED and self.exists(name):
+            versions = self.committed_versions(name)
+            if versions[-1] - self._last_full(name, versions) < MOST_CHANGES:
+                version = self._next_version(name)
+                nothing = self.spark.createDataFrame([], WAREHOUSE_SCHEMAS[name])
+                merge(nothing, batch).write.parquet(self.version_dir(name, version))
+                self._committed_now(name, version)
+                return version
         if name not in PARTITIONED:
             return self.write(name, merge(self.read(name), batch))
         part_of = PARTITIONED[name]
@@ -184,6 +238,17 @@ class Warehouse:
         self._committed_now(name, version)
         return version
 
+    def replace(self, name: str, rows: DataFrame, partitions: list[int]) -> int:
+        """Commit ``rows`` as all that some partitions hold from now on; the files of others stay."""
+        version = self._next_version(name)
+        path = self.version_dir(name, version)
+        for part in partitions:  # so that a partition left without rows is replaced too
+            write_marker(self.spark, f"{path}/{_PART}={part}/_replaced")
+        self._by_partition(name, rows).write.mode("append").partitionBy(_PART).parquet(path)
+        self._parts.pop(name, None)
+        self._committed_now(name, version)
+        return version
+
     def init_tables(self) -> None:
         """Create the typed raw tables if absent; existing tables and rows are left alone."""
         for name, schema in WAREHOUSE_SCHEMAS.items():

@@ -56,8 +56,8 @@ def test_rows_without_key_or_cursor_are_set_aside(spark, tmp_path):
     notes = [(i, "guid", 1, m, 0, "", "casa\x1fhouse", AT) for i, m in ((5, 8), (None, None), (6, None))]
     wh = Warehouse(spark, str(tmp_path / "wh"))
     rejected = load_with_quarantine(
-        wh, spark.createDataFrame(reviews, REVIEW_LOG), spark.createDataFrame(cards, CARD_VERSIONS),
-        spark.createDataFrame(notes, NOTE_VERSIONS), inputs.detectors(spark, collection("sf0.01")),
+        wh, inputs.Exports(spark.createDataFrame(reviews, REVIEW_LOG), spark.createDataFrame(cards, CARD_VERSIONS),
+                           spark.createDataFrame(notes, NOTE_VERSIONS)), inputs.detectors(spark, collection("sf0.01")),
     )
     assert sorted(map(str, (tuple(r)[:5] for r in rejected.collect()))) == sorted(map(str, [
         ("review_log", "null_key", None, None, 7), ("review_log", "null_key", None, None, 7),
@@ -74,7 +74,7 @@ def test_run_after_an_outage_loads_what_is_past_the_mark(spark, tmp_path):
     before = Warehouse(spark, str(tmp_path / "before"))
     before.init_tables()
     before.write_marks(inputs.load_marks(spark, root))
-    daily_load.load_reviews(spark, root, before, before=outage)
+    daily_load.load_reviews(before, inputs.reviews(spark, root), before=outage)
     mark = daily_load.start_mark(before.read_marks(), "revlog")
 
     report = refresh.catch_up_refresh(spark, root, str(tmp_path / "wh"))
@@ -82,5 +82,5 @@ def test_run_after_an_outage_loads_what_is_past_the_mark(spark, tmp_path):
     first = inputs.reviews(spark, root).groupBy("id").agg(F.min("exported_at").alias("first"))
     missed = {r.id for r in first.where(F.col("first") >= F.lit(outage)).collect()}
     assert missed & loaded == {i for i in missed if i > mark} != set()
-    again = refresh.run_refresh(spark, root, Warehouse(spark, str(tmp_path / "wh")), inputs.detectors(spark, root))
+    again = refresh.run_refresh(Warehouse(spark, str(tmp_path / "wh")), inputs.exports(spark, root), inputs.detectors(spark, root))
     assert_same_rows(again.collect(), report.collect(), "second run")
