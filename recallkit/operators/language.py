@@ -55,13 +55,14 @@ def word_ngrams(word: Column, sizes: tuple[int, ...]) -> Column:
     """
     padded = F.concat(F.lit(" "), word, F.lit(" "))
     length = F.length(word) + 2
-    parts = []
-    for n in sizes:
-        grams = F.transform(
-            F.sequence(F.lit(1), F.greatest(length - n + 1, F.lit(1))),
-            lambda i, n=n: F.substr(padded, i, F.lit(n)),
-        )
-        parts.append(F.when(length >= n, grams).otherwise(F.array().cast("array<string>")))
+
+    def of_size(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(length - n + 1, F.lit(1)))
+        # The function takes the start alone: a second parameter would be given the place in the array.
+        grams = F.transform(starts, lambda start: F.substr(padded, start, F.lit(n)))
+        return F.when(length >= n, grams).otherwise(F.array().cast("array<string>"))
+
+    parts = [of_size(n) for n in sizes]
     every = F.concat(*parts) if len(parts) > 1 else parts[0]
     return F.filter(every, lambda g: F.trim(g) != "")
 

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recallkit.operators import marks as mk
 from recallkit.plans import inputs
+from recallkit.plans.quarantine import set_aside
 from recallkit.schemas import CARD_SOURCE_COLUMNS, NOTE_SOURCE_COLUMNS, REVIEW_SOURCE_COLUMNS
 from recallkit.session import new_run_dir
 from recallkit.sources.exports import scan_collection
@@ -71,56 +70,53 @@ def init_warehouse(spark: SparkSession, root: str, warehouse_root: str | None =
     return wh.read_marks()
 
 
-def _validate(df: DataFrame, table: str, key: list[str], cursor: str, own_time_micros) -> DataFrame:
-    """All five rule counts from one grouping of the rows by every column.
+RULES = ("null_key", "null_cursor", "conflicting_copy", "exact_copy", "late_row")
+
+
+def _validate(df: DataFrame, table: str, cursor: str, own_time_micros: Column) -> DataFrame:
+    """All five rule counts of one table from one scan.
 
-    The grouping collapses identical rows map-side; every rule is then a small
-    re-aggregation of its per-group counts, so the table is scanned once.
+    Rows are grouped by key, export time and a digest of their values, so that no field text is
+    shuffled; the groups of a key then tell whether its copies agree.
     """
-    values = [c for c in df.columns if c != "exported_at"]
+    values = [c for c in df.columns if c not in ("id", cursor, "exported_at")]
+    # Hashes pass over NULLs, so which values are NULL is hashed as well.
+    row = [F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in values]), *values]
     late = F.unix_micros("exported_at") > own_time_micros + F.lit(LATE_AFTER_SECONDS * 1_000_000)
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    simple = groups.agg(
-        F.sum(F.when(F.col("id").isNull(), F.col("_n")).otherwise(0)).alias("null_key"),
-        F.sum(F.when(F.col(cursor).isNull(), F.col("_n")).otherwise(0)).alias("null_cursor"),
-        F.sum(F.when(late, F.col("_n")).otherwise(0)).alias("late_row"),
-        F.sum(F.col("_n") - 1).alias("exact_copy"),
+    rows = df.select(
+        "id", F.col(cursor).alias("_cursor"), "exported_at", F.struct(F.xxhash64(*row), F.xxhash64(F.lit(1), *row)).alias("_row"), late.alias("_late")
     )
-    keyed = groups.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key]))
-    per_value = keyed.groupBy(*key, F.struct(*values).alias("_v")).agg(F.sum("_n").alias("_n"))
-    conflicting = (
-        per_value.groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("_variants"), F.sum("_n").alias("_rows"))
-        .agg(F.sum(F.when(F.col("_variants") > 1, F.col("_rows")).otherwise(0)).alias("conflicting_copy"))
+    copies = rows.groupBy("id", "_cursor", "exported_at", "_row", "_late").agg(F.count(F.lit(1)).alias("_n"))
+    n = F.col("_n")
+    keys = copies.groupBy("id", "_cursor").agg(
+        F.sum(n).alias("_n"), F.sum(n - 1).alias("exact_copy"), F.sum(F.when(F.col("_late"), n).otherwise(0)).alias("late_row"),
+        (F.min("_row") != F.max("_row")).alias("_differ"),
     )
-
-    def stacked(agg: DataFrame, rules: list[str]) -> DataFrame:
-        rows = F.explode(F.array(*[
-            F.struct(F.lit(r).alias("rule"), F.coalesce(F.col(r), F.lit(0)).cast("long").alias("bad_rows"))
-            for r in rules
-        ]))
-        return agg.select(rows.alias("_r")).select(F.lit(table).alias("table_name"), "_r.rule", "_r.bad_rows")
-
-    return (
-        stacked(simple, ["null_key", "null_cursor", "late_row", "exact_copy"])
-        .unionByName(stacked(conflicting, ["conflicting_copy"]))
+    no_key, no_cursor = F.col("id").isNull(), F.col("_cursor").isNull()
+    counts = keys.agg(
+        F.sum(F.when(no_key, n)).alias("null_key"), F.sum(F.when(no_cursor, n)).alias("null_cursor"),
+        F.sum(F.when(~no_key & ~no_cursor & F.col("_differ"), n)).alias("conflicting_copy"),
+        F.sum("exact_copy").alias("exact_copy"), F.sum("late_row").alias("late_row"),
     )
+    rules = F.array(*[F.struct(F.lit(r).alias("rule"), F.coalesce(r, F.lit(0)).cast("long").alias("bad_rows")) for r in RULES])
+    return counts.select(F.lit(table).alias("table_name"), F.inline(rules))
 
 
 def validate_source_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Per table and rule, the number of raw rows that break what a keyed load needs."""
-    reviews = inputs.reviews(spark, root)
-    cards = inputs.card_versions(spark, root)
-    notes = inputs.note_versions(spark, root)
+    """Per table and rule, the number of raw rows that break what a keyed load needs.
+
+    Rows without a key or cursor are also stored apart, in the warehouse table of rejected rows.
+    """
+    exports = inputs.exports(spark, root)
+    set_aside(Warehouse(spark, new_run_dir(spark, "warehouse")), exports)
+    changed = F.col("mod") * F.lit(1_000_000)
     return (
-        _validate(reviews, "review_log", ["id"], "id", F.col("id") * F.lit(1000))
-        .unionByName(_validate(cards, "card_versions", ["id", "mod"], "mod", F.col("mod") * F.lit(1_000_000)))
-        .unionByName(_validate(notes, "note_versions", ["id", "mod"], "mod", F.col("mod") * F.lit(1_000_000)))
+        _validate(exports.reviews, "review_log", "id", F.col("id") * F.lit(1000))
+        .unionByName(_validate(exports.cards, "card_versions", "mod", changed))
+        .unionByName(_validate(exports.notes, "note_versions", "mod", changed))
     )
 
 
-
-
 # Reference statements of the results above, in DuckDB SQL over the export tables.
 NEW_REVIEWS_SQL = """
 SELECT id, cid, ease, ivl, "lastIvl", "time", type FROM review_log WHERE id > 1704067200000

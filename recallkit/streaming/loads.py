@@ -25,7 +25,7 @@ from recallkit.functions.units import utc_date_of_millis
 from recallkit.operators.language import Detectors, tag_field_strings
 from recallkit.operators.normalize import transform_cards, transform_reviews
 from recallkit.operators.upsert import one_row_per_key
-from recallkit.schemas import CARD_VERSIONS, NOTE_VERSIONS, REVIEW_LOG
+from recallkit.schemas import CARD_VERSIONS, NOTE_VERSIONS, RAW_NOTES, REVIEW_LOG
 from recallkit.session import list_children, path_exists, write_marker
 
 _COMMITS = "_commits"
@@ -120,9 +120,9 @@ class StreamTable:
         write_marker(self.spark, f"{self._commit_marker(batch_id)}/{attempt}")
 
 
-def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
     query = (
-        stream.writeStream.foreachBatch(handler)
+        stream.writeStream.outputMode(mode).foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -178,6 +178,20 @@ def _newer_rows(batch: DataFrame, stored: DataFrame, key: str, order: list[str])
     ).drop("_stored")
 
 
+def _append_newest(stream: DataFrame, table: StreamTable, checkpoint: str, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    """Append the newest row of every key that an export delivers anew, whatever the arrival order.
+
+    The newest rows are streaming state, so no batch reads the stored table.
+    """
+    others = [c for c in stream.columns if c != table.key and c not in table.order]
+    newest = stream.groupBy(table.key).agg(F.max(F.struct(*table.order, *others)).alias("_newest")).select(table.key, "_newest.*")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        table.append(finish(batch), batch_id)
+
+    _run(newest, handle, checkpoint, "update")
+
+
 def card_table(spark: SparkSession, table_dir: str) -> StreamTable:
     schema = transform_cards(spark.createDataFrame([], CARD_VERSIONS)).schema
     schema = schema.add("exported_at", "timestamp")
@@ -188,74 +202,39 @@ def stream_load_cards(spark: SparkSession, export_dir: str, table_dir: str, chec
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Load card export files; an older version never replaces a newer one."""
     table = card_table(spark, table_dir)
-    order = ["modif_date", "exported_at"]
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = transform_cards(batch, keep=("exported_at",))
-        table.append(_newer_rows(rows, table.raw(), "id", order), batch_id)
-
-    _run(_export_stream(spark, export_dir, CARD_VERSIONS, max_files_per_trigger), handle, checkpoint)
+    versions = _export_stream(spark, export_dir, CARD_VERSIONS, max_files_per_trigger)
+    _append_newest(transform_cards(versions, keep=("exported_at",)), table, checkpoint)
     return table.read().drop("exported_at")
 
 
 def note_table(spark: SparkSession, table_dir: str) -> StreamTable:
-    schema = StructType.fromJson({"type": "struct", "fields": [
-        {"name": "id", "type": "long", "nullable": True, "metadata": {}},
-        {"name": "modif_date", "type": "long", "nullable": True, "metadata": {}},
-        {"name": "word", "type": "string", "nullable": True, "metadata": {}},
-        {"name": "language", "type": "string", "nullable": True, "metadata": {}},
-        {"name": "exported_at", "type": "timestamp", "nullable": True, "metadata": {}},
-    ]})
-    return StreamTable(spark, table_dir, schema, order=["modif_date", "exported_at"])
+    return StreamTable(spark, table_dir, StructType([*RAW_NOTES, *StructType().add("exported_at", "timestamp")]), order=["modif_date", "exported_at"])
 
 
 def stream_load_notes(spark: SparkSession, export_dir: str, table_dir: str, checkpoint: str,
                       detectors: Detectors, max_files_per_trigger: int | None = None) -> DataFrame:
     """Load note export files, tagging only the versions that become a note's newest."""
     table = note_table(spark, table_dir)
-    order = ["modif_date", "exported_at"]
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        versions = batch.select(F.col("id"), F.col("mod").alias("modif_date"), "exported_at", "flds")
-        newer = _newer_rows(versions, table.raw(), "id", order)
-        table.append(tag_field_strings(newer, detectors), batch_id)
-
-    _run(_export_stream(spark, export_dir, NOTE_VERSIONS, max_files_per_trigger), handle, checkpoint)
+    versions = _export_stream(spark, export_dir, NOTE_VERSIONS, max_files_per_trigger)
+    versions = versions.select("id", F.col("mod").alias("modif_date"), "exported_at", "flds")
+    _append_newest(versions, table, checkpoint, lambda newest: tag_field_strings(newest, detectors))
     return table.read().drop("exported_at")
 
 
 def stream_note_review_counts(spark: SparkSession, export_dir: str, card_dim: DataFrame,
                               table_dir: str, checkpoint: str,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running count of distinct reviews per note while review exports stream in.
+    """Distinct reviews per note, kept up to date while review exports stream in.
 
     ``card_dim`` maps ``card_id`` to ``note_id`` (NULL when the card's note is missing).
-    Seen review ids and per-note counts are streaming state kept in the checkpoint; each
-    micro-batch writes the complete, updated count table.
+    The stream counts per card, with the seen review ids and the counts as state in the
+    checkpoint. The counts, one row per card, are then added up by the cards' current notes.
     """
-    schema = StructType.fromJson({"type": "struct", "fields": [
-        {"name": "note_id", "type": "long", "nullable": True, "metadata": {}},
-        {"name": "total_reviews", "type": "long", "nullable": True, "metadata": {}},
-    ]})
-    out = StreamTable(spark, table_dir, schema, key="note_id")
+    schema = StructType().add("card_id", "long").add("reviews", "long")
+    table = StreamTable(spark, table_dir, schema, key="card_id", order=["reviews"])
     reviews = _export_stream(spark, export_dir, REVIEW_LOG, max_files_per_trigger)
-    distinct = reviews.select("id", "cid").dropDuplicates(["id"])
-    dim = card_dim.select(F.col("card_id").alias("cid"), "note_id")
-    counts = distinct.join(dim, "cid", "left").groupBy("note_id").agg(
-        F.count(F.lit(1)).alias("total_reviews")
-    )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        out.append(batch, batch_id)
-
-    query = (
-        counts.writeStream.outputMode("complete").foreachBatch(handle)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    distinct = reviews.select("id", F.col("cid").alias("card_id")).dropDuplicates(["id"])
+    _run(distinct.groupBy("card_id").agg(F.count(F.lit(1)).alias("reviews")), table.append, checkpoint, "update")
+    return table.read().join(card_dim.select("card_id", "note_id"), "card_id", "left").groupBy("note_id").agg(
+        F.sum("reviews").alias("total_reviews")
     )
-    query.awaitTermination()
-    batches = sorted(list_children(spark, f"{out.root}/{_COMMITS}"))
-    if not batches:
-        return spark.createDataFrame([], schema)
-    latest = batches[-1]
-    attempt = list_children(spark, f"{out.root}/{_COMMITS}/{latest}")[0]
-    return spark.read.schema(schema).parquet(f"{out.root}/batch={latest}/attempt={attempt}")

@@ -46,3 +46,18 @@ def test_card_stream_keeps_newest_version(spark, tmp_path):
         out = loads.stream_load_cards(spark, exports, table, ckpt)
     rows = out.collect()
     assert [(r.modif_date, r.reps) for r in rows] == [(300, 4)]
+
+
+def test_review_counts_per_note_over_restarts(spark, tmp_path):
+    exports, table, ckpt = str(tmp_path / "exports"), str(tmp_path / "table"), str(tmp_path / "ckpt")
+    # Made-up reviews of cards 1 to 3: some are delivered twice, card 3 has no note.
+    dim = spark.createDataFrame([(1, 8), (2, 8), (3, None)], "card_id long, note_id long")
+
+    def deliver(*reviews):
+        rows = [(i, c, 0, 3, 1, 1, 2500, 1000, 1, _at(0)) for i, c in reviews]
+        spark.createDataFrame(rows, REVIEW_LOG).write.mode("append").parquet(exports)
+        found = loads.stream_note_review_counts(spark, exports, dim, table, ckpt)
+        return {r.note_id: r.total_reviews for r in found.collect()}
+
+    assert deliver((10, 1), (11, 1), (10, 1), (12, 3)) == {8: 2, None: 1}
+    assert deliver((10, 1), (13, 2), (14, 4)) == {8: 3, None: 2}
