@@ -16,6 +16,7 @@ from recallkit.operators.versions import distinct_reviews, newest_versions
 from recallkit.plans import daily_load, inputs
 from recallkit.plans.quarantine import set_aside
 from recallkit.plans.reporting import assert_unique_reviews, write_table
+from recallkit.schemas import REPORT_COLUMNS
 from recallkit.session import new_run_dir
 from recallkit.sources.warehouse import PARTITIONED, Warehouse
 
@@ -167,8 +168,8 @@ def refresh_touched_notes(wh: Warehouse, exports: inputs.Exports, dets: Detector
     if buckets:
         rebuilt = _report_of(exports, dets, touched)
         kept = wh.read("report_by_note", rebuilt.schema, partitions=buckets).join(touched, "note_id", "left_anti")
-        wh.replace("report_by_note", kept.unionByName(rebuilt), buckets)
-    return wh.read("report_by_note")
+        wh.replace("report_by_note", rebuilt.unionByName(kept), buckets)
+    return wh.read("report_by_note").select(*REPORT_COLUMNS)
 
 
 def refresh_report_for_touched_notes(spark: SparkSession, root: str, cut: dt.datetime = VERSION_CUT) -> DataFrame:
