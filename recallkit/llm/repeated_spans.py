@@ -46,7 +46,9 @@ class _Windows:
         at = self.place + np.repeat(found.firsts[:-1], counts)
         single = word_hashes(found)
         self.hash = of_width(span, single, join_hashes)[at]
-        self.anchor = of_width(span - PHRASE_WORDS + 1, of_width(PHRASE_WORDS, single, join_hashes), np.minimum)[at]
+        smallest = of_width(span - PHRASE_WORDS + 1, of_width(PHRASE_WORDS, single, join_hashes), np.minimum)[at]
+        # Minima crowd the low end of their range; hashed again, they use the whole filter.
+        self.anchor = join_hashes(smallest, smallest)
 
 
 def _in_filter(anchors: np.ndarray, bits: np.ndarray) -> np.ndarray:
