@@ -50,11 +50,11 @@ def _export_day(df: DataFrame) -> Column:
     return (F.year(day) * 10_000 + F.month(day) * 100 + F.day(day)).cast("int")
 
 
-# Parts of the report by note, each replaced on its own.
+# Parts of the tables kept by note, each replaced on its own.
 NOTE_BUCKETS = 32
 # Tables stored in partitions, with the expression that gives each row its partition.
 PARTITIONED: dict[str, Callable[[DataFrame], Column]] = {
-    "raw_revlog": _review_month, "report_by_note": _note_bucket, "rejected_rows": _export_day,
+    "raw_revlog": _review_month, "report_by_note": _note_bucket, "note_history": _note_bucket, "rejected_rows": _export_day,
 }
 # Tables whose upserts are stored as changes, with their key.
 CHANGED = {"raw_cards": "id", "raw_notes": "id", "field_tags": "tag"}

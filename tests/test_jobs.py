@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from recallkit.operators.language import train_detectors
-from recallkit.plans import daily_load, inputs, language_jobs, refresh, reporting
+from recallkit.plans import daily_load, history, inputs, language_jobs, refresh, reporting
+from recallkit.schemas import NOTE_VERSIONS
+from recallkit.sources.warehouse import Warehouse
 from tests.conftest import assert_same_rows, collection, duckdb_rows
 
 UPSERTED_NOTES_SQL = """
@@ -89,3 +91,26 @@ def test_staging_with_a_repeated_review_is_refused(spark):
     with pytest.raises(reporting.DuplicateReviewError):
         reporting.assert_unique_reviews(staged)
     reporting.assert_unique_reviews(staged.where(F.col("review_id") == 2))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_note_history_matches_sql(spark, scale):
+    root = collection(scale)
+    found = history.note_history(spark, root)
+    assert_same_rows(found.collect(), duckdb_rows(root, history.NOTE_PERIODS_SQL), "history")
+
+
+def test_late_versions_change_and_split_periods(spark, tmp_path):
+    day = [dt.datetime(2024, 1, d, tzinfo=dt.timezone.utc) for d in (1, 2, 3)]
+
+    def rows(*versions):  # made up: (modification time, fields, exported)
+        return spark.createDataFrame([(1, "guid", 1, mod, 0, "", flds, at) for mod, flds, at in versions], NOTE_VERSIONS)
+
+    old = [(10, "a", day[0]), (20, "a", day[0]), (30, "a", day[0]), (40, None, day[0]), (50, None, day[0])]
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.write("note_history", history.note_periods(rows(*old)))
+    # A version between two equal ones, and a later copy of one that differs.
+    found = history.update_note_history(wh, rows(*old, (25, "b", day[1]), (50, "c", day[2])), day[1])
+    assert sorted((r.valid_from, r.valid_to, r.flds, r.versions) for r in found.collect()) == [
+        (10, 25, "a", 2), (25, 30, "b", 1), (30, 40, "a", 1), (40, 50, None, 1), (50, None, "c", 1)
+    ]
