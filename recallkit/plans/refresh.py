@@ -195,3 +195,12 @@ SELECT id, nid AS note_id, "mod" AS modif_date, type, due,
        factor, reps, lapses, (("left" % 1000) + 1000) % 1000 AS reps_left
 FROM merged
 """
+
+# Note ids and cursors after the note upsert.
+UPSERTED_NOTES_SQL = """
+WITH ranked AS (
+  SELECT id, "mod", exported_at >= TIMESTAMPTZ '2024-07-01 00:00:00+00' AS late,
+         row_number() OVER (PARTITION BY id ORDER BY exported_at >= TIMESTAMPTZ '2024-07-01 00:00:00+00' DESC, "mod" DESC) AS rn
+  FROM note_versions)
+SELECT id, "mod" FROM ranked WHERE rn = 1
+"""

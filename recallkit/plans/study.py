@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from recallkit.functions.units import interval_seconds, utc_date_of_millis
 from recallkit.operators import recall
 from recallkit.operators import replay as rp
+from recallkit.operators.language import DEFAULT_ALLOWED, UNKNOWN
 from recallkit.operators.report import DAY_MILLIS, note_sequence
 from recallkit.operators.versions import distinct_reviews, newest_versions
 from recallkit.plans import inputs
@@ -19,6 +20,8 @@ from recallkit.session import new_run_dir
 
 # Reviews before this instant teach the recall model; later ones are predicted.
 RECALL_CUT = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+# A note counts as known when its next review is at least three weeks away.
+KNOWN_SECONDS = 21 * 86_400
 
 
 def card_state_before(reviews: DataFrame, versions: DataFrame) -> DataFrame:
@@ -119,6 +122,33 @@ def predict_recall(spark: SparkSession, root: str, cut: dt.datetime = RECALL_CUT
     return recall.predict_recall(rows.where(F.col("review_id") >= first), model)
 
 
+def known_notes(staged: DataFrame, languages: tuple[str, ...] = (*DEFAULT_ALLOWED, UNKNOWN)) -> DataFrame:
+    """Notes known at the end of each study day, per language and in all.
+
+    ``staged`` has a row per review. A note is known while its latest review has an interval
+    of at least ``KNOWN_SECONDS``, so it can be lost again. Every day has a row for each language.
+    """
+    known = F.coalesce(F.col("ivl") >= KNOWN_SECONDS, F.lit(False)).cast("int")
+    days = staged.where(F.col("note_id").isNotNull()).groupBy("note_id", "language", utc_date_of_millis("review_id").alias("study_date")).agg(
+        F.max(F.struct("review_id", known.alias("known")))["known"].alias("known")
+    )
+    before = F.lag("known", 1, 0).over(Window.partitionBy("note_id").orderBy("study_date"))
+    # One row per day, with what each language gained that day: a calendar, whatever the input.
+    change = days.select("study_date", "language", (F.col("known") - before).alias("gain"))
+    by_day = change.groupBy("study_date").agg(*[F.sum(F.when(F.col("language") == c, F.col("gain")).otherwise(0)).alias(c) for c in languages])
+    so_far = Window.orderBy("study_date")
+    rows = F.array(*[F.struct(F.lit(c).alias("language"), F.sum(c).over(so_far).alias("known_notes")) for c in languages])
+    every = F.sum(sum((F.col(c) for c in languages), F.lit(0))).over(so_far)
+    return by_day.select("study_date", every.alias("all_known_notes"), rows.alias("rows")).select(
+        "study_date", F.inline("rows"), "all_known_notes"
+    ).select("study_date", "language", "known_notes", "all_known_notes")
+
+
+def known_notes_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """How the vocabulary grew: notes known at the end of each study day, per language."""
+    return known_notes(inputs.staged_reviews(spark, root))
+
+
 # Reference statements of the results above, in DuckDB SQL over the export tables.
 REVIEW_CARD_STATE_SQL = """
 WITH reviews AS (
@@ -160,3 +190,13 @@ decks AS (
 SELECT fday AS load_date, did, count(*) AS reviews
 FROM loaded LEFT JOIN decks ON decks.id = loaded.cid GROUP BY fday, did
 """
+
+# Notes known at the end of each study day, whatever their language.
+KNOWN_NOTES_SQL = """
+WITH card AS (SELECT id, nid FROM card_versions QUALIFY row_number() OVER (PARTITION BY id ORDER BY "mod" DESC, exported_at DESC) = 1),
+review AS (SELECT id, cid, ivl FROM review_log QUALIFY row_number() OVER (PARTITION BY id ORDER BY exported_at DESC) = 1),
+seen AS (SELECT r.id, c.nid, CAST(make_timestamp(r.id * 1000) AS DATE) AS day, coalesce(CASE WHEN ivl < 0 THEN -ivl ELSE ivl * 86400 END >= 1814400, false) AS known
+         FROM review r JOIN card c ON c.id = r.cid WHERE c.nid IN (SELECT id FROM note_versions)),
+days AS (SELECT DISTINCT day FROM seen)
+SELECT day, (SELECT count(*) FILTER (WHERE last) FROM (SELECT arg_max(known, id) AS last FROM seen WHERE seen.day <= days.day GROUP BY nid)) FROM days
+"""

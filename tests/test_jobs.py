@@ -15,15 +15,6 @@ from recallkit.schemas import NOTE_VERSIONS
 from recallkit.sources.warehouse import Warehouse
 from tests.conftest import assert_same_rows, collection, duckdb_rows
 
-UPSERTED_NOTES_SQL = """
-WITH ranked AS (
-  SELECT id, "mod", exported_at >= TIMESTAMPTZ '2024-07-01 00:00:00+00' AS late,
-         row_number() OVER (PARTITION BY id ORDER BY exported_at >= TIMESTAMPTZ '2024-07-01 00:00:00+00' DESC, "mod" DESC) AS rn
-  FROM note_versions)
-SELECT id, "mod" FROM ranked WHERE rn = 1
-"""
-
-
 def test_every_delivered_note_row_is_transformed(spark):
     root = collection("sf0.001")
     found = language_jobs.transform_notes(spark, root).collect()
@@ -37,7 +28,7 @@ def test_every_delivered_note_row_is_transformed(spark):
 def test_note_upsert_keeps_the_batch(spark):
     root = collection("sf0.001")
     found = refresh.upsert_notes_job(spark, root).select("id", "modif_date").collect()
-    assert_same_rows(found, duckdb_rows(root, UPSERTED_NOTES_SQL), "notes")
+    assert_same_rows(found, duckdb_rows(root, refresh.UPSERTED_NOTES_SQL), "notes")
 
 
 def test_missed_note_updates_match_daily_simulation(spark):

@@ -5,15 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from recallkit.operators import recall
 from recallkit.operators.report import note_sequence
-from recallkit.plans import daily_load, inputs, refresh
+from recallkit.plans import daily_load, inputs, refresh, study
 from recallkit.plans.quarantine import load_with_quarantine
 from recallkit.schemas import CARD_VERSIONS, NOTE_VERSIONS, REVIEW_LOG
 from recallkit.sources.warehouse import Warehouse
-from tests.conftest import assert_same_rows, collection
+from tests.conftest import assert_same_rows, collection, duckdb_rows
 
 DAY = 86_400_000
 AT = dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc)
@@ -84,3 +85,15 @@ def test_run_after_an_outage_loads_what_is_past_the_mark(spark, tmp_path):
     assert missed & loaded == {i for i in missed if i > mark} != set()
     again = refresh.run_refresh(Warehouse(spark, str(tmp_path / "wh")), inputs.exports(spark, root), inputs.detectors(spark, root))
     assert_same_rows(again.collect(), report.collect(), "second run")
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_known_notes_match_sql_and_add_up(spark, scale):
+    root = collection(scale)
+    rows = study.known_notes_by_language(spark, root).collect()
+    by_day = {}
+    for r in rows:
+        by_day.setdefault(r.study_date, {})[r.language] = (r.known_notes, r.all_known_notes)
+    assert all(set(of_day) == {"pt", "pl", "it", "NULL"} for of_day in by_day.values()) and len(rows) == 4 * len(by_day)
+    assert all({sum(n for n, _ in of_day.values())} == {total for _, total in of_day.values()} for of_day in by_day.values())
+    assert {day: of_day["pt"][1] for day, of_day in by_day.items()} == dict(duckdb_rows(root, study.KNOWN_NOTES_SQL))
