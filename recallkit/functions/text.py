@@ -76,6 +76,11 @@ def word_count(c: Column | str) -> Column:
     return F.regexp_count(_col(c), F.lit(_TOKEN)).cast("int")
 
 
+def tokens(c: Column | str) -> Column:
+    """The white-space separated tokens, in order."""
+    return F.regexp_extract_all(_col(c), F.lit(_TOKEN), F.lit(0))
+
+
 def is_usable(cleaned: Column | str) -> Column:
     """A cleaned field is worth detecting if, stripped, it has more than one character."""
     return F.length(strip_whitespace(cleaned)) > 1

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from recallkit.functions.units import interval_seconds, utc_date_of_millis
 from recallkit.operators import recall
 from recallkit.operators import replay as rp
+from recallkit.operators.difficulty import note_difficulty as difficulty_of_notes
 from recallkit.operators.language import DEFAULT_ALLOWED, UNKNOWN
 from recallkit.operators.report import DAY_MILLIS, note_sequence
 from recallkit.operators.versions import distinct_reviews, newest_versions
@@ -122,6 +123,11 @@ def predict_recall(spark: SparkSession, root: str, cut: dt.datetime = RECALL_CUT
     return recall.predict_recall(rows.where(F.col("review_id") >= first), model)
 
 
+def note_difficulty(spark: SparkSession, root: str) -> DataFrame:
+    """The notes that are hard in themselves: the chance to recall each of them after 30 days."""
+    return difficulty_of_notes(_sequence(spark, root), days=30).withColumnRenamed("recall", "recall_after_30_days")
+
+
 def known_notes(staged: DataFrame, languages: tuple[str, ...] = (*DEFAULT_ALLOWED, UNKNOWN)) -> DataFrame:
     """Notes known at the end of each study day, per language and in all.
 

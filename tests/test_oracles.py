@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from recallkit.plans import daily_load, extraction, language_jobs, reporting, state, study
+from recallkit.plans import daily_load, extraction, language_jobs, reading, reporting, state, study
 from tests.conftest import assert_same_rows, collection, duckdb_rows
 
 CASES = {
@@ -37,6 +37,7 @@ CASES = {
     "forgetting": (study.forgetting_curve, study.FORGETTING_CURVE_SQL),
     "daily_study": (study.daily_study_summary, study.DAILY_STUDY_SQL),
     "loaded_by_deck": (study.daily_review_load_by_deck, study.LOADED_BY_DECK_SQL),
+    "readable_sentences": (reading.readable_sentences, reading.READABLE_SENTENCES_SQL),
     "lost_marks": (daily_load.replay_after_lost_marks, daily_load.CARDS_AFTER_LOST_MARKS_SQL),
 }
 
