@@ -3,26 +3,24 @@
 Every node's budget is shared among its children by weight. A child that holds less than
 its share takes all it holds and leaves the rest to its siblings; only what a whole branch
 cannot use goes to the branches beside it. Each leaf then takes all its documents as often as
-its budget allows, and for what is left of the budget a seeded choice of them. Long documents
-are chosen first, so that the many short ones can make up for what a long one leaves open.
+its budget allows, and for what is left of the budget the first ones of a seeded order.
+
+Documents stay whole, so a leaf with a very long one can end far from its budget. What such
+leaves leave open or overdraw is shared among their siblings with shorter documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
 
 from recallkit.llm.text import WORD_PATTERN, packed, present
-from recallkit.session import work_root
+from recallkit.operators.sizing import materialize
 
 #: Each leaf's order is cut into so many ranges, so that no task sorts or sums a whole leaf.
 RANGES = 4096
-#: A document is long if it has more than this part of its leaf's words, so a leaf has fewer long ones than this.
-LONG_PART = 1000
 
 
 def _shares(nodes: DataFrame, parent: list[str], weight: Column) -> DataFrame:
@@ -60,33 +58,38 @@ def _weight(levels: list[str], weights: Mapping[tuple[str, ...], float]) -> Colu
     return out
 
 
-def choose_long(lengths: Sequence[int], draws: Sequence[int], words: int, budget: int) -> list[bool]:
-    """Which of a leaf's long documents, longest first, enter an epoch of ``budget`` words.
-
-    ``words`` counts the whole leaf, and ``draws`` are 64-bit random numbers. Each document is
-    drawn with the chance that the rest of the leaf needs, unless only one decision lets the
-    documents after it meet the budget. If neither does, the one that ends nearer is made.
-    """
-    chosen = []
-    for length, draw in zip(lengths, draws, strict=True):
-        with_it, without_it = length <= budget, budget <= words - length
-        if with_it and without_it:
-            take = draw % 2**64 * words < budget << 64
-        elif with_it or without_it:
-            take = with_it
+def _budgets(leaves: DataFrame, levels: list[str], weights: Mapping[tuple[str, ...], float], budget_share: float) -> DataFrame:
+    """The leaves (size, capacity) with their ``budget``, shared out from the top of the tree."""
+    nodes = None
+    for depth in range(1, len(levels) + 1):
+        above = levels[: depth - 1]
+        here = leaves
+        if depth < len(levels):
+            here = leaves.groupBy(*levels[:depth]).agg(F.sum("capacity").alias("capacity"), F.sum("size").alias("size"))
+        if nodes is None:
+            here = here.withColumn("parent_budget", F.sum("size").over(Window.partitionBy()) * F.lit(float(budget_share)))
         else:
-            take = 2 * budget > words
-        chosen.append(take)
-        words -= length
-        budget -= length * take
-    return chosen
+            here = here.join(nodes, above)
+        here = _shares(here, above, _weight(levels[:depth], weights))
+        nodes = here.select(*levels[:depth], F.col("budget").alias("parent_budget"))
+    return here
+
 
+def _ends(leaves: DataFrame, rows: DataFrame, ranges: DataFrame, levels: list[str]) -> DataFrame:
+    """The leaves with their full ``epochs`` and the words at which the last one ends (``until``).
 
-def _choose_long(leaf: pa.Table) -> pa.Table:
-    leaf = leaf.sort_by([("n_words", "descending"), ("order", "ascending"), ("id", "ascending")])
-    columns = [leaf.column(c).to_pylist() for c in ("n_words", "order")]
-    chosen = choose_long(*columns, leaf.column("size")[0].as_py(), leaf.column("rest")[0].as_py())
-    return leaf.append_column("last", pa.array(chosen, pa.bool_()))
+    The document that crosses the budget is taken if the leaf then ends nearer to it.
+    """
+    epochs = F.when(F.col("size") > 0, F.floor(F.col("budget") / F.col("size") + 1e-9)).otherwise(F.lit(0)).cast("long")
+    leaves = leaves.withColumn("epochs", epochs).withColumn("rest", F.floor("budget").cast("long") - F.col("epochs") * F.col("size"))
+    crossed = ranges.join(leaves.select(*levels, "rest"), levels).where("start <= rest and rest < start + n")
+    document = rows.join(crossed, [*levels, "range"]).where("start + upto > rest").groupBy(*levels).agg(
+        F.min(F.struct((F.col("start") + F.col("upto")).alias("end"), "n_words")).alias("next")
+    )
+    end, length = F.col("next.end"), F.col("next.n_words")
+    until = F.when(2 * (end - F.col("rest")) < length, end).otherwise(end - length)
+    until = F.when(F.col("rest").isNotNull(), F.coalesce(until, F.lit(0)))
+    return leaves.join(document, levels, "left").withColumn("until", until).drop("rest", "next")
 
 
 def plan_mix(
@@ -98,58 +101,51 @@ def plan_mix(
     ``tree`` names the levels from the top; a null level counts as ``unknown``. ``weights``
     gives the weight of nodes by path, 1 where absent; a weight of 0 excludes a node. The
     mix aims at ``budget_share`` times all words of the corpus, and uses no document more than
-    ``max_epochs`` times. A leaf's last epoch is a choice of documents that ends near its
-    budget: at most half a short document (see ``LONG_PART``) above or below, unless the leaf has
-    a document longer than all its shorter ones together. Documents without words cost nothing.
-    Rows that repeat an id are planned each on their own.
+    ``max_epochs`` times.
+
+    A leaf's last epoch is the part of its seeded order that ends nearest to its budget, so
+    it is off by half a document at most. Of the leaves of one branch that have a choice, the
+    half with the longest documents keeps this; the other half shares by weight what is then
+    left of the branch's budget, and ends anew. Documents without words cost nothing. Rows that repeat an
+    id are planned each on their own.
 
     Returns the key, level_0 and so on, n_words and copies (0: left out).
     """
-    work_root(docs.sparkSession)
     levels = [f"level_{k}" for k in range(len(tree))]
     rows = docs.select(
         docs[key].alias("id"), *[F.coalesce(c.cast("string"), F.lit("unknown")).alias(n) for c, n in zip(tree, levels, strict=True)],
         F.regexp_count(present(docs[text]), F.lit(WORD_PATTERN)).cast("long").alias("n_words"),
-    ).checkpoint()
-
-    leaves = rows.groupBy(*levels).agg(F.sum("n_words").alias("size")).withColumn("capacity", F.col("size").cast("double") * max_epochs)
-    nodes = None
-    for depth in range(1, len(levels) + 1):
-        here = leaves.groupBy(*levels[:depth]).agg(F.sum("capacity").alias("capacity"), F.sum("size").alias("size"))
-        above = levels[: depth - 1]
-        if nodes is None:
-            here = here.withColumn("parent_budget", F.sum("size").over(Window.partitionBy()) * F.lit(float(budget_share)))
-        else:
-            here = here.join(nodes, above)
-        nodes = _shares(here, above, _weight(levels[:depth], weights)).withColumnRenamed("budget", "parent_budget").select(
-            *levels[:depth], "parent_budget", *(["size"] if depth == len(levels) else [])
-        )
-    epochs = F.when(F.col("size") > 0, F.floor(F.col("parent_budget") / F.col("size") + 1e-9)).otherwise(F.lit(0)).cast("long")
-    plan = nodes.select(*levels, epochs.alias("epochs"), (F.floor("parent_budget").cast("long") - epochs * F.col("size")).alias("rest"), "size")
-
-    # The plan has one row per leaf. A join by shuffle would send each leaf's documents to one task.
-    ordered = rows.join(F.broadcast(plan), levels).withColumn("order", F.xxhash64(F.lit(seed), "epochs", "id"))
-    is_long = (F.col("n_words") * LONG_PART > F.col("size")) & (F.col("rest") > 0)
-    long = ordered.where(is_long)
-    long = long.groupBy(*levels).applyInArrow(_choose_long, StructType([*long.schema.fields, StructField("last", BooleanType())])).checkpoint()
-    used = long.where("last").groupBy(*levels).agg(F.sum("n_words").alias("used"))
-
-    short = ordered.where(~F.coalesce(is_long, F.lit(False))).withColumn("range", F.shiftrightunsigned("order", 52).cast("int"))
-    # Dealt by range once, for the sums and the running sums.
-    short = short.repartition(*levels, "range")
+    ).withColumn("order", F.xxhash64(F.lit(seed), "id")).withColumn("range", F.shiftrightunsigned("order", 52).cast("int"))
+    within = Window.partitionBy(*levels, "range").orderBy("order", "id", "n_words").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = materialize(rows.withColumn("upto", F.sum("n_words").over(within)).drop("order"), "mix-documents")
     before = Window.partitionBy(*levels).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = short.groupBy(*levels, "range").agg(F.sum("n_words").alias("n")).select(
-        *levels, "range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")
-    ).join(used, levels, "left")
-    within = Window.partitionBy(*levels, "range").orderBy("order", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    short = short.withColumn("upto", F.sum("n_words").over(within)).join(ranges, [*levels, "range"])
-    over = F.col("start") + F.col("upto") - (F.col("rest") - F.coalesce("used", F.lit(0)))
-    # The document that crosses the budget is taken if the leaf then ends nearer to it.
-    short = short.withColumn("last", (over <= 0) | (2 * over < F.col("n_words")))
-
-    columns = ["id", *levels, "n_words", "epochs", "last"]
-    copies = F.coalesce(F.col("epochs") + (F.col("last") & (F.col("epochs") < max_epochs)).cast("int"), F.lit(0))
-    return short.select(columns).union(long.select(columns)).select(F.col("id").alias(key), *levels, "n_words", copies.alias("copies"))
+    ranges = rows.groupBy(*levels, "range").agg(F.sum("n_words").alias("n"), F.max("n_words").alias("longest"))
+    ranges = materialize(ranges.withColumn("start", F.coalesce(F.sum("n").over(before), F.lit(0))), "mix-ranges")
+    leaves = ranges.groupBy(*levels).agg(F.sum("n").alias("size"), F.max("longest").alias("longest"))
+    ranges = ranges.drop("longest")
+
+    leaves = _budgets(leaves.withColumn("capacity", F.col("size").cast("double") * max_epochs), levels, weights, budget_share)
+    leaves = _ends(leaves, rows, ranges, levels)
+    siblings = Window.partitionBy(*levels[:-1])
+    has_choice = F.coalesce((F.col("budget") > 0) & (F.col("budget") < F.col("capacity")), F.lit(False))
+    leaves = leaves.withColumn("has_choice", has_choice)
+    place = F.row_number().over(Window.partitionBy(*levels[:-1], "has_choice").orderBy(F.desc("longest"), levels[-1]))
+    again = F.col("has_choice") & (2 * place > F.count_if("has_choice").over(siblings))
+    leaves = leaves.withColumn("again", again)
+    kept = F.when(~F.col("again"), F.col("epochs") * F.col("size") + F.col("until"))
+    left = F.sum("budget").over(siblings) - F.coalesce(F.sum(kept).over(siblings), F.lit(0))
+    leaves = materialize(leaves.withColumn("parent_budget", F.greatest(left, F.lit(0.0))), "mix-leaves")
+
+    known = [*levels, "size", "capacity"]
+    second = _shares(leaves.where("again").select(*known, "parent_budget"), levels[:-1], _weight(levels, weights))
+    ends = [*levels, "epochs", "until"]
+    plan = leaves.where("not again").select(ends).union(_ends(second, rows, ranges, levels).select(ends))
+
+    last = (F.col("start") + F.col("upto") <= F.col("until")) & (F.col("epochs") < max_epochs)
+    copies = F.coalesce(F.col("epochs") + last.cast("int"), F.lit(0))
+    # The plan reaches the documents through the ranges, so that no task gets a whole leaf.
+    found = rows.join(ranges.join(plan, levels), [*levels, "range"])
+    return found.select(F.col("id").alias(key), *levels, "n_words", copies.alias("copies"))
 
 
 def mix_sources(docs: DataFrame, plan: DataFrame, key: str = "doc_id") -> DataFrame:

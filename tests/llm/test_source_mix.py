@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from recallkit.llm.source_mix import choose_long, mix_sources, plan_mix
+from recallkit.llm.source_mix import mix_sources, plan_mix
 from tests.llm.corpora import SCHEMA, frame
 
 
@@ -22,7 +22,8 @@ def test_shortages_go_to_siblings_before_other_branches(spark):
     data = docs(spark, [("en", "a", 10, 10), ("en", "b", 100, 10), ("de", "c", 200, 10), ("de", None, 200, 10)])
     plan = plan_mix(data, [data["lang"], data["source"]], {("en",): 1.0, ("de",): 1.0}, budget_share=0.2, max_epochs=1)
     # 1,020 of 5,100 words: 510 for each language; source a holds 100 of its 255, b takes the rest.
-    assert words_by(plan, "level_0", "level_1") == {("en", "a"): 100, ("en", "b"): 410, ("de", "c"): 250, ("de", "unknown"): 250}
+    # Source c ends 5 words below its 255, which go to its sibling.
+    assert words_by(plan, "level_0", "level_1") == {("en", "a"): 100, ("en", "b"): 410, ("de", "c"): 250, ("de", "unknown"): 260}
 
 
 def test_epochs_repeat_whole_sources_before_a_prefix(spark):
@@ -38,25 +39,76 @@ def test_epochs_repeat_whole_sources_before_a_prefix(spark):
     assert sorted(other.collect()) != sorted(plan.collect())
 
 
-@pytest.mark.parametrize("share", [0.2, 0.45, 0.5, 0.75, 0.9])
-def test_one_text_with_half_of_a_source_leaves_no_shortage(spark, share):
-    # Texts of 5 words are long ones in the small source and short ones in the large source.
-    data = docs(spark, [("en", "a", 1, 500), ("en", "a", 100, 5), ("de", "b", 1, 10_000), ("de", "b", 2000, 5)])
-    for seed in range(3):
-        plan = plan_mix(data, [data["source"]], {("a",): 1.0, ("b",): 20.0}, budget_share=share, max_epochs=1, seed=seed)
-        assert words_by(plan, "level_0") == {("a",): 1000 * share, ("b",): 20_000 * share}
-
-
-def test_long_texts_end_near_the_budget():
-    rng = random.Random(4)
-    for _ in range(300):
-        lengths = sorted((rng.choice([1, 2, 7, 30, 400]) for _ in range(rng.randint(1, 40))), reverse=True)
-        budget = rng.randint(0, sum(lengths))
-        chosen = choose_long(lengths, [rng.getrandbits(64) - 2**63 for _ in lengths], sum(lengths), budget)
-        off = abs(sum(n for n, c in zip(lengths, chosen, strict=True) if c) - budget)
-        dominant = [n for k, n in enumerate(lengths) if n > sum(lengths[k + 1 :])]
-        assert off <= max(dominant) / 2
-    assert choose_long([100], [0], 100, 90) == [True] and choose_long([100], [0], 100, 40) == [False]
+@pytest.mark.parametrize(("seed", "share"), enumerate([0.2, 0.45, 0.5, 0.75, 0.9]))
+def test_one_text_with_half_of_a_source_leaves_its_branch_at_its_target(spark, seed, share):
+    data = docs(spark, [("en", "a", 1, 500), ("en", "a", 100, 5), ("en", "b", 2000, 5), ("de", "c", 2000, 5)])
+    weights = {("en",): 11.0, ("de",): 10.0, ("en", "a"): 1.0, ("en", "b"): 10.0}
+    found = words_by(plan_mix(data, [data["lang"], data["source"]], weights, budget_share=share, max_epochs=1, seed=seed), "level_0")
+    assert found == {("en",): pytest.approx(11_000 * share, abs=2.5), ("de",): pytest.approx(10_000 * share, abs=2.5)}
+
+
+def share_out(budget, nodes):
+    """Budgets of nodes given as {name: (weight, capacity)}: those that fill up leave the rest to others."""
+    out = {n: None if w == 0 else 0.0 for n, (w, _) in nodes.items()}
+    still = {n for n, (w, _) in nodes.items() if w}
+    while still:
+        each = budget / sum(nodes[n][0] for n in still)
+        full = {n for n in still if nodes[n][1] <= each * nodes[n][0]}
+        for n in full or still:
+            out[n] = nodes[n][1] if full else each * nodes[n][0]
+        budget -= sum(nodes[n][1] for n in full)
+        still = still - full if full else set()
+    return out
+
+
+def prefix(lengths, budget):
+    """Epochs, and documents of the last one, of a leaf whose documents have these lengths, in order."""
+    size = sum(lengths)
+    if budget is None:
+        return 0, 0
+    epochs, rest = (int(budget / size + 1e-9), 0) if size else (0, 0)
+    rest = int(budget) - epochs * size
+    n, total = 0, 0
+    while n < len(lengths) and (total + lengths[n] <= rest or 2 * (total + lengths[n] - rest) < lengths[n]):
+        total += lengths[n]
+        n += 1
+        if total > rest:
+            break
+    return epochs, n
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_the_mix_is_that_of_a_planner_in_one_piece(spark, seed):
+    rng = random.Random(seed)
+    leaves = [(lang, f"s{k}", rng.randint(1, 30), rng.choice([3, 17, 40])) for lang in ("en", "de", "fr") for k in range(rng.randint(1, 5))]
+    leaves += [(lang, s, 1, rng.choice([211, 797])) for lang, s, _, _ in rng.sample(leaves, 3)]
+    weights = {("en",): 2.3, ("fr",): 0.7, ("en", "s0"): 3.1, ("de", "s1"): 0.0, ("de", "s2"): 0.37}
+    data, epochs, share = docs(spark, leaves), rng.choice([1, 3]), rng.choice([0.313, 0.771])
+    rows = data.select("doc_id", "lang", "source", F.size(F.split("text", " ")), F.xxhash64(F.lit(seed), "doc_id")).collect()
+    order = {}
+    for i, lang, source, words, at in sorted(rows, key=lambda r: r[4] % 2**64):
+        order.setdefault(lang, {}).setdefault(source, []).append((i, words))
+
+    def lengths(lang, source):
+        return [n for _, n in order[lang][source]]
+
+    total = sum(sum(lengths(lang, s)) for lang in order for s in order[lang])
+    capacity = {lang: {s: sum(lengths(lang, s)) * epochs for s in order[lang]} for lang in order}
+    of_lang = share_out(total * share, {lang: (weights.get((lang,), 1.0), sum(capacity[lang].values())) for lang in order})
+    expected = {}
+    for lang, sources in order.items():
+        nodes = {s: (weights.get((lang, s), 1.0), capacity[lang][s]) for s in sources}
+        budgets = share_out(of_lang[lang], nodes)
+        ends = {s: prefix(lengths(lang, s), budgets[s]) for s in sources}
+        choice = sorted((s for s in sources if budgets[s] and budgets[s] < capacity[lang][s]), key=lambda s: (-max(lengths(lang, s)), s))
+        again = choice[len(choice) // 2 :]
+        used = sum(ends[s][0] * sum(lengths(lang, s)) + sum(lengths(lang, s)[: ends[s][1]]) for s in sources if s not in again)
+        left = max(sum(b for b in budgets.values() if b) - used, 0)
+        ends |= {s: prefix(lengths(lang, s), b) for s, b in share_out(left, {s: nodes[s] for s in again}).items()}
+        for s, documents in sources.items():
+            expected |= {i: ends[s][0] + (k < ends[s][1]) for k, (i, _) in enumerate(documents)}
+    plan = plan_mix(data, [data["lang"], data["source"]], weights, budget_share=share, max_epochs=epochs, seed=seed)
+    assert {r["doc_id"]: r["copies"] for r in plan.collect()} == expected
 
 
 def test_documents_without_an_id_stay_in_the_mix(spark):
