@@ -66,6 +66,16 @@ def _anchor_filter(anchors: DataFrame) -> np.ndarray:
     return bits
 
 
+def repeated_windows(windows: DataFrame) -> DataFrame:
+    """The windows (id, start, anchor, hash) that a document with a smaller id has too.
+
+    Equal windows have equal anchors, so that in a large corpus no chance match of hashes counts.
+    """
+    content = ["anchor", "hash"]
+    repeated = windows.groupBy(*content).agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    return windows.join(repeated.select(*content, "first"), content).where("id > first").select("id", "start")
+
+
 def repeated_ranges(docs: DataFrame, span: int) -> DataFrame:
     """Ranges of words (id, start, n) that repeat ``span`` words or more of a document with a smaller id.
 
@@ -100,12 +110,12 @@ def repeated_ranges(docs: DataFrame, span: int) -> DataFrame:
             w = _Windows(batch.column("text"), span)
             at = np.flatnonzero(_in_filter(w.anchor, bits.value))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(w.doc[at])), pa.array(w.place[at]), pa.array(w.hash[at].view(np.int64))], ["id", "start", "hash"]
+                [batch.column("id").take(pa.array(w.doc[at])), pa.array(w.place[at]), pa.array(w.anchor[at].view(np.int64)), pa.array(w.hash[at].view(np.int64))],
+                ["id", "start", "anchor", "hash"],
             )
 
-    windows = materialize(docs.mapInArrow(single, "id long, start long, hash long"), "passage-windows")
-    repeated = windows.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    edges = windows.join(repeated.select("hash", "first"), "hash").where("id > first").select("id", "start", F.lit(1).cast("long").alias("n"))
+    windows = materialize(docs.mapInArrow(single, "id long, start long, anchor long, hash long"), "passage-windows")
+    edges = repeated_windows(windows).withColumn("n", F.lit(1).cast("long"))
     return whole.union(edges).select("id", "start", (F.col("n") + span - 1).alias("n"))
 
 

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from recallkit.llm.repeated_spans import remove_repeated_spans
+from recallkit.llm.repeated_spans import remove_repeated_spans, repeated_windows
 from tests.llm.corpora import corpus, frame, sentence
 
 
@@ -50,3 +50,8 @@ def test_rows_that_repeat_an_id_and_no_rows(spark):
     found = sorted((r["doc_id"], r["n_removed"]) for r in remove_repeated_spans(frame(spark, rows)).collect())
     assert found == [(0, 0), (4, 0), (4, 0), (9, 60)]
     assert remove_repeated_spans(frame(spark, [])).count() == 0
+
+
+def test_windows_whose_hashes_match_by_chance_stay(spark):
+    windows = spark.createDataFrame([(1, 0, 5, 9), (2, 3, 5, 9), (3, 7, 6, 9)], "id long, start long, anchor long, hash long")
+    assert [tuple(r) for r in repeated_windows(windows).collect()] == [(2, 3)]
