@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -24,7 +23,9 @@ from recallkit.llm.token_codec import decode_ids, encode_ids
 from recallkit.llm.text import present
 
 #: A frame is closed once it has so many ids; a longer document is a frame of its own.
-FRAME_IDS = 1 << 20
+FRAME_IDS = 1 << 21
+#: New parts of texts are given to the tokenizer in texts of so many parts.
+TOGETHER = 256
 #: Distinct parts of texts whose ids a Python worker remembers at most, about 200 bytes each.
 REMEMBERED = 500_000
 _BYTES = np.arange(256)
@@ -50,6 +51,29 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.lower_case = "Lowercase" in str(self.tokenizer.normalizer)
         self.known: dict[int, bytes] = {}
+        # A word with an id of its own, to part others: the last learned, as texts rarely have it.
+        suffix = self.tokenizer.model.end_of_word_suffix or ""
+        for token, number in sorted(self.tokenizer.get_vocab().items(), key=lambda entry: -entry[1]):
+            self.divider, self.divider_id = token.removesuffix(suffix), number
+            if self.divider.isalpha() and self._ids([self.divider])[0].tolist() == [number]:
+                break
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(code.ids, "<i4") for code in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_parts(self, parts: list[bytes]) -> list[bytes]:
+        """The ids of each part; many parts are encoded as one text, with the dividing word between them."""
+        out: list[bytes] = []
+        between = f" {self.divider} ".encode()
+        runs = [parts[k : k + TOGETHER] for k in range(0, len(parts), TOGETHER)]
+        for run, ids in zip(runs, self._ids([between.join(run).decode() for run in runs]), strict=True):
+            cuts = np.flatnonzero(ids == self.divider_id)
+            if len(cuts) == len(run) - 1:
+                data, ends = ids.tobytes(), (4 * cuts).tolist()
+                out += [data[a:b] for a, b in zip([0, *[e + 4 for e in ends]], [*ends, len(data)], strict=True)]
+            else:  # a part has the dividing word's id itself
+                out += [found.tobytes() for found in self._ids([part.decode() for part in run])]
+        return out
 
     def _parts(self, found: Words) -> Words:
         """Words cut into parts, with ASCII letters in lower case where that keeps their ids."""
@@ -79,12 +103,11 @@ class WordTokenizer:
         found = self._parts(words(texts))
         hashes, example, part = np.unique(word_hashes(found), return_index=True, return_inverse=True)
         hashes, data, known = hashes.tolist(), found.data.tobytes(), self.known
-        new = [k for k, h in enumerate(hashes) if h not in known]
+        codes = list(map(known.get, hashes))
+        new = [k for k, code in enumerate(codes) if code is None]
         bounds = zip(found.starts[example[new]].tolist(), found.ends[example[new]].tolist(), strict=True)
-        codes = self.tokenizer.encode_batch_fast([data[a:b].decode() for a, b in bounds], add_special_tokens=False)
-        for k, code in zip(new, codes, strict=True):
-            known[hashes[k]] = array("i", code.ids).tobytes()
-        codes = [known[h] for h in hashes]
+        for k, code in zip(new, self._encode_parts([data[a:b] for a, b in bounds]), strict=True):
+            codes[k] = known[hashes[k]] = code
         lengths = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
         starts, counts = (np.cumsum(lengths) - lengths)[part], lengths[part]
         ends = np.concatenate([[0], np.cumsum(counts)])

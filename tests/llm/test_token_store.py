@@ -65,3 +65,11 @@ def test_empty_store(spark, tmp_path):
     folder = f"{tmp_path}/{uuid.uuid4().hex}"
     token_store.write_token_store(frame(spark, []), folder, tokenizer("word_bpe_49k.json").decode(), end_id=1)
     assert token_store.read_token_store(spark, folder, token_store.ids_crc32).count() == 0
+
+
+def test_the_word_that_parts_others_may_occur_itself():
+    definition = tokenizer("word_bpe_49k.json").decode()
+    plain, words = Tokenizer.from_str(definition), token_store.WordTokenizer(definition)
+    texts = [f"one {words.divider} two", words.divider, f"{words.divider}.{words.divider}", "", f"a{words.divider}", " ".join(f"w{k}" for k in range(1000))]
+    ids, firsts = words.encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(firsts, firsts[1:])] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
