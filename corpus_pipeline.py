@@ -17,16 +17,29 @@ from recallkit.session import new_run_dir
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a recognisable language; set the language of the others."""
+    """Drop documents without a recognisable language; set the language of the others.
+
+    Null and empty texts, and those without a letter, have none. If no document has a ``lang``
+    to learn from, none can be recognised and all are dropped.
+    """
     model = language_id.train_language_id(docs.where(~language_id.held_out(docs["doc_id"])))
     return language_id.keep_known_languages(docs, model)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document of each group whose texts differ in white space alone: the longest, then the smallest id.
+
+    Null texts count as empty. A row that repeats both id and text goes as a copy; a null id counts as 0.
+    """
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep the smallest id of each group whose fingerprints of 4-word shingles are linked by at most 4 differing bits.
+
+    Texts without words form one group. Documents without an id are told apart by their text,
+    and stay only if no near copy has an id.
+    """
     return drop_near_copies(docs, shingle_words=4, radius=4)
 
 
@@ -34,14 +47,18 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """Choose nine tenths of all words by the target weights.
 
     None is repeated, as copies were just removed, so the tenth that goes is taken from
-    sources that hold more than their weight.
+    sources that hold more than their weight. A null language or source is a branch of its own,
+    and documents that share an id, or have none, are taken together.
     """
     plan = source_mix.plan_mix(docs, mixing_tree(docs), MIX, budget_share=0.9, max_epochs=1, seed=MIX_SEED)
     return source_mix.mix_sources(docs, plan)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The piece ids of every remaining document, with the next best segmentations."""
+    """The piece ids of every remaining document, with the next best segmentations.
+
+    A null or empty text has no ids.
+    """
     encoded = segmentation.encode_pieces(docs, tokenizer_file("piece_bpe_32k.model"), n_best=3)
     return encoded.select("doc.doc_id", "doc.lang", "doc.source", "ids", "score", "others")
 
