@@ -165,13 +165,31 @@ def connected(count: int, near: Callable[[int, np.ndarray], np.ndarray]) -> np.n
 
 
 def linked_sets(hashes: np.ndarray, firsts: np.ndarray, percent: int) -> np.ndarray:
-    """For each set the first one that it is connected with by links of the wanted similarity."""
+    """For each set the first one that it is connected with by links of the wanted similarity.
+
+    Sets that differ too much are told apart by counts alone, so that many edited copies of one
+    text that are no longer similar enough are not all compared with each other: two sets share
+    at most as many common shingles as the lesser of them has, and shared rare ones are looked up.
+    """
     sizes = np.diff(firsts)
-    distinct, hashes = np.unique(hashes, return_inverse=True)
+    distinct, hashes, spread = np.unique(hashes, return_inverse=True, return_counts=True)
     marked = np.zeros(len(distinct), bool)
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    rare = spread <= max(2, len(sizes) // 100)
+    n_common = np.bincount(owners[~rare[hashes]], minlength=len(sizes))
+    by_shingle, ends_at = owners[np.argsort(hashes, kind="stable")], np.cumsum(spread)
+
+    def most_shared(item: int, others: np.ndarray) -> np.ndarray:
+        own = hashes[firsts[item] : firsts[item + 1]]
+        own = own[rare[own] & (spread[own] > 1)]
+        ends = np.cumsum(spread[own])
+        holders = by_shingle[np.arange(spread[own].sum()) + np.repeat(ends_at[own] - ends, spread[own])]
+        return np.minimum(n_common[item], n_common[others]) + np.bincount(holders, minlength=len(sizes))[others]
 
     def near(item: int, others: np.ndarray) -> np.ndarray:
         linked = (100 * sizes[others] >= percent * sizes[item]) & (100 * sizes[item] >= percent * sizes[others]) & (sizes[others] > 0)
+        most = most_shared(item, others)
+        linked &= 100 * most >= percent * (sizes[item] + sizes[others] - most)
         others = others[linked]
         if len(others):
             own, ends = hashes[firsts[item] : firsts[item + 1]], np.cumsum(sizes[others])

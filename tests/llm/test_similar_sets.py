@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 import numpy as np
 
@@ -102,3 +103,31 @@ def test_missing_texts_missing_ids_and_repeated_ids(spark):
         (0, 0, True), (3, 3, True), (4, 4, True), (5, 5, True), (6, 6, True), (7, 3, False), (7, 3, False), (9, 3, False)
     ]
     assert similar_documents(frame(spark, [])).count() == 0
+
+
+def edited_copies(rng, count, least, most, length=400):
+    """Sorted shingle hashes of copies of one made-up text, each with some share of its shingles replaced."""
+    sets = []
+    for share in rng.uniform(least, most, count):
+        kept = np.flatnonzero(rng.random(length) > share)
+        sets.append(np.unique(np.concatenate([kept, rng.integers(length, 10**6, length - len(kept))])).astype(np.uint64))
+    return sets
+
+
+def joined(sets):
+    return np.concatenate(sets), np.cumsum([0, *map(len, sets)])
+
+
+def test_edited_copies_are_linked_as_by_a_comparison_of_all():
+    rng = np.random.default_rng(5)
+    for most in (0.1, 0.2, 0.3, 0.5):
+        sets = edited_copies(rng, 120, 0, most, length=60)
+        expected = groups({i: set(s.tolist()) for i, s in enumerate(sets)})
+        assert linked_sets(*joined(sets), 80).tolist() == [expected[i] for i in range(len(sets))]
+
+
+def test_thousands_of_edited_copies_without_links_take_seconds():
+    sets = edited_copies(np.random.default_rng(6), 4000, 0.15, 0.3)
+    started = time.process_time()
+    assert len(np.unique(linked_sets(*joined(sets), 80))) == len(sets)
+    assert time.process_time() - started < 8
