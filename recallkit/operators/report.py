@@ -2,10 +2,11 @@
 
 The report orders each note's reviews by id and derives rank, percentile, gaps and ease
 changes. Sibling cards of a note share one sequence, so a single heavily reviewed card
-makes one very large note. Every note is therefore cut into its UTC days, which are read
-off the review id itself. Each day is ranked on its own, and a summary with one row per
+makes one very large note. Large notes are therefore cut into their UTC days, which are read
+off the review id itself. Each day is ranked on its own, and a summary with one row per large
 note and day supplies what lies outside it: the reviews before that day, the last of them,
-and the note's first ease. No task ever holds a whole note, whatever its size.
+and the note's first ease. No task ever holds a whole large note. All other notes are ranked
+whole, so every review is shuffled once.
 """
 
 from __future__ import annotations
@@ -13,9 +14,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recallkit.operators.sizing import checked_broadcast
 from recallkit.schemas import REPORT_COLUMNS, STAGING_COLUMNS
 
 DAY_MILLIS = 86_400_000
+# Notes of more reviews are ranked day by day. Spark keeps the windows of all others in memory.
+LARGE_NOTE = 4_000
 # Ease that the first review of a note is compared with.
 FIRST_REVIEW_PREVIOUS_EASE = 10
 
@@ -76,44 +80,62 @@ def _finish(df: DataFrame) -> DataFrame:
     )
 
 
-def note_sequence(rows: DataFrame) -> DataFrame:
-    """``rows`` with each review's place in its note's sequence.
-
-    Adds the note's total and first ease, the rank, and the previous review's id and ease
-    (a review's id when there is none: NULL, and the starting ease).
-    """
-    rows = rows.withColumn("_day", F.floor(F.col("review_id") / F.lit(DAY_MILLIS)))
-    review = F.struct("review_id", F.col("ease").cast("int").alias("ease"))
+def _large_note_days(rows: DataFrame) -> DataFrame:
+    """What lies outside each day (``_day``) of the large notes, from their reviews."""
     days = rows.groupBy("note_id", "_day").agg(
-        F.count(F.lit(1)).alias("_n"), F.min(review).alias("_first"), F.max(review).alias("_last")
+        F.count(F.lit(1)).alias("_n"), F.min("_review").alias("_first"), F.max("_review").alias("_last")
     )
     note = Window.partitionBy("note_id").orderBy("_day")
     whole = note.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    days = days.select(
+    return days.select(
         "note_id",
         "_day",
-        F.sum("_n").over(whole).alias("total_note_reviews"),
+        F.sum("_n").over(whole).alias("_total"),
         (F.sum("_n").over(note) - F.col("_n")).alias("_before"),
         F.lag("_last").over(note).alias("_previous"),
-        F.first("_first").over(note)["ease"].alias("first_ease"),
+        F.first("_first").over(note).alias("_note_first"),
     )
-    day = Window.partitionBy("note_id", "_day").orderBy("review_id")
-    previous = F.coalesce(F.lag(review).over(day), F.col("_previous"))
-    return rows.join(days, ["note_id", "_day"]).select(
-        *rows.drop("_day").columns,
-        "total_note_reviews",
-        "first_ease",
-        (F.col("_before") + F.row_number().over(day)).alias("review_rank_for_note"),
+
+
+def note_sequence(rows: DataFrame, in_order: bool = False) -> DataFrame:
+    """``rows`` with each review's place in its note's sequence.
+
+    Adds the note's total and first ease, the rank, and the previous review's id and ease
+    (a review's id when there is none: NULL, and the starting ease). With ``in_order``, the
+    rows come in the order of notes and reviews.
+    """
+    columns = rows.columns
+    rows = rows.where(F.col("note_id").isNotNull() & F.col("review_id").isNotNull())
+    # At most one row for every LARGE_NOTE reviews.
+    large = rows.groupBy("note_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > LARGE_NOTE)
+    large = F.broadcast(large.select("note_id", F.lit(True).alias("_large")))
+    day = F.floor(F.col("review_id") / F.lit(DAY_MILLIS))
+    review = F.struct("review_id", F.col("ease").cast("int").alias("ease"))
+    reviews = rows.select("note_id", day.alias("_day"), review.alias("_review")).join(large, "note_id", "left_semi")
+    days = checked_broadcast(_large_note_days(reviews))
+
+    # Other notes are a single part, named by no day.
+    rows = rows.join(large, "note_id", "left").withColumn("_day", F.when(F.col("_large"), day).otherwise(F.lit(0)))
+    rows = rows.join(days, ["note_id", "_day"], "left")
+    if in_order:
+        rows = rows.repartitionByRange("note_id", "_day")
+    part = Window.partitionBy("note_id", "_day").orderBy("review_id")
+    whole = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    previous = F.coalesce(F.lag(review).over(part), F.col("_previous"))
+    return rows.select(
+        *columns,
+        F.coalesce("_total", F.count(F.lit(1)).over(whole)).alias("total_note_reviews"),
+        F.coalesce("_note_first", F.first(review).over(whole))["ease"].alias("first_ease"),
+        (F.coalesce("_before", F.lit(0)) + F.row_number().over(part)).alias("review_rank_for_note"),
         previous["review_id"].alias("_prev_id"),
         F.when(previous.isNull(), F.lit(FIRST_REVIEW_PREVIOUS_EASE))
         .otherwise(previous["ease"]).alias("_prev_ease"),
     )
 
 
-def review_report(staged: DataFrame) -> DataFrame:
-    """The learning-progress report over staged reviews that reach a note, in note order."""
-    rows = staged.where(F.col("note_id").isNotNull()).select(*STAGING_COLUMNS)
-    return _finish(note_sequence(rows)).select(*REPORT_COLUMNS).orderBy("note_id", "review_id")
+def review_report(staged: DataFrame, in_order: bool = True) -> DataFrame:
+    """The learning-progress report over staged reviews that reach a note, in note order if wanted."""
+    return _finish(note_sequence(staged.select(*STAGING_COLUMNS), in_order)).select(*REPORT_COLUMNS)
 
 
 def note_progress_summary(report: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def staged_ids_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def note_progress_summary_job(spark: SparkSession, root: str) -> DataFrame:
     staging = staged_ids_table(spark, root, "staging-ids")
-    return rep.note_progress_summary(rep.review_report(staging))
+    return rep.note_progress_summary(rep.review_report(staging, in_order=False))
 
 
 def approx_review_percentile_job(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
@@ -60,10 +61,9 @@ def test_staging_has_one_row_per_review_and_report_drops_only_orphans(spark):
     reporting.assert_unique_reviews(staged)
 
 
-def test_report_of_very_large_notes_equals_a_plain_window(spark, tmp_path):
-    """A made-up staging table: one note with most reviews, over many days, written with all columns."""
-    n = 60_000
-    staged = spark.range(n).select(
+def made_up_staging(spark, n):
+    """A made-up staging table: one note with most reviews, over many days."""
+    return spark.range(n).select(
         (F.lit(1_700_000_000_000) + F.col("id") * 700_000 + F.pmod(F.xxhash64("id"), F.lit(600_000))).alias("review_id"),
         F.lit(1).cast("long").alias("card_id"),
         F.when(F.col("id") % 10 < 8, 5).when(F.col("id") % 1000 == 999, F.col("id")).otherwise(6).cast("long").alias("note_id"),
@@ -71,6 +71,21 @@ def test_report_of_very_large_notes_equals_a_plain_window(spark, tmp_path):
         F.lit(1).cast("long").alias("ivl"), F.lit(1).alias("time"), F.lit(1).cast("short").alias("type"),
         F.current_timestamp().alias("review_date"), F.lit("w").alias("word"), F.lit("pt").alias("language"),
     )
+
+
+def test_report_shuffles_every_review_once(spark, tmp_path):
+    staged = reporting.write_table(made_up_staging(spark, 1000), str(tmp_path / "staged"))
+    plan = rep.review_report(staged)._jdf.queryExecution().executedPlan().toString()
+    # One shuffle has a count per note, to find the large ones; the other has the reviews.
+    assert sum("Exchange hashpartitioning" in line or "Exchange rangepartitioning" in line for line in plan.splitlines()) == 2
+
+
+@pytest.mark.parametrize("large", [1000, 100_000])
+def test_report_of_very_large_notes_equals_a_plain_window(spark, tmp_path, monkeypatch, large):
+    """The note with most reviews is ranked day by day, or whole, and written with all columns."""
+    monkeypatch.setattr(rep, "LARGE_NOTE", large)
+    n = 60_000
+    staged = made_up_staging(spark, n)
     staged = reporting.write_table(staged, str(tmp_path / "staged"))
     days = staged.where("note_id = 5").select(F.floor(F.col("review_id") / rep.DAY_MILLIS)).distinct().count()
     assert days > 100
