@@ -184,9 +184,9 @@ def orphan_reviews(reviews: DataFrame, cards: DataFrame, note_ids: DataFrame) ->
 
 
 def approx_review_percentile(staged: DataFrame) -> DataFrame:
-    """Per-review percentile within its note, without sorting any note as a whole.
+    """Per-review percentile within its note, without sorting any large note as a whole.
 
-    Only the reviews of one day are sorted together. The value is that of the report, so
+    Of such a note, only the reviews of one day are sorted together. The value is that of the report, so
     it is well within any bound asked of an approximation, for notes of every size.
     """
     rows = staged.where(F.col("note_id").isNotNull()).select("review_id", "note_id", "ease")

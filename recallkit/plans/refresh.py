@@ -153,7 +153,7 @@ def _report_of(exports: inputs.Exports, dets: Detectors, notes: DataFrame | None
         reviews = reviews.join(cards, reviews["cid"] == cards["id"], "left_semi")
     words = inputs.warehouse_notes(newest_versions(texts, count_versions=False), dets)
     staged = rep.stage_reviews(transform_reviews(distinct_reviews(reviews)), rep.card_note_dimension(cards, words))
-    return rep.review_report(write_table(staged, new_run_dir(staged.sparkSession, "staging")))
+    return rep.review_report(write_table(staged, new_run_dir(staged.sparkSession, "staging")), in_order=False)
 
 
 def refresh_touched_notes(wh: Warehouse, exports: inputs.Exports, dets: Detectors, cut: dt.datetime) -> DataFrame:

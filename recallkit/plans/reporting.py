@@ -1,7 +1,7 @@
 """Jobs that build and read the staging table and the learning-progress report.
 
 The staging table is written in full and read back before the report is computed, as
-the report reads it twice (day summary, ranks); the report itself is
+the report reads it more than once (large notes, ranks); the report itself is
 written in full in note order.
 """
 
