@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recallkit.functions.units import review_timestamp
 from recallkit.operators.sizing import checked_broadcast
 from recallkit.schemas import REPORT_COLUMNS, STAGING_COLUMNS
 
@@ -44,10 +45,12 @@ def stage_reviews(reviews: DataFrame, card_dim: DataFrame) -> DataFrame:
     note's id, so it is NULL when either the card or the note is missing.
     """
     r = reviews.select(
-        F.col("id").alias("review_id"), "card_id", "ease", "ivl", "time", "type", "review_date"
+        F.col("id").alias("review_id"), "card_id", "ease", "ivl", "time", "type"
     )
     d = card_dim.select(F.col("card_id").alias("_card_pk"), "note_id", "word", "language")
-    return r.join(d, r["card_id"] == d["_card_pk"], "left").select(*STAGING_COLUMNS)
+    # The date is the id read as a time, so it need not be shuffled beside it.
+    staged = r.join(d, r["card_id"] == d["_card_pk"], "left").withColumn("review_date", review_timestamp("review_id"))
+    return staged.select(*STAGING_COLUMNS)
 
 
 def count_note_reviews(staged: DataFrame) -> DataFrame:
@@ -68,7 +71,8 @@ def _percentile() -> Column:
 def _finish(df: DataFrame) -> DataFrame:
     """Report columns from ``_rank``, ``_prev_id``, ``_prev_ease``, totals and first ease."""
     return df.select(
-        "review_id", "ease", "ivl", "time", "type", "review_date", "word", "language", "note_id",
+        "review_id", "ease", "ivl", "time", "type", review_timestamp("review_id").alias("review_date"),
+        "word", "language", "note_id",
         F.col("total_note_reviews").cast("long").alias("total_note_reviews"),
         F.col("review_rank_for_note").cast("long").alias("review_rank_for_note"),
         _percentile().alias("review_rank_for_note_percentile"),

@@ -64,8 +64,9 @@ def load_reviews(wh: Warehouse, reviews: DataFrame, before: dt.datetime | None =
     """
     marks = wh.read_marks()
     start = start_mark(marks, "revlog")
-    arrivals = rp.review_arrivals(_exported(reviews, before))
-    judged, timeline = rp.replay_review_runs(arrivals, start)
+    # Ids up to the mark are never loaded.
+    reviews = _exported(reviews, before).where(F.col("id") > F.lit(start))
+    judged, timeline = rp.replay_review_runs(rp.review_arrivals(reviews), start, reviews)
     batch = transform_reviews(judged.where("loaded"))
     data = upsert(wh.read("raw_revlog"), batch, "id")
     return _store(wh, "raw_revlog", data, marks, "revlog", _final_mark(timeline, start))

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from recallkit.functions.units import utc_date, utc_date_of_millis
+from recallkit.functions.units import review_timestamp, utc_date, utc_date_of_millis
 from recallkit.operators.upsert import one_row_per_key, upsert
 from recallkit.schemas import MARKS, WAREHOUSE_SCHEMAS
 from recallkit.session import list_children, path_exists, write_marker
@@ -34,6 +34,8 @@ from recallkit.session import list_children, path_exists, write_marker
 _PREFIX = "v="
 _PART = "_part"
 _FULL = "_full"
+# Tables are written in full again and again, so smaller files are worth more than faster packing.
+COMPRESSION = "zstd"
 
 
 def _review_month(df: DataFrame) -> Column:
@@ -185,7 +187,10 @@ class Warehouse:
 
     def _by_partition(self, name: str, rows: DataFrame) -> DataFrame:
         """Rows with their partition, dealt by it so that each gets few files; large ones are split."""
-        return rows.withColumn(_PART, PARTITIONED[name](rows)).hint("rebalance", _PART)
+        dealt = rows.withColumn(_PART, PARTITIONED[name](rows)).hint("rebalance", _PART)
+        if name == "raw_revlog":  # the date is the id read as a time, so it need not be shuffled beside it
+            dealt = dealt.withColumn("review_date", review_timestamp("id"))
+        return dealt
 
     def write(self, name: str, df: DataFrame) -> int:
         """Commit ``df`` as the complete next version of ``name`` and return its number."""
@@ -195,10 +200,10 @@ class Warehouse:
             # Marked as full before the data lands; only a committed version counts.
             write_marker(self.spark, f"{self.table_dir(name)}/{_FULL}/{_PREFIX}{version:08d}")
         if name in PARTITIONED:
-            self._by_partition(name, df).write.partitionBy(_PART).parquet(path)
+            self._by_partition(name, df).write.partitionBy(_PART).parquet(path, compression=COMPRESSION)
             self._parts.pop(name, None)
         else:
-            df.write.mode("errorifexists").parquet(path)
+            df.write.mode("errorifexists").parquet(path, compression=COMPRESSION)
         self._committed_now(name, version)
         return version
 
@@ -214,7 +219,7 @@ class Warehouse:
             if versions[-1] - self._last_full(name, versions) < MOST_CHANGES:
                 version = self._next_version(name)
                 nothing = self.spark.createDataFrame([], WAREHOUSE_SCHEMAS[name])
-                merge(nothing, batch).write.parquet(self.version_dir(name, version))
+                merge(nothing, batch).write.parquet(self.version_dir(name, version), compression=COMPRESSION)
                 self._committed_now(name, version)
                 return version
         if name not in PARTITIONED:
@@ -227,7 +232,7 @@ class Warehouse:
         merged = merge(current, batch)
         version = self._next_version(name)
         merged.withColumn(_PART, part_of(merged)).write.partitionBy(_PART).parquet(
-            self.version_dir(name, version)
+            self.version_dir(name, version), compression=COMPRESSION
         )
         previous = self._parts.get(name)
         if previous is not None:
@@ -244,7 +249,7 @@ class Warehouse:
         path = self.version_dir(name, version)
         for part in partitions:  # so that a partition left without rows is replaced too
             write_marker(self.spark, f"{path}/{_PART}={part}/_replaced")
-        self._by_partition(name, rows).write.mode("append").partitionBy(_PART).parquet(path)
+        self._by_partition(name, rows).write.mode("append").partitionBy(_PART).parquet(path, compression=COMPRESSION)
         self._parts.pop(name, None)
         self._committed_now(name, version)
         return version

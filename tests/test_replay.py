@@ -91,3 +91,13 @@ def test_card_replay_equals_daily_runs(spark, tmp_path):
     closed = sorted(map(tuple, transform_cards(rp.final_versions(loaded)).collect()))
     assert closed == looped
     assert {r[0] for r in looped} == {1, 2, 5}  # cards 3 and 4 only arrive below the mark
+
+
+def test_marks_follow_from_the_log_without_reducing_its_reviews(spark):
+    reviews = _reviews(spark)
+    judged, timeline = rp.replay_review_runs(rp.review_arrivals(reviews), 0)
+    from_log, log_timeline = rp.replay_review_runs(rp.review_arrivals(reviews), 0, reviews)
+    assert sorted(map(tuple, from_log.collect())) == sorted(map(tuple, judged.collect()))
+    marks = {r["_day"]: tuple(r) for r in log_timeline.collect()}
+    assert all(marks[r["_day"]] == tuple(r) for r in timeline.collect())
+    assert "first_exported_at" not in log_timeline._jdf.queryExecution().analyzed().toString()
