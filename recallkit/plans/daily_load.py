@@ -18,6 +18,7 @@ from recallkit.operators import marks as mk
 from recallkit.operators import replay as rp
 from recallkit.operators.language import Detectors
 from recallkit.operators.normalize import transform_cards, transform_reviews
+from recallkit.operators.sizing import materialize
 from recallkit.operators.upsert import upsert, upsert_reviews
 from recallkit.operators.versions import distinct_reviews, newest_versions
 from recallkit.plans import inputs
@@ -76,7 +77,8 @@ def _load_versions(versions: DataFrame, wh: Warehouse, name: str, table: str, co
     marks = wh.read_marks()
     start = start_mark(marks, name)
     loaded, timeline = rp.replay_version_runs(versions, start)
-    batch = conform(rp.final_versions(loaded))
+    # Written once, as notes read their field strings both to tag them and to be stored.
+    batch = conform(materialize(rp.final_versions(loaded), "loaded-versions"))
     data = upsert(wh.read(table), batch, "id")
     return _store(wh, table, data, marks, name, _final_mark(timeline, start))
 
