@@ -19,7 +19,7 @@ from recallkit.operators import replay as rp
 from recallkit.operators.language import Detectors
 from recallkit.operators.normalize import transform_cards, transform_reviews
 from recallkit.operators.sizing import materialize
-from recallkit.operators.upsert import upsert, upsert_reviews
+from recallkit.operators.upsert import upsert
 from recallkit.operators.versions import distinct_reviews, newest_versions
 from recallkit.plans import inputs
 from recallkit.schemas import TRACKED_TABLES
@@ -199,10 +199,10 @@ def run_review_load(wh: Warehouse, review_log: DataFrame, run_day: dt.date | Non
     mark = start_mark(marks, "revlog")
     visible = _exported(review_log, _end_of(run_day)).where(F.col("id") > F.lit(mark))
     batch = transform_reviews(distinct_reviews(visible).drop("first_exported_at", "last_exported_at", "copies"))
-    batch = batch.cache()  # one day's reviews, used to find the touched months and to merge
-    wh.upsert("raw_revlog", batch, ["id"], upsert_reviews)
+    # Written in few files, as it is read to find the touched months, to merge and for the mark.
+    batch = materialize(batch, "review-batch")
+    wh.upsert("raw_revlog", batch, ["id"], upsert)
     top = batch.agg(F.max("id").alias("m")).collect()[0]["m"]
-    batch.unpersist()
     if store_mark:
         new_mark = max(mark, int(top)) if top is not None else mark
         values = marks.sparkSession.createDataFrame([("revlog", new_mark)], "table_name string, value long")

@@ -101,3 +101,11 @@ def test_marks_follow_from_the_log_without_reducing_its_reviews(spark):
     marks = {r["_day"]: tuple(r) for r in log_timeline.collect()}
     assert all(marks[r["_day"]] == tuple(r) for r in timeline.collect())
     assert "first_exported_at" not in log_timeline._jdf.queryExecution().analyzed().toString()
+
+
+def test_a_small_daily_batch_is_stored_in_one_file(spark, tmp_path):
+    # Made-up reviews of one day, which a shuffle deals over all its partitions.
+    rows = [(MS0 + i, i % 7, 0, 3, 1, 1, 2500, 1000, 1, _at(0)) for i in range(200)]
+    wh = _fresh(spark, str(tmp_path / "wh"), 0)
+    assert daily_load.run_review_load(wh, spark.createDataFrame(rows, REVIEW_LOG)).count() == 200
+    assert len(list((tmp_path / "wh" / "raw_revlog").glob("v=*/_part=202401/*.parquet"))) == 1
