@@ -43,7 +43,7 @@ def readable_sentences(spark: SparkSession, root: str) -> DataFrame:
     fields = materialize(fields.select("note_id", "position", "word_count", F.array_distinct(tokens("cleaned")).alias("distinct_words")), "field-words")
 
     interval_known = F.coalesce(F.col("ivl") >= KNOWN_SECONDS, F.lit(False))
-    latest = inputs.staged_note_ids(spark, root).where(F.col("note_id").isNotNull()).groupBy("note_id").agg(
+    latest = inputs.note_intervals(spark, root).groupBy("note_id").agg(
         F.max(F.struct("review_id", interval_known.alias("known")))["known"].alias("known")
     )
     terms = fields.where((F.col("position") == 0) & (F.col("word_count") <= TERM_WORDS))

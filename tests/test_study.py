@@ -97,3 +97,18 @@ def test_known_notes_match_sql_and_add_up(spark, scale):
     assert all(set(of_day) == {"pt", "pl", "it", "NULL"} for of_day in by_day.values()) and len(rows) == 4 * len(by_day)
     assert all({sum(n for n, _ in of_day.values())} == {total for _, total in of_day.values()} for of_day in by_day.values())
     assert {day: of_day["pt"][1] for day, of_day in by_day.items()} == dict(duckdb_rows(root, study.KNOWN_NOTES_SQL))
+
+
+def test_intervals_of_notes_are_those_of_staging_and_come_in_short_rows(spark, tmp_path):
+    # Made-up reviews: one is exported twice, one has no card, and one a card without a note.
+    log = [(1, 1, 0, 3, 5, 1, 2500, 9, 1, AT), (1, 1, 0, 3, 30, 1, 2500, 9, 1, AT + dt.timedelta(days=1)),
+           (2, 2, 0, 3, -60, 1, 2500, 9, 1, AT), (3, 3, 0, 3, 1, 1, 2500, 9, 1, AT), (4, 4, 0, 3, None, 1, 2500, 9, 1, AT)]
+    cards = [(i, n, 1, 0, 1, 0, 2, 0, 5, 3, 2500, 1, 0, 1001, AT) for i, n in ((1, 5), (2, 6), (4, 5))]
+    for name, rows, schema in (("review_log", log, REVIEW_LOG), ("card_versions", cards, CARD_VERSIONS),
+                               ("note_versions", [(5, "guid", 1, 1, 0, "", "casa", AT)], NOTE_VERSIONS)):
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = inputs.note_intervals(spark, str(tmp_path))
+    staged = inputs.staged_note_ids(spark, str(tmp_path)).where("note_id IS NOT NULL").select(*found.columns)
+    assert_same_rows(found.collect(), staged.collect(), "intervals")
+    assert found.count() == 2
+    assert "factor" not in found._jdf.queryExecution().executedPlan().toString()
