@@ -152,7 +152,9 @@ def known_notes(staged: DataFrame, languages: tuple[str, ...] = (*DEFAULT_ALLOWE
 
 def known_notes_by_language(spark: SparkSession, root: str) -> DataFrame:
     """How the vocabulary grew: notes known at the end of each study day, per language."""
-    return known_notes(inputs.staged_reviews(spark, root))
+    notes = newest_versions(inputs.note_versions(spark, root), count_versions=False)
+    tagged = inputs.warehouse_notes(notes, inputs.detectors(spark, root))
+    return known_notes(inputs.note_intervals(spark, root, tagged))
 
 
 # Reference statements of the results above, in DuckDB SQL over the export tables.
