@@ -109,3 +109,15 @@ def test_a_small_daily_batch_is_stored_in_one_file(spark, tmp_path):
     wh = _fresh(spark, str(tmp_path / "wh"), 0)
     assert daily_load.run_review_load(wh, spark.createDataFrame(rows, REVIEW_LOG)).count() == 200
     assert len(list((tmp_path / "wh" / "raw_revlog").glob("v=*/_part=202401/*.parquet"))) == 1
+
+
+def test_recovered_runs_read_only_reviews_that_are_due(spark, tmp_path, monkeypatch):
+    reviews = _reviews(spark)
+    reviews.write.parquet(f"{tmp_path}/review_log.parquet")
+    spark.createDataFrame([("revlog", 0)], "table_name string, last_processed long").write.parquet(f"{tmp_path}/load_marks.parquet")
+    read, run = [], daily_load.run_review_load
+    monkeypatch.setattr(daily_load, "run_review_load", lambda wh, log, *a, **k: (read.append(log.count()), run(wh, log, *a, **k))[1])
+    found = daily_load.recover_interrupted_load(spark, str(tmp_path), dt.date(2024, 1, 3), dt.date(2024, 1, 4))
+    expected = daily_load.incremental_load_reviews(spark, str(tmp_path))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+    assert read == [3, 3, 3, 3]  # of 13 rows, those past the mark of January 2nd and exported by the 4th
