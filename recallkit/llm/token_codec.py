@@ -1,16 +1,16 @@
 """Lossless compression of token ids by context mixing and range coding.
 
-Ids are cut into blocks that are coded independently, each with its own checksum. Within a
-block three predictions are mixed for every id: the id that last followed the two ids
-before it (order 2), the one that last followed the id before it (order 1), and the ids'
-overall frequencies (order 0). How often orders 1 and 2 were right so far in the block sets
-their weights. The mixed probabilities drive a range coder.
-
-All blocks of a frame advance together, one id each, as lanes of NumPy arrays.
-
-A frame is: ``IDS1``; the counts of ids, distinct ids and blocks and the byte length of the
+Ids are cut into blocks with a checksum and a range coder each. The blocks of a frame, or of
+each even share of a very long one, advance together, one id each, as lanes of NumPy arrays. Three predictions are mixed for every id: the
+id that last followed the two ids before it in any lane (order 2), the one that last followed
+the id before it (order 1), and the ids' overall frequencies (order 0). How often orders 1 and
+2 were right so far in a block sets their weights there. As lanes share what they learn, text
+that returns in another block is predicted too, and the tables stay small enough for a
+processor's cache.
+
+A frame is: ``IDS2``; the counts of ids, distinct ids and blocks and the byte length of the
 packed tables (four 32-bit numbers); the tables (distinct ids, their frequencies out of
-2 ** 20, and for each block its CRC-32 and its length in 16-bit words), deflated; the blocks.
+2 ** 20, and for each block its CRC-32 and its length in 32-bit words), deflated; the blocks.
 All numbers are little-endian and unsigned.
 """
 
@@ -20,17 +20,19 @@ import zlib
 
 import numpy as np
 
-MAGIC = b"IDS1"
+MAGIC = b"IDS2"
 BLOCK_IDS = 1024
+#: Blocks that advance together: about so many, if a frame has them.
 LANES = 2048
 FREQUENCY_BITS = 20
 #: Weights of the three predictions are parts of 256, so that a mixed total is a power of two.
 TOTAL_BITS = FREQUENCY_BITS + 8
-SLOTS = 256
+#: Pairs of ids share so many places for what followed them.
+PAIRS = 1 << 17
 #: The weights follow the counts of right predictions every so many ids.
 REWEIGH = 16
-#: The coder's range stays above BOTTOM, and the word above TOP is settled and written.
-TOP, BOTTOM, WORD = np.uint64(1 << 48), np.uint64(1 << 32), np.uint64(16)
+#: A range below 2 ** 32 is widened by one word, and that word of its start is written.
+WORD, LOW_WORD = np.uint64(32), np.uint64(2**32 - 1)
 
 
 def _frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,134 +49,135 @@ def _frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Mixer:
-    """The predictions of all lanes. Symbols are places in the table of distinct ids, plus 1.
-
-    The first row of each pair of rows belongs to order 1, the second to order 2.
-    """
+    """The predictions of all lanes. Symbols are places in the table of distinct ids, plus 1."""
 
     def __init__(self, lanes: int, frequencies: np.ndarray) -> None:
         self.frequency = np.concatenate([[0], frequencies]).astype(np.int64)
         self.start = np.cumsum(self.frequency) - self.frequency
-        self.rows = np.arange(2 * lanes).reshape(2, lanes) * SLOTS
-        self.followed = np.zeros(2 * lanes * SLOTS, np.int32)
-        self.right, self.tried = np.ones((2, lanes), np.int32), np.full((2, lanes), 2, np.int32)
-        self.slot, self.last, self.steps = self.rows.copy(), np.zeros(lanes, np.int64), 0
+        # Until something has followed, the most frequent symbol is predicted.
+        common = self.frequency.argmax()
+        self.after_one, self.after_two = np.full(len(self.frequency), common, np.int32), np.full(PAIRS, common, np.int32)
+        self.last, self.pair = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
+        self.right_one, self.right_two, self.steps = np.ones(lanes, np.int32), np.ones(lanes, np.int32), 0
 
     def predict(self) -> None:
         if self.steps % REWEIGH == 0:
-            sure = self.right / self.tried
-            self.weight_alone = (1 + 200 * sure[0]).astype(np.int64)
-            self.weight_below, self.weight_above = (1 + 40 * sure[0]).astype(np.int64), (1 + 200 * sure[1]).astype(np.int64)
+            one, two = ((1 + 230 * right / (self.steps + 12)).astype(np.int64) for right in (self.right_one, self.right_two))
+            self.rest = 256 - one - two
+            self.one, self.two, self.predicted = one << FREQUENCY_BITS, two << FREQUENCY_BITS, (one + two) << FREQUENCY_BITS
         self.steps += 1
-        self.guess = self.followed.take(self.slot)
-        self.known = self.guess > 0
-        one, two = self.known
-        self.weight2 = self.weight_above * two
-        self.weight1 = np.where(two, self.weight_below, self.weight_alone) * (one & (self.guess[0] != self.guess[1]))
-        self.predicted = self.weight2 + self.weight1
+        self.guess_one, self.guess_two = self.after_one.take(self.last), self.after_two.take(self.pair)
 
     def interval(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the symbols' probabilities begin, and how wide they are, in 2 ** TOTAL_BITS."""
-        rest = 256 - self.predicted
-        start = self.start.take(symbols) * rest + (self.predicted << FREQUENCY_BITS)
-        width = self.frequency.take(symbols) * rest
-        self.hit = self.guess == symbols
-        at = np.flatnonzero(self.hit[0])
-        start[at], width[at] = self.weight2[at] << FREQUENCY_BITS, self.weight1[at] << FREQUENCY_BITS
-        at = np.flatnonzero(self.hit[1])
-        start[at], width[at] = 0, self.weight2[at] << FREQUENCY_BITS
+        start, width = self.start.take(symbols), self.frequency.take(symbols)
+        start *= self.rest
+        start += self.predicted
+        width *= self.rest
+        hit = self.guess_one == symbols
+        at = np.flatnonzero(hit)
+        start[at], width[at] = self.two[at], self.one[at]
+        at = np.flatnonzero(self.guess_two == symbols)
+        start[at], width[at] = 0, self.two[at] + self.one[at] * hit[at]
+        # Order 1 counts only where order 2 is wrong, so that both weights stay below 256.
+        hit[at] = False
+        self.right_one += hit
+        self.right_two[at] += 1
         return start.view(np.uint64), width.view(np.uint64)
 
     def symbols_at(self, value: np.ndarray, symbol_of: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold the values; ``symbol_of`` has one for each part of 2 ** FREQUENCY_BITS."""
-        rest = value - (self.predicted << FREQUENCY_BITS)
-        symbols = symbol_of.take((rest / (256 - self.predicted)).astype(np.int64), mode="clip").astype(np.int64)
+        rest = value - self.predicted
+        symbols = symbol_of.take((rest / self.rest).astype(np.int64), mode="clip").astype(np.int64)
         at = np.flatnonzero(rest < 0)
-        symbols[at] = np.where(value[at] < self.weight2[at] << FREQUENCY_BITS, self.guess[1, at], self.guess[0, at])
+        symbols[at] = np.where(value[at] < self.two[at], self.guess_two[at], self.guess_one[at])
         return symbols
 
     def learn(self, symbols: np.ndarray) -> None:
-        self.tried += self.known
-        self.right += self.hit
-        self.followed[self.slot] = symbols
-        mixed = symbols * 40503
-        np.add(self.rows[0], (mixed >> 4) & (SLOTS - 1), out=self.slot[0])
-        np.add(self.rows[1], ((mixed + self.last * 30011) >> 4) & (SLOTS - 1), out=self.slot[1])
+        self.after_one[self.last] = symbols
+        self.after_two[self.pair] = symbols
+        self.pair = self.last * 30011
+        self.pair += symbols * 40503
+        self.pair >>= 4
+        self.pair &= PAIRS - 1
         self.last = symbols
 
 
-def _settled(low: np.ndarray, span: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lanes that have a word to write; where a narrow range straddles two words, it is cut."""
-    same = (low ^ (low + span)) < TOP
-    lanes = np.flatnonzero(same | (span < BOTTOM))
-    cut = lanes[~same[lanes]]
-    span[cut] = (~low[cut] + np.uint64(1)) & (BOTTOM - np.uint64(1))
-    return lanes, low[lanes]
-
-
 def _encode_lanes(symbols: np.ndarray, frequencies: np.ndarray) -> list[bytes]:
     """Code the rows of ``symbols``, one block each."""
     lanes, length = symbols.shape
     mixer = _Mixer(lanes, frequencies)
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
-    out, size = np.zeros((lanes, 2 * length + 8), np.uint16), np.zeros(lanes, np.int64)
+    # Words are kept in 64 bits, as later ones may carry into them; each row has a spare word first.
+    out = np.zeros((lanes, length + 2), np.uint64)
+    words, first = out.reshape(-1), np.arange(lanes) * (length + 2) + 1
+    at = first.copy()
     for now in np.ascontiguousarray(symbols.T):
         mixer.predict()
         start, width = mixer.interval(now)
-        part = span >> np.uint64(TOTAL_BITS)
-        low += part * start
-        span = part * width
-        while True:
-            ready, values = _settled(low, span)
-            if not len(ready):
-                break
-            out[ready, size[ready]] = values >> np.uint64(48)
-            size[ready] += 1
-            low[ready] = values << WORD
-            span[ready] <<= WORD
+        span >>= np.uint64(TOTAL_BITS)
+        start *= span
+        span *= width
+        low += start
+        words[at[low < start] - 1] += np.uint64(1)
+        ready = np.flatnonzero(span <= LOW_WORD)
+        settled, place = low[ready], at[ready]
+        words[place] = settled >> WORD
+        at[ready] = place + 1
+        low[ready] = settled << WORD
+        span[ready] <<= WORD
         mixer.learn(now)
-    low += BOTTOM - np.uint64(1)  # the range is wider, so the first two words alone lie in it
-    for shift in (48, 32):
-        out[np.arange(lanes), size] = (low >> np.uint64(shift)) & np.uint64(0xFFFF)
-        size += 1
-    return [row[:n].astype("<u2").tobytes() for row, n in zip(out, size, strict=True)]
+    last = low + LOW_WORD  # the range is wider, so the first word of this alone lies in it
+    words[at[last < low] - 1] += np.uint64(1)
+    words[at] = last >> WORD
+    sizes = at - first + 1
+    out = out[:, : sizes.max() + 1].copy()
+    while (carry := out[:, 1:] >> WORD).any():
+        out &= LOW_WORD
+        out[:, :-1] += carry
+    return [row[1 : n + 1].astype("<u4").tobytes() for row, n in zip(out, sizes.tolist(), strict=True)]
 
 
 def _decode_lanes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int, frequencies: np.ndarray) -> np.ndarray:
     lanes = len(starts)
     mixer = _Mixer(lanes, frequencies)
-    symbol_of = np.repeat(np.arange(1, len(frequencies) + 1, dtype=np.int32), frequencies)
-    low, span, code = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64), np.zeros(lanes, np.uint64)
+    symbol_of = np.repeat(np.arange(1, len(frequencies) + 1, dtype=np.min_scalar_type(len(frequencies))), frequencies)
+    span, code = np.full(lanes, 2**64 - 1, np.uint64), np.zeros(lanes, np.uint64)
     at = starts.copy()
 
-    def read(which: np.ndarray) -> np.ndarray:
+    def read(which: np.ndarray) -> None:
         place = at[which]
-        at[which] += 1
-        return np.where(place < ends[which], words[np.minimum(place, len(words) - 1)], 0).astype(np.uint64)
-
-    for _ in range(4):
-        code = code << WORD | read(np.arange(lanes))
-    out = np.zeros((length, lanes), np.int64)
+        at[which] = place + 1
+        word = words.take(place, mode="clip").astype(np.uint64)
+        word[place >= ends[which]] = 0
+        code[which] = code[which] << WORD | word
+
+    for _ in range(2):
+        read(np.arange(lanes))
+    out = np.zeros((length, lanes), np.int32)
     for step in range(length):
         mixer.predict()
-        part = span >> np.uint64(TOTAL_BITS)
-        value = np.minimum((code - low) // part, np.uint64((1 << TOTAL_BITS) - 1)).astype(np.int64)
+        span >>= np.uint64(TOTAL_BITS)
+        value = np.minimum(code // span, np.uint64((1 << TOTAL_BITS) - 1)).view(np.int64)
         now = mixer.symbols_at(value, symbol_of)
         start, width = mixer.interval(now)
-        low += part * start
-        span = part * width
-        while True:
-            ready, values = _settled(low, span)
-            if not len(ready):
-                break
-            code[ready] = code[ready] << WORD | read(ready)
-            low[ready] = values << WORD
-            span[ready] <<= WORD
+        start *= span
+        code -= start
+        span *= width
+        ready = np.flatnonzero(span <= LOW_WORD)
+        read(ready)
+        span[ready] <<= WORD
         mixer.learn(now)
         out[step] = now
     return out.T
 
 
+def _shares(blocks: int) -> list[tuple[int, int]]:
+    """The first block of each group that advances together, and the one after its last."""
+    bounds = np.linspace(0, blocks, max(1, round(blocks / LANES)) + 1).astype(int).tolist()
+    return list(zip(bounds, bounds[1:])) if blocks else []
+
+
 def encode_ids(ids: np.ndarray) -> bytes:
     """One frame of ids, which are those of a vocabulary: from 0 to some millions."""
     ids = np.asarray(ids, np.int64)
@@ -186,10 +189,10 @@ def encode_ids(ids: np.ndarray) -> bytes:
         place[distinct] = np.arange(1, len(distinct) + 1)
         symbols = place[ids]
         padded = np.concatenate([symbols, np.full(-len(ids) % BLOCK_IDS, symbols[-1])]).reshape(-1, BLOCK_IDS)
-        for first in range(0, len(padded), LANES):
-            blocks += _encode_lanes(padded[first : first + LANES], frequencies)
+        for first, end in _shares(len(padded)):
+            blocks += _encode_lanes(padded[first:end], frequencies)
         checks = [zlib.crc32(ids[k : k + BLOCK_IDS].astype("<u4").tobytes()) for k in range(0, len(ids), BLOCK_IDS)]
-    tables = np.concatenate([distinct, frequencies, checks, [len(b) // 2 for b in blocks]]).astype("<u4").tobytes()
+    tables = np.concatenate([distinct, frequencies, checks, [len(b) // 4 for b in blocks]]).astype("<u4").tobytes()
     packed = zlib.compress(tables, 1)
     header = np.array([len(ids), len(distinct), len(blocks), len(packed)], "<u4").tobytes()
     return b"".join([MAGIC, header, packed, *blocks])
@@ -202,10 +205,10 @@ def decode_ids(frame: bytes) -> np.ndarray:
     count, n_distinct, n_blocks, packed = np.frombuffer(frame, "<u4", 4, 4).tolist()
     tables = np.frombuffer(zlib.decompress(frame[20 : 20 + packed]), "<u4").astype(np.int64)
     distinct, frequencies, checks, sizes = np.split(tables, np.cumsum([n_distinct, n_distinct, n_blocks]))
-    words, ends = np.frombuffer(frame, "<u2", offset=20 + packed), np.cumsum(sizes)
+    words, ends = np.frombuffer(frame[20 + packed :], "<u4"), np.cumsum(sizes)
     parts = [
-        _decode_lanes(words, (ends - sizes)[k : k + LANES], ends[k : k + LANES], BLOCK_IDS, frequencies).ravel()
-        for k in range(0, n_blocks, LANES)
+        _decode_lanes(words, (ends - sizes)[first:end], ends[first:end], BLOCK_IDS, frequencies).ravel()
+        for first, end in _shares(n_blocks)
     ]
     ids = distinct[np.concatenate(parts)[:count] - 1] if parts else np.zeros(0, np.int64)
     for block, check in enumerate(checks.tolist()):

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from recallkit.llm.arrays import Words, chunks, word_hashes, words
 from recallkit.llm.token_codec import decode_ids, encode_ids
@@ -26,8 +27,10 @@ from recallkit.llm.text import present
 FRAME_IDS = 1 << 21
 #: New parts of texts are given to the tokenizer in texts of so many parts.
 TOGETHER = 256
-#: Distinct parts of texts whose ids a Python worker remembers at most, about 200 bytes each.
-REMEMBERED = 500_000
+#: A Python worker remembers parts of texts in so many places (a power of two), 16 bytes each,
+PLACES = 1 << 20
+#: and forgets all once they have so many ids together.
+REMEMBERED_IDS = 1 << 22
 _BYTES = np.arange(256)
 SIGNS = np.isin(_BYTES, np.frombuffer(b".,!*$%&#|", np.uint8))
 CAPITALS = (_BYTES >= 65) & (_BYTES <= 90)
@@ -36,6 +39,12 @@ LETTERS = CAPITALS | (_BYTES >= 97) & (_BYTES <= 122)
 LATIN, NO_LETTER = 0xC3, (0x97, 0xB7)
 #: Combining marks and most other scripts begin with this byte or a higher one.
 MARKS = 0xCC
+#: The bytes of words that have small letters from a to z and U+00DF to U+00FF alone.
+SMALL = bytes([*range(97, 123), LATIN, *(byte for byte in range(0x9F, 0xC0) if byte != NO_LETTER[1])])
+
+
+def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[np.ndarray]:
+    return [np.array(code.ids, "<i4") for code in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 class WordTokenizer:
@@ -50,30 +59,54 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.lower_case = "Lowercase" in str(self.tokenizer.normalizer)
-        self.known: dict[int, bytes] = {}
+        # The part with a hash lies at the place of its last bits: its ids in `codes` and their number. A later one replaces it.
+        self.hashes, self.places = np.zeros(PLACES, np.uint64), np.zeros((PLACES, 2), np.int32)
+        self.codes, self.used = np.zeros(REMEMBERED_IDS, np.int32), 0
         # A word with an id of its own, to part others: the last learned, as texts rarely have it.
         suffix = self.tokenizer.model.end_of_word_suffix or ""
         for token, number in sorted(self.tokenizer.get_vocab().items(), key=lambda entry: -entry[1]):
             self.divider, self.divider_id = token.removesuffix(suffix), number
-            if self.divider.isalpha() and self._ids([self.divider])[0].tolist() == [number]:
+            if self.divider.isalpha() and not self.divider.encode().translate(None, SMALL) and _ids(self.tokenizer, [self.divider])[0].tolist() == [number]:
                 break
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(code.ids, "<i4") for code in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _encode_parts(self, parts: list[bytes]) -> list[bytes]:
-        """The ids of each part; many parts are encoded as one text, with the dividing word between them."""
-        out: list[bytes] = []
+        self.of_small = self._for_small_letters()
+
+    def _for_small_letters(self) -> Tokenizer:
+        """The same model without normalising and patterns, if these leave words of small letters as they are."""
+        bare = Tokenizer(self.tokenizer.model)
+        bare.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        letters = bytes(SMALL[:26]).decode() + "".join(chr(0x40 + byte) for byte in SMALL[27:])
+        normal = self.tokenizer.normalizer.normalize_str(letters) if self.tokenizer.normalizer else letters
+        same = normal == letters and self.tokenizer.pre_tokenizer.pre_tokenize_str(letters) == bare.pre_tokenizer.pre_tokenize_str(letters)
+        special = any(token.content.strip().isalpha() for token in self.tokenizer.get_added_tokens_decoder().values())
+        return bare if same and not special else self.tokenizer
+
+    def _encode_parts(self, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all parts, where each part's begin, and how many it has.
+
+        Many parts are encoded as one text, with the dividing word between them.
+        """
+        small = np.array([not part.translate(None, SMALL) for part in parts])
+        order = np.concatenate([np.flatnonzero(small), np.flatnonzero(~small)])
+        codes: list[np.ndarray] = []
+        sizes: list[np.ndarray] = []
         between = f" {self.divider} ".encode()
-        runs = [parts[k : k + TOGETHER] for k in range(0, len(parts), TOGETHER)]
-        for run, ids in zip(runs, self._ids([between.join(run).decode() for run in runs]), strict=True):
-            cuts = np.flatnonzero(ids == self.divider_id)
-            if len(cuts) == len(run) - 1:
-                data, ends = ids.tobytes(), (4 * cuts).tolist()
-                out += [data[a:b] for a, b in zip([0, *[e + 4 for e in ends]], [*ends, len(data)], strict=True)]
-            else:  # a part has the dividing word's id itself
-                out += [found.tobytes() for found in self._ids([part.decode() for part in run])]
-        return out
+        for tokenizer, chosen in ((self.of_small, order[: small.sum()]), (self.tokenizer, order[small.sum() :])):
+            runs = [[parts[k] for k in chosen[at : at + TOGETHER].tolist()] for at in range(0, len(chosen), TOGETHER)]
+            for run, ids in zip(runs, _ids(tokenizer, [between.join(run).decode() for run in runs]), strict=True):
+                divides = ids == self.divider_id
+                cuts = np.flatnonzero(divides)
+                if len(cuts) == len(run) - 1:
+                    codes.append(ids[~divides])
+                    sizes.append(np.diff(cuts, prepend=-1, append=len(ids)) - 1)
+                else:  # a part has the dividing word's id itself
+                    alone = _ids(tokenizer, [part.decode() for part in run])
+                    codes += alone
+                    sizes.append(np.array([len(found) for found in alone]))
+        counts = np.zeros(len(parts), np.int64)
+        counts[order] = np.concatenate(sizes)
+        starts = np.zeros(len(parts), np.int64)
+        starts[order] = np.cumsum(counts[order]) - counts[order]
+        return np.concatenate(codes), starts, counts
 
     def _parts(self, found: Words) -> Words:
         """Words cut into parts, with ASCII letters in lower case where that keeps their ids."""
@@ -98,21 +131,32 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's begin, with the end of the last."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
         found = self._parts(words(texts))
-        hashes, example, part = np.unique(word_hashes(found), return_index=True, return_inverse=True)
-        hashes, data, known = hashes.tolist(), found.data.tobytes(), self.known
-        codes = list(map(known.get, hashes))
-        new = [k for k, code in enumerate(codes) if code is None]
-        bounds = zip(found.starts[example[new]].tolist(), found.ends[example[new]].tolist(), strict=True)
-        for k, code in zip(new, self._encode_parts([data[a:b] for a, b in bounds]), strict=True):
-            codes[k] = known[hashes[k]] = code
-        lengths = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
-        starts, counts = (np.cumsum(lengths) - lengths)[part], lengths[part]
-        ends = np.concatenate([[0], np.cumsum(counts)])
-        ids = np.frombuffer(b"".join(codes), "<i4")[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], counts)]
-        return ids, ends[found.firsts]
+        hashes = word_hashes(found)
+        place = (hashes & np.uint64(PLACES - 1)).astype(np.int64)
+        starts, counts = self.places.take(place, axis=0).T
+        new = np.flatnonzero(self.hashes.take(place) != hashes)
+        codes = self.codes
+        if len(new):
+            _, example, part = np.unique(hashes[new], return_index=True, return_inverse=True)
+            example, data = new[example], found.data.tobytes()
+            bounds = zip(found.starts[example].tolist(), found.ends[example].tolist(), strict=True)
+            fresh, begins, sizes = self._encode_parts([data[a:b] for a, b in bounds])
+            starts[new], counts[new] = (self.used + begins)[part], sizes[part]
+            upto = self.used + len(fresh)
+            if upto <= len(codes):
+                codes[self.used : upto] = fresh
+                self.hashes[place[example]] = hashes[example]
+                example = example[self.hashes[place[example]] == hashes[example]]  # of parts with one place, one stays
+                self.places[place[example], 0], self.places[place[example], 1] = starts[example], counts[example]
+                self.used = upto
+            else:
+                codes = np.concatenate([codes[: self.used], fresh])
+                self.hashes[:], self.used = 0, 0
+        ends = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+        at = np.repeat(starts - ends[:-1], counts)
+        at += np.arange(len(at))
+        return codes.take(at), ends[found.firsts]
 
 
 @lru_cache(maxsize=1)

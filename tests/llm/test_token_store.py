@@ -32,6 +32,15 @@ def test_repeated_text_takes_less_room_than_its_frequencies():
     assert len(encode_ids(np.tile(rng.integers(0, 40_000, 100), 100))) < 0.5 * len(encode_ids(rng.permutation(np.tile(rng.integers(0, 40_000, 100), 100))))
 
 
+def test_text_that_returns_in_other_blocks_takes_less_room():
+    rng = np.random.default_rng(5)
+    passage = rng.integers(0, 40_000, 600)
+    ids = np.concatenate([part for _ in range(60) for part in (passage, rng.integers(0, 40_000, rng.integers(500, 900)))])
+    frame_ = encode_ids(ids)
+    assert (decode_ids(frame_) == ids).all()
+    assert len(frame_) < 0.9 * len(encode_ids(rng.permutation(ids)))
+
+
 def test_ids_equal_those_of_the_tokenizer(spark, tmp_path, monkeypatch):
     definition = tokenizer("word_bpe_49k.json").decode()
     plain = Tokenizer.from_str(definition)
@@ -73,3 +82,25 @@ def test_the_word_that_parts_others_may_occur_itself():
     texts = [f"one {words.divider} two", words.divider, f"{words.divider}.{words.divider}", "", f"a{words.divider}", " ".join(f"w{k}" for k in range(1000))]
     ids, firsts = words.encode(pa.array(texts))
     assert [ids[a:b].tolist() for a, b in zip(firsts, firsts[1:])] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+@pytest.mark.parametrize(("places", "remembered"), [(4, 1 << 12), (1 << 10, 40), (1, 0)])
+def test_forgotten_parts_are_encoded_again(monkeypatch, places, remembered):
+    monkeypatch.setattr(token_store, "PLACES", places)
+    monkeypatch.setattr(token_store, "REMEMBERED_IDS", remembered)
+    definition = tokenizer("word_bpe_49k.json").decode()
+    plain, words = Tokenizer.from_str(definition), token_store.WordTokenizer(definition)
+    rng = random.Random(3)
+    for _ in range(8):
+        texts = [" ".join(rng.choices(["one", "Two", "three,", "fourteen", "é", "5", "sixty-seven"], k=rng.randint(0, 9))) for _ in range(5)]
+        ids, firsts = words.encode(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in zip(firsts, firsts[1:])] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_words_of_small_letters_keep_their_ids():
+    definition = tokenizer("word_bpe_49k.json").decode()
+    plain, words = Tokenizer.from_str(definition), token_store.WordTokenizer(definition)
+    letters, rng = string.ascii_lowercase + "".join(map(chr, range(0xAA, 0x100))), random.Random(4)
+    texts = [*letters, *("".join(rng.choices(letters, k=rng.randint(2, 40))) for _ in range(2000)), *("".join(rng.choices(string.ascii_lowercase + "ßéüÿ", k=9)) for _ in range(2000))]
+    ids, firsts = words.encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(firsts, firsts[1:])] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
